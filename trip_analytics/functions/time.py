@@ -59,3 +59,19 @@ def duration_seconds(pickup: Column, dropoff: Column) -> Column:
     """Whole seconds from pickup to dropoff; negative when dropoff is earlier,
     NULL when either end is NULL."""
     return F.timestamp_diff("SECOND", pickup, dropoff)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(c: Column) -> Column:
+    """A ``TIMESTAMP_NTZ`` wall-clock reading as the ``TIMESTAMP`` instant with
+    the same reading in UTC.  Event-time operators (watermarks) need zoned
+    timestamps; reading the wall clock as UTC keeps whole hours aligned and
+    never skips or repeats a daylight-saving hour."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c))
+
+
+def instant_to_wall_clock(c: Column) -> Column:
+    """Inverse of ``wall_clock_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

@@ -173,12 +173,8 @@ def curate_trips(
     return pickup_range(normalize_trips(raw, names), start, end)
 
 
-# DuckDB text of the curated trips (camelCase feed, 2018-01-01 to 2019-12-31
-# exclusive), as a CTE named ``trips`` for reference queries over the
-# ``trip_records`` view.
-CURATED_TRIPS_SQL = """
-WITH trips AS (
-  SELECT
+# DuckDB text of the 16 canonical columns over the ``trip_records`` view.
+_CANONICAL_SELECT_SQL = """
     vendorID AS vendor_id,
     date_trunc('second', tpepPickupDateTime) AS pickup_datetime,
     date_trunc('second', tpepDropoffDateTime) AS dropoff_datetime,
@@ -195,8 +191,20 @@ WITH trips AS (
     tollsAmount AS tolls_amount,
     totalAmount AS total_amount,
     paymentType AS payment_type
+"""
+
+NORMALIZE_TRIPS_SQL = "SELECT" + _CANONICAL_SELECT_SQL + "FROM trip_records"
+
+# DuckDB text of the curated trips (camelCase feed, 2018-01-01 to 2019-12-31
+# exclusive), as a CTE named ``trips`` for reference queries over the
+# ``trip_records`` view.
+CURATED_TRIPS_SQL = """
+WITH trips AS (
+  SELECT""" + _CANONICAL_SELECT_SQL + """
   FROM trip_records
   WHERE tpepPickupDateTime >= TIMESTAMP '2018-01-01 00:00:00'
     AND tpepPickupDateTime < TIMESTAMP '2019-12-31 00:00:00'
 )
 """
+
+CURATED_TRIPS_TABLE_SQL = CURATED_TRIPS_SQL + "SELECT * FROM trips"

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 
+from trip_analytics.operators.normalize import CANONICAL_SCHEMA, CURATED_TRIPS_SQL
+
 
 def profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per column: ``column, count, mean, stddev, min_number,
@@ -61,3 +63,36 @@ def partition_sizes(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .orderBy("rows", "partition_id")
     )
+
+
+def _profile_row_sql(name: str, kind: str) -> str:
+    if kind == "number":
+        return (
+            f"SELECT '{name}' AS \"column\", count({name}) AS count, avg({name}) AS mean, "
+            f"stddev_samp({name}) AS stddev, CAST(min({name}) AS DOUBLE) AS min_number, "
+            f"CAST(max({name}) AS DOUBLE) AS max_number, CAST(NULL AS VARCHAR) AS min_text, "
+            f"CAST(NULL AS VARCHAR) AS max_text FROM trips"
+        )
+    if kind == "time":
+        lo, hi = f"strftime(min({name}), '%Y-%m-%d %H:%M:%S')", f"strftime(max({name}), '%Y-%m-%d %H:%M:%S')"
+    else:
+        lo, hi = f"min({name})", f"max({name})"
+    return (
+        f"SELECT '{name}' AS \"column\", count({name}) AS count, CAST(NULL AS DOUBLE) AS mean, "
+        f"CAST(NULL AS DOUBLE) AS stddev, CAST(NULL AS DOUBLE) AS min_number, "
+        f"CAST(NULL AS DOUBLE) AS max_number, {lo} AS min_text, {hi} AS max_text FROM trips"
+    )
+
+
+def _kind(dtype) -> str:
+    if isinstance(dtype, NumericType):
+        return "number"
+    if isinstance(dtype, (TimestampNTZType, TimestampType)):
+        return "time"
+    return "text"
+
+
+# Reference SQL (DuckDB, over the ``trip_records`` view) of the curated-trip profile.
+PROFILE_TRIPS_SQL = CURATED_TRIPS_SQL + "\nUNION ALL\n".join(
+    _profile_row_sql(f.name, _kind(f.dataType)) for f in CANONICAL_SCHEMA.fields
+)

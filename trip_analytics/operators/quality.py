@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trip_analytics.functions.time import duration_seconds
 from trip_analytics.operators.normalize import (
     CANONICAL_COLUMNS,
+    CURATED_TRIPS_SQL,
     DEFAULT_END,
     DEFAULT_START,
     FEED_COLUMNS,
@@ -140,3 +141,40 @@ __all__ = [
     "rejection_reason",
     "trip_quality_report",
 ]
+
+
+# Reference SQL (DuckDB, over the ``trip_records`` view).
+
+CAST_LOSS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{col}' AS "column", '{src}' AS source_column, count({src}) AS non_null_input,
+       count(*) FILTER (WHERE {src} IS NOT NULL AND TRY_CAST({src} AS DOUBLE) IS NULL) AS became_null
+FROM trip_records"""
+    for col, src in [(c, FEED_COLUMNS[c]) for c in TEXT_NUMBER_COLUMNS]
+)
+
+TRIP_QUALITY_REPORT_SQL = CURATED_TRIPS_SQL + """
+, d AS (SELECT *, date_diff('second', pickup_datetime, dropoff_datetime) AS duration FROM trips)
+SELECT rule, flagged, trips FROM (
+  SELECT
+    count(*) AS trips,
+    count(*) FILTER (WHERE dropoff_datetime IS NULL) AS dropoff_missing,
+    count(*) FILTER (WHERE duration < 0) AS negative_duration,
+    count(*) FILTER (WHERE duration > 86400) AS long_duration,
+    count(*) FILTER (WHERE passenger_count IS NULL) AS passengers_missing,
+    count(*) FILTER (WHERE passenger_count >= 15) AS passengers_15_or_more,
+    count(*) FILTER (WHERE total_amount < 0) AS negative_total,
+    count(*) FILTER (WHERE pickup_location_id IN (264, 265) OR dropoff_location_id IN (264, 265)) AS unknown_zone,
+    count(*) FILTER (WHERE pickup_location_id IS NULL) AS pickup_zone_missing
+  FROM d
+) UNPIVOT (flagged FOR rule IN (dropoff_missing, negative_duration, long_duration, passengers_missing,
+                                passengers_15_or_more, negative_total, unknown_zone, pickup_zone_missing))
+"""
+
+DEDUPE_RAW_TRIPS_SQL = "SELECT *, count(*) AS copies FROM trip_records GROUP BY ALL"
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(puYear AS INTEGER) AS pub_year, CAST(puMonth AS INTEGER) AS pub_month,
+       CAST((puYear * 12 + puMonth) - (year(tpepPickupDateTime) * 12 + month(tpepPickupDateTime)) AS INTEGER) AS months_late,
+       count(*) AS trips
+FROM trip_records WHERE tpepPickupDateTime IS NOT NULL GROUP BY 1, 2, 3
+"""

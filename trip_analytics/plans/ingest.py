@@ -16,7 +16,10 @@ from trip_analytics.operators.normalize import (
     DEFAULT_END,
     DEFAULT_START,
     FEED_COLUMNS,
+    CURATED_TRIPS_SQL,
+    CURATED_TRIPS_TABLE_SQL,
     LANDED_COLUMNS,
+    NORMALIZE_TRIPS_SQL,
     curate_trips,
 )
 from trip_analytics.operators.quality import rejected_trips
@@ -101,3 +104,45 @@ def ingest_monthly_files(
     trips = read_months(spark, landing_root, first, last, names, start=start, end=end)
     write_clustered(trips, path, files, fmt)
     return _publish(spark, path, fmt)
+
+
+# Reference SQL (DuckDB, over views named after the input tables).
+
+INGEST_TRIPS_SQL = CURATED_TRIPS_TABLE_SQL
+
+QUARANTINE_BAD_TRIPS_SQL = """
+WITH n AS (""" + NORMALIZE_TRIPS_SQL + """)
+SELECT *, CASE WHEN pickup_datetime IS NULL THEN 'missing_pickup'
+               WHEN pickup_datetime < TIMESTAMP '2018-01-01 00:00:00' THEN 'before_range'
+               ELSE 'after_range' END AS reason
+FROM n
+WHERE pickup_datetime IS NULL OR pickup_datetime < TIMESTAMP '2018-01-01 00:00:00'
+   OR pickup_datetime >= TIMESTAMP '2019-12-31 00:00:00'
+"""
+
+INGEST_MONTHLY_FILES_SQL = """
+SELECT
+  CAST(VendorID AS VARCHAR) AS vendor_id,
+  date_trunc('second', tpep_pickup_datetime) AS pickup_datetime,
+  date_trunc('second', tpep_dropoff_datetime) AS dropoff_datetime,
+  store_and_fwd_flag,
+  CASE WHEN RatecodeID = floor(RatecodeID) THEN CAST(CAST(RatecodeID AS BIGINT) AS VARCHAR)
+       ELSE CAST(RatecodeID AS VARCHAR) END AS rate_code_id,
+  CAST(PULocationID AS DOUBLE) AS pickup_location_id,
+  CAST(DOLocationID AS DOUBLE) AS dropoff_location_id,
+  CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+  trip_distance, fare_amount, improvement_surcharge AS extra, mta_tax, tip_amount, tolls_amount, total_amount,
+  CAST(payment_type AS VARCHAR) AS payment_type
+FROM landed_month_files
+WHERE regexp_extract(source_file, 'yellow_tripdata_(\\d{4}-\\d{2})', 1) BETWEEN '2018-01' AND '2019-12'
+  AND tpep_pickup_datetime >= TIMESTAMP '2018-01-01 00:00:00'
+  AND tpep_pickup_datetime < TIMESTAMP '2019-12-31 00:00:00'
+"""
+
+WRITE_YEARLY_TABLES_SQL = CURATED_TRIPS_SQL + """
+SELECT *, CAST(year(pickup_datetime) AS INTEGER) AS year FROM trips
+"""
+
+READ_YEAR_TRIPS_SQL = CURATED_TRIPS_SQL + """
+SELECT * FROM trips WHERE year(pickup_datetime) = 2019
+"""

@@ -58,3 +58,23 @@ def load_zone_shapes(shapes: DataFrame) -> DataFrame:
         _text(shapes, "zone").alias("zone"),
         _text(shapes, "the_geom").alias("the_geom"),
     )
+
+
+# Reference SQL (DuckDB, over the ``zone_lookup`` and ``zone_shapes`` views).
+
+
+def _marker_null_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN ('N/A', 'NA', '') THEN NULL ELSE {c} END"
+
+
+LOAD_ZONE_LOOKUP_SQL = f"""
+SELECT CAST(LocationID AS BIGINT) AS location_id, {_marker_null_sql('Borough')} AS borough,
+       {_marker_null_sql('Zone')} AS zone, {_marker_null_sql('service_zone')} AS service_zone
+FROM zone_lookup
+"""
+
+LOAD_ZONE_SHAPES_SQL = f"""
+SELECT CAST(LocationID AS BIGINT) AS location_id, {_marker_null_sql('zone')} AS zone,
+       {_marker_null_sql('the_geom')} AS the_geom
+FROM zone_shapes
+"""
