@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
 
 def to_timestamp_ntz(c: Column, dtype: DataType) -> Column:
     """A feed time column as ``TIMESTAMP_NTZ``; unparsable text becomes NULL."""
@@ -27,12 +29,14 @@ def to_timestamp_ntz(c: Column, dtype: DataType) -> Column:
 def to_whole_second(c: Column) -> Column:
     """Drop any fraction of a second from a ``TIMESTAMP_NTZ`` value.
 
-    Subtracts the fractional part of the seconds field as a day-time interval,
-    which stays on the wall clock (``date_trunc`` would pass through the
-    session zone).
+    Whole-microsecond arithmetic from the epoch, floored to the second: it
+    stays on the wall clock (``date_trunc`` would pass through the session
+    zone and move times inside a daylight-saving gap) and is plain long
+    arithmetic inside generated code.
     """
-    fraction = F.extract(F.lit("SECOND"), c) % 1
-    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), fraction)
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, c)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(1_000_000)), epoch)
 
 
 def trip_date(c: Column) -> Column:
@@ -61,8 +65,6 @@ def duration_seconds(pickup: Column, dropoff: Column) -> Column:
     return F.timestamp_diff("SECOND", pickup, dropoff)
 
 
-_EPOCH_NTZ = "1970-01-01 00:00:00"
-
 
 def wall_clock_instant(c: Column) -> Column:
     """A ``TIMESTAMP_NTZ`` wall-clock reading as the ``TIMESTAMP`` instant with

@@ -162,14 +162,15 @@ def curate_trips(
     """Normalised trips with a pickup in ``[start, end)``; NULL pickups drop out.
 
     When the raw pickup column is already a wall-clock timestamp and both
-    bounds are whole seconds, the range is applied to the raw column first.
-    Dropping fractions of a second cannot move a time across a whole-second
-    bound, so the rows are the same, and the comparison reaches the Parquet
-    scan as a pushed filter (row groups outside the range are skipped).
+    bounds are whole seconds, the range is applied to the raw column instead
+    of the normalised one.  Dropping fractions of a second cannot move a time
+    across a whole-second bound, so the rows are the same; the comparison
+    reaches the Parquet scan as a pushed filter (row groups outside the range
+    are skipped) and the normalised time is computed only for kept rows.
     """
     raw_name, raw_type = resolve_column(raw, names["pickup_datetime"])
     if isinstance(raw_type, TimestampNTZType) and _whole_second(start) and _whole_second(end):
-        raw = pickup_range(raw, start, end, column=f"`{raw_name}`")
+        return normalize_trips(pickup_range(raw, start, end, column=f"`{raw_name}`"), names)
     return pickup_range(normalize_trips(raw, names), start, end)
 
 
