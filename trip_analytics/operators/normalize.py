@@ -153,6 +153,20 @@ def pickup_range(trips: DataFrame, start, end, column: str = "pickup_datetime")
     return trips.where((c >= ntz_literal(start)) & (c < ntz_literal(end)))
 
 
+def pickup_month(trips: DataFrame, year: int, month: int, column: str = "pickup_datetime") -> DataFrame:
+    """Trips picked up in one calendar month: ``[first day, first day of the
+    next month)``, so the whole last day is kept and the next month's first
+    day is not."""
+    nxt_year, nxt_month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return pickup_range(trips, dt.date(year, month, 1), dt.date(nxt_year, nxt_month, 1), column)
+
+
+def known_zones(trips: DataFrame, below: int = 264) -> DataFrame:
+    """Trips whose pickup and dropoff zone ids are both known and under
+    ``below`` (264 and 265 are the lookup's unknown zones)."""
+    return trips.where((F.col("pickup_location_id") < below) & (F.col("dropoff_location_id") < below))
+
+
 def curate_trips(
     raw: DataFrame,
     start=DEFAULT_START,

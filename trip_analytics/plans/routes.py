@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trip_analytics.functions.time import trip_date
 from trip_analytics.operators.aggregates import count_by
 from trip_analytics.operators.joins import with_zone_names
-from trip_analytics.operators.normalize import CURATED_TRIPS_SQL
+from trip_analytics.operators.normalize import CURATED_TRIPS_SQL, known_zones
 from trip_analytics.operators.pivot import mask_below, mean_cells, pivot_wide
 from trip_analytics.operators.ranking import top_k
 
@@ -53,8 +53,7 @@ def top_routes(trips: DataFrame, lookup: DataFrame, k: int = 100, below: int = K
     boroughs last), then both ids ascending so the cut at ``k`` is
     deterministic.  Planned as a top-k: no global sort of the routes.
     """
-    known = trips.where((F.col(PU) < below) & (F.col(DO) < below))
-    routes = count_by(known, [F.col(PU), F.col(DO)], F.col(PU), "trip_count")
+    routes = count_by(known_zones(trips, below), [F.col(PU), F.col(DO)], F.col(PU), "trip_count")
     named = with_zone_names(with_zone_names(routes, "pickup_location_id", lookup, "pickup"), "dropoff_location_id", lookup, "dropoff")
     order = [
         F.col("trip_count").desc(),

@@ -14,7 +14,7 @@ from trip_analytics.functions.time import trip_date
 from trip_analytics.operators.aggregates import count_by
 from trip_analytics.operators.classes import quantile_classes
 from trip_analytics.operators.joins import bounded_broadcast, with_zone_names, with_zone_shapes
-from trip_analytics.operators.normalize import CURATED_TRIPS_SQL, pickup_range, resolve_column
+from trip_analytics.operators.normalize import CURATED_TRIPS_SQL, pickup_month, resolve_column
 
 P = "pickup_datetime"
 
@@ -41,9 +41,7 @@ def dropoffs_by_zone(trips: DataFrame, shapes: DataFrame) -> DataFrame:
 def daily_pickups_by_zone(trips: DataFrame, shapes: DataFrame, year: int = 2018, month: int = 1) -> DataFrame:
     """``zone, pickup_location_id, geometry, trip_count, trip_date``: pickups
     per zone and day within one month, with parsed geometry."""
-    first = f"{year:04d}-{month:02d}-01"
-    nxt = f"{year + month // 12:04d}-{month % 12 + 1:02d}-01"
-    in_month = pickup_range(trips, first, nxt).where(F.col("pickup_location_id").isNotNull())
+    in_month = pickup_month(trips, year, month).where(F.col("pickup_location_id").isNotNull())
     counts = count_by(
         in_month,
         [trip_date(P).alias("trip_date"), F.col("pickup_location_id")],

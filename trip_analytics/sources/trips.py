@@ -27,3 +27,15 @@ def read_raw_trips(spark: SparkSession, uri: str, options: dict[str, str] | None
 def read_trips(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan a stored curated trip table by path."""
     return spark.read.format(fmt).load(path)
+
+
+def register(df: DataFrame, name: str, cache: bool = False) -> DataFrame:
+    """Expose ``df`` to SQL as the temporary view ``name``.
+
+    ``cache`` keeps a small dimension in executor memory across queries; do
+    not cache the fact table.
+    """
+    if cache:
+        df = df.cache()
+    df.createOrReplaceTempView(name)
+    return df
