@@ -147,3 +147,33 @@ def test_text_codes_never_raise(spark, raw, ansi):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert sum(r.trips for r in rows) == 6
+
+
+def test_wall_clock_arithmetic_in_a_daylight_saving_gap(spark):
+    from trip_analytics.functions.time import (
+        duration_seconds,
+        instant_to_wall_clock,
+        to_whole_second,
+        wall_clock_instant,
+    )
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(ts("2018-03-11 02:30:00.7"), ts("2018-03-11 03:10:00")),
+             (ts("2018-11-04 01:30:00.2"), ts("2018-11-04 01:40:00")),
+             (ts("1969-12-31 23:59:59.5"), ts("1970-01-01 00:00:00"))],
+            "c timestamp_ntz, d timestamp_ntz",
+        )
+        w = to_whole_second(F.col("c"))
+        rows = df.select(
+            w.alias("w"),
+            duration_seconds(w, F.col("d")).alias("dur"),
+            instant_to_wall_clock(wall_clock_instant(w)).alias("back"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r.w for r in rows] == [ts("2018-03-11 02:30:00"), ts("2018-11-04 01:30:00"), ts("1969-12-31 23:59:59")]
+    assert [r.dur for r in rows] == [2400, 600, 1]
+    assert [r.back for r in rows] == [r.w for r in rows]

@@ -26,17 +26,32 @@ def to_timestamp_ntz(c: Column, dtype: DataType) -> Column:
     return c.try_cast("timestamp_ntz")
 
 
+def _epoch() -> Column:
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+
+
+def _as_column(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _whole_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (both ``TIMESTAMP_NTZ``),
+    truncated toward zero.  Subtracting wall-clock values gives a day-time
+    interval, which involves no time zone."""
+    return (_as_column(end) - _as_column(start)).cast("interval second").cast("bigint")
+
+
 def to_whole_second(c: Column) -> Column:
     """Drop any fraction of a second from a ``TIMESTAMP_NTZ`` value.
 
-    Whole-microsecond arithmetic from the epoch, floored to the second: it
-    stays on the wall clock (``date_trunc`` would pass through the session
-    zone and move times inside a daylight-saving gap) and is plain long
-    arithmetic inside generated code.
+    The sub-second part is read from the microseconds since the epoch (a
+    zone offset shifts whole seconds only, so the remainder is the same in
+    every zone) and subtracted on the wall clock, which ``timestamp_add``
+    keeps as ``TIMESTAMP_NTZ``.  ``date_trunc`` would pass through the
+    session zone and move times inside a daylight-saving gap.
     """
-    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, c)
-    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(1_000_000)), epoch)
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), c)
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(1_000_000)), c)
 
 
 def trip_date(c: Column) -> Column:
@@ -59,21 +74,23 @@ def weekday_name(c: Column) -> Column:
     return F.date_format(c, "EEEE")
 
 
-def duration_seconds(pickup: Column, dropoff: Column) -> Column:
-    """Whole seconds from pickup to dropoff; negative when dropoff is earlier,
-    NULL when either end is NULL."""
-    return F.timestamp_diff("SECOND", pickup, dropoff)
+def duration_seconds(pickup: Column | str, dropoff: Column | str) -> Column:
+    """Whole seconds from pickup to dropoff on the wall clock; negative when
+    dropoff is earlier, NULL when either end is NULL.  A trip across a
+    daylight-saving change counts wall-clock time, whatever the session
+    zone."""
+    return _whole_seconds_between(pickup, dropoff)
 
 
 
 def wall_clock_instant(c: Column) -> Column:
-    """A ``TIMESTAMP_NTZ`` wall-clock reading as the ``TIMESTAMP`` instant with
-    the same reading in UTC.  Event-time operators (watermarks) need zoned
-    timestamps; reading the wall clock as UTC keeps whole hours aligned and
-    never skips or repeats a daylight-saving hour."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c))
+    """A ``TIMESTAMP_NTZ`` wall-clock reading (whole seconds) as the
+    ``TIMESTAMP`` instant with the same reading in UTC.  Event-time operators
+    (watermarks) need zoned timestamps; reading the wall clock as UTC keeps
+    whole hours aligned and never skips or repeats a daylight-saving hour."""
+    return F.timestamp_seconds(_whole_seconds_between(_epoch(), c))
 
 
 def instant_to_wall_clock(c: Column) -> Column:
     """Inverse of ``wall_clock_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())

@@ -19,7 +19,7 @@ from trip_analytics.operators import profile as profiling
 from trip_analytics.operators import quality
 from trip_analytics.operators.normalize import CANONICAL_COLUMNS, DEFAULT_END, curate_trips, normalize_trips
 from trip_analytics.operators.ranking import preview
-from trip_analytics.plans import demand, duration, fields, forecast, ingest, payment, revenue, routes, zones
+from trip_analytics.plans import demand, duration, fields, forecast, holidays, ingest, payment, revenue, routes, zones
 from trip_analytics.sources import tables
 from trip_analytics.sources.files import table_detail as stored_table_detail
 from trip_analytics.sources.geojson import zone_features
@@ -234,6 +234,14 @@ def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return revenue.approx_fare_quantiles(curated(spark, root))
 
 
+def holiday_demand(spark: SparkSession, root: str) -> DataFrame:
+    return holidays.holiday_demand(curated(spark, root), holidays.holiday_table(spark))
+
+
+def congestion_surcharge_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.congestion_surcharge_monthly(read_table(spark, root, "landed_month_files"))
+
+
 def airport_trips_daily(spark: SparkSession, root: str) -> DataFrame:
     return revenue.airport_trips_daily(curated(spark, root), zone_lookup(spark, root))
 

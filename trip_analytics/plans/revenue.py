@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from trip_analytics.functions.time import duration_seconds, trip_date
 from trip_analytics.operators.aggregates import mean_by, non_negative, ratio_of_means
 from trip_analytics.operators.joins import bounded_broadcast
-from trip_analytics.operators.normalize import CURATED_TRIPS_SQL
+from trip_analytics.operators.normalize import (
+    CURATED_TRIPS_SQL,
+    DEFAULT_END,
+    DEFAULT_START,
+    LANDED_COLUMNS,
+    pickup_range,
+    resolve_column,
+)
 
 P = "pickup_datetime"
 
@@ -162,3 +169,39 @@ FROM trips
 WHERE pickup_location_id IN (SELECT id FROM airports) OR dropoff_location_id IN (SELECT id FROM airports)
 GROUP BY 1
 """
+
+
+def congestion_surcharge_monthly(landed: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """``year, month, trips, surcharge_reported, surcharged_trips,
+    avg_surcharge, surcharge_sum`` per pickup month of landed monthly rows
+    (snake_case layout), pickups in ``[start, end)``.
+
+    The congestion surcharge exists only in the landed files (the curated
+    table does not carry it); it is NULL before it was introduced, so
+    ``surcharge_reported`` counts non-NULL values and ``surcharged_trips``
+    the positive ones.
+    """
+    pickup_name, _ = resolve_column(landed, LANDED_COLUMNS["pickup_datetime"])
+    surcharge_name, _ = resolve_column(landed, "congestion_surcharge")
+    rows = pickup_range(landed, start, end, column=f"`{pickup_name}`").select(
+        F.col(f"`{pickup_name}`").alias("p"), F.col(f"`{surcharge_name}`").try_cast("double").alias("s")
+    )
+    s = F.col("s")
+    return rows.groupBy(F.year("p").alias("year"), F.month("p").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(s).alias("surcharge_reported"),
+        F.count(F.when(s > 0, F.lit(1))).alias("surcharged_trips"),
+        F.avg(s).alias("avg_surcharge"),
+        F.sum(s).alias("surcharge_sum"),
+    )
+
+
+CONGESTION_SURCHARGE_MONTHLY_SQL = """
+SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
+       count(*) AS trips, count(congestion_surcharge) AS surcharge_reported,
+       count(*) FILTER (WHERE congestion_surcharge > 0) AS surcharged_trips,
+       avg(congestion_surcharge) AS avg_surcharge, sum(congestion_surcharge) AS surcharge_sum
+FROM landed_month_files
+WHERE tpep_pickup_datetime >= TIMESTAMP '2018-01-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2019-12-31 00:00:00'
+GROUP BY 1, 2
+"""
