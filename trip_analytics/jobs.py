@@ -21,6 +21,7 @@ from trip_analytics.operators.normalize import CANONICAL_COLUMNS, DEFAULT_END, c
 from trip_analytics.operators.ranking import preview
 from trip_analytics.plans import demand, duration, fields, forecast, holidays, ingest, payment, revenue, routes, zones
 from trip_analytics.sources import tables
+from trip_analytics.sources.files import file_count_for
 from trip_analytics.sources.files import table_detail as stored_table_detail
 from trip_analytics.sources.geojson import zone_features
 from trip_analytics.sources.trips import read_table
@@ -337,7 +338,7 @@ def table_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def write_yearly_tables(spark: SparkSession, root: str) -> DataFrame:
     path = new_location(spark, "yearly")
-    tables.write_years(curated(spark, root), path)
+    tables.write_years(curated(spark, root), path, files=file_count_for(spark, raw_trips(spark, root)))
     return tables.read_years(spark, path)
 
 

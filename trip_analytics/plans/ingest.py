@@ -23,7 +23,7 @@ from trip_analytics.operators.normalize import (
     curate_trips,
 )
 from trip_analytics.operators.quality import rejected_trips
-from trip_analytics.sources.files import table_detail
+from trip_analytics.sources.files import file_count_for, table_detail
 from trip_analytics.sources.landed import read_months
 from trip_analytics.sources.tables import write_clustered, write_trips
 
@@ -63,9 +63,11 @@ def ingest_trips(
     names: dict[str, str] = FEED_COLUMNS,
 ) -> IngestResult:
     """Normalise ``raw``, keep pickups in ``[start, end)``, and replace the
-    table at ``path`` with the rows range-clustered on pickup time (at most
-    ``files`` files; by default the session's shuffle parallelism, which
-    adaptive execution coalesces to the data size)."""
+    table at ``path`` with the rows range-clustered on pickup time in at most
+    ``files`` files.  By default the count follows the input's size, about
+    ``TARGET_FILE_BYTES`` per file, so a 100 TB feed is not squeezed into a
+    few hundred huge files."""
+    files = files or file_count_for(spark, raw)
     write_clustered(curate_trips(raw, start, end, names), path, files, fmt)
     return _publish(spark, path, fmt)
 
@@ -102,7 +104,7 @@ def ingest_monthly_files(
     schema group, keep pickups in ``[start, end)`` and write the curated
     table at ``path``."""
     trips = read_months(spark, landing_root, first, last, names, start=start, end=end)
-    write_clustered(trips, path, files, fmt)
+    write_clustered(trips, path, files or file_count_for(spark, trips), fmt)
     return _publish(spark, path, fmt)
 
 

@@ -36,3 +36,20 @@ def table_detail(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         F.max("modificationTime").alias("last_modified"),
         parts.alias("partition_columns"),
     )
+
+
+# Target size of one written file: large enough to keep file counts and
+# listing costs low on a big table, small enough for one task to write.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def file_count_for(spark: SparkSession, df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
+    """How many files a rewrite of ``df`` needs so each holds about
+    ``target_bytes``, from the sizes of the files ``df`` reads (listing only;
+    Parquet in, Parquet out, so the sizes are comparable).  None when ``df``
+    reads no files."""
+    paths = df.inputFiles()
+    if not paths:
+        return None
+    size = spark.read.format("binaryFile").load(paths).agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    return max(1, -(-int(size) // target_bytes))
