@@ -140,3 +140,46 @@ def test_zone_geometry_parse_against_python_reader(spark, small_dir):
         expected = _python_wkt(texts[r.object_id])
         got = (r.geometry.type, r.geometry.polygons) if r.geometry else None
         assert got == expected, texts[r.object_id][:80] if texts[r.object_id] else None
+
+
+def _number_texts():
+    from hypothesis import strategies as st
+
+    digits = st.integers(min_value=0, max_value=10**6).map(str)
+    frac = st.integers(min_value=0, max_value=999).map(str)
+    sign = st.sampled_from(["", "-", "+"])
+    exp = st.sampled_from(["", "e2", "E-1", "e+3"])
+    forms = st.one_of(
+        st.builds(lambda s, d, e: f"{s}{d}{e}", sign, digits, exp),
+        st.builds(lambda s, d, f, e: f"{s}{d}.{f}{e}", sign, digits, frac, exp),
+        st.builds(lambda s, f: f"{s}.{f}", sign, frac),
+    )
+    return forms
+
+
+def test_generated_wkt_against_python_reader(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import functions as F
+
+    from trip_analytics.functions.geometry import wkt_geometry
+
+    numbers = _number_texts()
+    vertex = st.builds(lambda x, y, sep: f"{x}{sep}{y}", numbers, numbers, st.sampled_from([" ", "  ", "\t"]))
+    ring = st.lists(vertex, min_size=1, max_size=5).map(lambda vs: "(" + ", ".join(vs) + ")")
+    polygon = st.lists(ring, min_size=1, max_size=3).map(lambda rs: "(" + ",".join(rs) + ")")
+    text = st.one_of(
+        polygon.map(lambda p: f"POLYGON {p}"),
+        st.lists(polygon, min_size=1, max_size=3).map(lambda ps: "MultiPolygon (" + ", ".join(ps) + ")"),
+        st.text(alphabet="POLYGN()0123456789 ,.-", max_size=30),
+    )
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(text, min_size=1, max_size=30))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "w string")
+        got = [r.g for r in df.select(wkt_geometry(F.col("w")).alias("g")).collect()]
+        for t, g in zip(texts, got):
+            assert ((g.type, g.polygons) if g else None) == _python_wkt(t), t
+
+    check()

@@ -40,7 +40,8 @@ def code_text(c: Column, dtype: DataType) -> Column:
         return c.cast("string")
     if isinstance(dtype, FractionalType):
         whole = c == F.floor(c)
-        return F.when(whole, c.try_cast("bigint").cast("string")).otherwise(c.cast("string"))
+        as_whole = c.try_cast("bigint").cast("string")
+        return F.when(whole, F.coalesce(as_whole, c.cast("string"))).otherwise(c.cast("string"))
     return c.cast("string")
 
 

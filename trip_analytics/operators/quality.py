@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from trip_analytics.functions.time import duration_seconds
 from trip_analytics.operators.normalize import (
-    CANONICAL_COLUMNS,
     CURATED_TRIPS_SQL,
     DEFAULT_END,
     DEFAULT_START,
@@ -132,16 +131,6 @@ def late_arrival_report(raw: DataFrame, names: dict[str, str] = FEED_COLUMNS, ye
     )
 
 
-__all__ = [
-    "CANONICAL_COLUMNS",
-    "cast_loss_report",
-    "dedupe_rows",
-    "late_arrival_report",
-    "rejected_trips",
-    "rejection_reason",
-    "trip_quality_report",
-]
-
 
 # Reference SQL (DuckDB, over the ``trip_records`` view).
 
