@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from trip_analytics.operators.normalize import CANONICAL_COLUMNS
@@ -37,7 +38,9 @@ def _data_files(path):
 def test_overwrite_replaces_rows_and_schema(spark, tmp_path):
     path = str(tmp_path / "t")
     write_trips(spark.createDataFrame([(1, "a")], "x int, y string"), path)
-    write_trips(spark.createDataFrame([(2.0,)], "z double"), path)
+    with pytest.raises(Exception):
+        write_trips(spark.createDataFrame([(2.0,)], "z double"), path)
+    write_trips(spark.createDataFrame([(2.0,)], "z double"), path, replace=True)
     back = spark.read.parquet(path)
     assert back.columns == ["z"] and [r.z for r in back.collect()] == [2.0]
 

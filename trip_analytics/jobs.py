@@ -400,7 +400,7 @@ def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     written = []
     for name, df in reports.items():
         path = f"{base}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         written.append((name, path))
     counts = [
         spark.read.parquet(path).select(F.lit(name).alias("report"), F.lit(path).alias("path"))

@@ -61,14 +61,16 @@ def ingest_trips(
     files: int | None = None,
     fmt: str = "parquet",
     names: dict[str, str] = FEED_COLUMNS,
+    replace: bool = False,
 ) -> IngestResult:
-    """Normalise ``raw``, keep pickups in ``[start, end)``, and replace the
-    table at ``path`` with the rows range-clustered on pickup time in at most
-    ``files`` files.  By default the count follows the input's size, about
+    """Normalise ``raw``, keep pickups in ``[start, end)``, and write the rows
+    range-clustered on pickup time to ``path`` in at most ``files`` files.
+    By default the count follows the input's size, about
     ``TARGET_FILE_BYTES`` per file, so a 100 TB feed is not squeezed into a
-    few hundred huge files."""
+    few hundred huge files.  With ``replace`` a rerun replaces the table's
+    rows and schema instead of failing on the existing table."""
     files = files or file_count_for(spark, raw)
-    write_clustered(curate_trips(raw, start, end, names), path, files, fmt)
+    write_clustered(curate_trips(raw, start, end, names), path, files, fmt, replace=replace)
     return _publish(spark, path, fmt)
 
 
@@ -80,11 +82,12 @@ def quarantine_trips(
     end=DEFAULT_END,
     fmt: str = "parquet",
     names: dict[str, str] = FEED_COLUMNS,
+    replace: bool = False,
 ) -> DataFrame:
     """Write the normalised rows ingestion rejects, with their ``reason``,
     beside the curated table; returns the quarantine table."""
     path = quarantine_path(curated_path)
-    write_trips(rejected_trips(raw, start, end, names), path, fmt)
+    write_trips(rejected_trips(raw, start, end, names), path, fmt, replace=replace)
     return spark.read.format(fmt).load(path)
 
 
@@ -99,12 +102,13 @@ def ingest_monthly_files(
     files: int | None = None,
     fmt: str = "parquet",
     names: dict[str, str] = LANDED_COLUMNS,
+    replace: bool = False,
 ) -> IngestResult:
     """Read the landed monthly files of ``first`` .. ``last``, normalise each
     schema group, keep pickups in ``[start, end)`` and write the curated
     table at ``path``."""
     trips = read_months(spark, landing_root, first, last, names, start=start, end=end)
-    write_clustered(trips, path, files or file_count_for(spark, trips), fmt)
+    write_clustered(trips, path, files or file_count_for(spark, trips), fmt, replace=replace)
     return _publish(spark, path, fmt)
 
 

@@ -4,6 +4,10 @@ Writes go through Spark's file committer: a task lost mid-write is retried
 and only committed task output becomes visible, so a lost executor never
 leaves half a table behind.  No writer here reads and overwrites the same
 path.
+
+Writers refuse a path that already holds data unless the caller passes
+``replace=True``: replacing a table (its rows and schema) removes what was
+there, and that is the caller's decision.
 """
 
 from __future__ import annotations
@@ -15,11 +19,20 @@ TIME_COLUMN = "pickup_datetime"
 YEAR_COLUMN = "year"
 
 
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
+
+
 def write_trips(
-    df: DataFrame, path: str, fmt: str = "parquet", max_records_per_file: int | None = None
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    max_records_per_file: int | None = None,
+    replace: bool = False,
 ) -> None:
-    """Replace the table at ``path`` (rows and schema) with ``df``."""
-    writer = df.write.format(fmt).mode("overwrite")
+    """Write ``df`` as the table at ``path``; with ``replace`` an existing
+    table there is replaced, rows and schema."""
+    writer = df.write.format(fmt).mode(_mode(replace))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.save(path)
@@ -39,9 +52,16 @@ def cluster_by_time(df: DataFrame, files: int | None = None, column: str = TIME_
     return keyed.sortWithinPartitions(column)
 
 
-def write_clustered(df: DataFrame, path: str, files: int | None = None, fmt: str = "parquet", column: str = TIME_COLUMN) -> None:
+def write_clustered(
+    df: DataFrame,
+    path: str,
+    files: int | None = None,
+    fmt: str = "parquet",
+    column: str = TIME_COLUMN,
+    replace: bool = False,
+) -> None:
     """Write ``df`` to ``path`` as (at most ``files``) time-clustered files."""
-    write_trips(cluster_by_time(df, files, column), path, fmt)
+    write_trips(cluster_by_time(df, files, column), path, fmt, replace=replace)
 
 
 def compact(
@@ -59,15 +79,23 @@ def with_year(trips: DataFrame, column: str = TIME_COLUMN) -> DataFrame:
     return trips.withColumn(YEAR_COLUMN, F.year(F.col(column)))
 
 
-def write_years(trips: DataFrame, root: str, files: int | None = None, column: str = TIME_COLUMN, fmt: str = "parquet") -> None:
+def write_years(
+    trips: DataFrame,
+    root: str,
+    files: int | None = None,
+    column: str = TIME_COLUMN,
+    fmt: str = "parquet",
+    replace: bool = False,
+) -> None:
     """Write curated trips as one folder per calendar pickup year under
-    ``root`` (``year=2018/``, ``year=2019/``), replacing the table.
+    ``root`` (``year=2018/``, ``year=2019/``); ``replace`` replaces an
+    existing table there.
 
     Rows are range-partitioned on time first, so each task writes files for
     one or two years instead of every task writing to every year.
     """
     clustered = cluster_by_time(trips, files, column)
-    with_year(clustered, column).write.format(fmt).mode("overwrite").partitionBy(YEAR_COLUMN).save(root)
+    with_year(clustered, column).write.format(fmt).mode(_mode(replace)).partitionBy(YEAR_COLUMN).save(root)
 
 
 def read_years(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
@@ -84,7 +112,8 @@ def read_year(spark: SparkSession, root: str, year: int, fmt: str = "parquet") -
 def replace_year(trips: DataFrame, root: str, year: int, files: int | None = None, column: str = TIME_COLUMN, fmt: str = "parquet") -> None:
     """Replace only the folder of ``year`` under ``root`` with ``trips`` of
     that year.  Dynamic partition overwrite leaves other years untouched, and
-    running it again gives the same table."""
+    running it again gives the same table.  Replacing that one folder is the
+    purpose of this call."""
     rows = with_year(cluster_by_time(trips, files, column), column).where(F.col(YEAR_COLUMN) == year)
     (
         rows.write.format(fmt)
