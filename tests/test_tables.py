@@ -105,3 +105,23 @@ def test_landed_files_with_drifting_types(spark, tmp_path):
     assert sorted(r.passenger_count for r in out.collect()) == [2, 3]
     assert out.schema["passenger_count"].dataType.simpleString() == "int"
     assert {r.rate_code_id for r in out.collect()} == {"1"}
+
+
+def test_hot_pickup_time_spreads_over_files(spark, tmp_path):
+    # One pickup time holds most rows: range clustering must still split them.
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    trips = _trips(spark, n=400).withColumn(
+        "pickup_datetime",
+        F.when(F.col("pickup_location_id") < 4, F.lit(dt.datetime(2018, 7, 1, 8, 0)).cast("timestamp_ntz")).otherwise(
+            F.col("pickup_datetime")
+        ),
+    )
+    write_trips(trips, src)
+    out = compact(spark, src, dst, files=4)
+    assert out.count() == 400
+    files = _data_files(dst)
+    ranges = sorted((min(v), max(v)) for v in (pq.read_table(f).column("pickup_datetime").to_pylist() for f in files))
+    hot = dt.datetime(2018, 7, 1, 8, 0)
+    assert sum(1 for lo, hi in ranges if lo <= hot <= hi) >= 2
+    for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
+        assert hi1 <= lo2

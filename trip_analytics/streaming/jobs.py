@@ -40,6 +40,10 @@ BATCH_COLUMN = "batch_id"
 # the latest pickup already seen; the delay must stay above that.
 DEFAULT_WATERMARK_DELAY = "120 days"
 
+# Files read per micro-batch: bounds a batch's size when a backlog lands at
+# once (a restart after an outage), so each batch stays a normal-sized job.
+DEFAULT_FILES_PER_BATCH = 64
+
 
 def _source(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -65,7 +69,7 @@ def start_trip_ingest(
     start=DEFAULT_START,
     end=DEFAULT_END,
     names: dict[str, str] = FEED_COLUMNS,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -87,7 +91,7 @@ def start_monthly_file_ingest(
     start=DEFAULT_START,
     end=DEFAULT_END,
     names: dict[str, str] = LANDED_COLUMNS,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -130,7 +134,7 @@ def start_trips_by_date(
     start=DEFAULT_START,
     end=DEFAULT_END,
     names: dict[str, str] = FEED_COLUMNS,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -163,7 +167,7 @@ def start_hourly_zone_pickups(
     start=DEFAULT_START,
     end=DEFAULT_END,
     names: dict[str, str] = FEED_COLUMNS,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
