@@ -132,3 +132,23 @@ def test_quantile_classes_small_inputs(spark, n):
     df = spark.createDataFrame([(v,) for v in range(1, n + 1)], "trip_count bigint")
     rows = quantile_classes(df, "trip_count").collect()
     assert all(r["class"] >= 0 and r.class_upper >= r.trip_count for r in rows)
+
+
+def test_geojson_files_from_disk(spark, tmp_path):
+    from trip_analytics.sources.geojson import read_geojson_files
+
+    folder = tmp_path / "geo"
+    folder.mkdir()
+    doc = {
+        "type": "FeatureCollection",
+        "features": [
+            {
+                "type": "Feature",
+                "properties": {"location_id": 3, "zone": "C", "borough": "Z"},
+                "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [0, 0]]]},
+            }
+        ],
+    }
+    (folder / "zones.geojson").write_text(json.dumps(doc, indent=2))
+    rows = zone_features(read_geojson_files(spark, str(folder))).collect()
+    assert len(rows) == 1 and rows[0].location_id == 3 and rows[0].doc_id.endswith("zones.geojson")

@@ -394,6 +394,7 @@ def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     reports["daily_pickups_by_zone"] = zones.daily_pickups_by_zone(trips, shapes)
     reports["pickup_zone_classes"] = zones.pickup_zone_classes(trips, shapes)
     reports["dropoff_zone_classes"] = zones.dropoff_zone_classes(trips, shapes)
+    reports["holiday_demand"] = holidays.holiday_demand(trips, holidays.holiday_table(spark))
     top = routes.top_routes(trips, lookup)
     reports["top_routes"] = top
     reports["route_matrix_long"] = routes.route_matrix_long(top)

@@ -23,7 +23,6 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", False)
-        .option("nullValue", None)
         .csv(path)
     )
 
