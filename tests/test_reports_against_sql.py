@@ -3,8 +3,11 @@ same tables (as a multiset, doubles to 9 significant digits)."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from tests.conftest import duck
 from tests.helpers import assert_same_rows
 from trip_analytics import jobs
 from trip_analytics.operators import normalize, profile, quality
@@ -88,3 +91,17 @@ def test_report_matches_reference_sql(spark, small_dir, duck_small, job, sql):
 )
 def test_report_matches_reference_sql_at_larger_scale(spark, medium_dir, duck_medium, job, sql):
     assert_same_rows(job(spark, medium_dir), duck_medium, sql)
+
+
+ODD_DIR = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD_DIR), reason="no odd tables beside the scale folders")
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_report_matches_reference_sql_on_odd_tables(spark, duck_odd, job, sql):
+    assert_same_rows(job(spark, ODD_DIR), duck_odd, sql)
+
+
+@pytest.fixture(scope="module")
+def duck_odd():
+    return duck(ODD_DIR)

@@ -39,16 +39,25 @@ def with_zone_shapes(counts: DataFrame, id_col: str, shapes: DataFrame) -> DataF
     return counts.join(dim, counts[id_col] == dim["location_id"], "inner")
 
 
-def with_zone_names(df: DataFrame, id_col: str, lookup: DataFrame, prefix: str) -> DataFrame:
+def with_zone_names(df: DataFrame, id_col: str, lookup: DataFrame, prefix: str, checked: bool = False) -> DataFrame:
     """Left join adding ``<prefix>_zone`` and ``<prefix>_borough`` by id.
 
     ``lookup`` is the output of ``load_zone_lookup``; unmatched ids keep NULL.
+    ``checked`` says ``lookup`` already went through ``bounded_broadcast``.
     """
-    dim = bounded_broadcast(
-        lookup.select(
-            F.col("location_id").alias(f"_{prefix}_id"),
-            F.col("zone").alias(f"{prefix}_zone"),
-            F.col("borough").alias(f"{prefix}_borough"),
-        )
+    dim = lookup.select(
+        F.col("location_id").alias(f"_{prefix}_id"),
+        F.col("zone").alias(f"{prefix}_zone"),
+        F.col("borough").alias(f"{prefix}_borough"),
     )
+    if not checked:
+        dim = bounded_broadcast(dim)
     return df.join(dim, df[id_col] == dim[f"_{prefix}_id"], "left").drop(f"_{prefix}_id")
+
+
+def with_route_names(routes: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Both ends of each (pickup_location_id, dropoff_location_id) row named
+    from one lookup, whose size is checked once for both joins."""
+    dim = bounded_broadcast(lookup)
+    named = with_zone_names(routes, "pickup_location_id", dim, "pickup", checked=True)
+    return with_zone_names(named, "dropoff_location_id", dim, "dropoff", checked=True)

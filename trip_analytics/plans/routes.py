@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trip_analytics.functions.time import trip_date
 from trip_analytics.operators.aggregates import count_by
-from trip_analytics.operators.joins import with_zone_names
+from trip_analytics.operators.joins import with_route_names
 from trip_analytics.operators.normalize import CURATED_TRIPS_SQL, known_zones
 from trip_analytics.operators.pivot import mask_below, mean_cells, pivot_wide
 from trip_analytics.operators.ranking import top_k
@@ -33,7 +33,7 @@ def route_counts(trips: DataFrame) -> DataFrame:
 def route_counts_all(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every directed zone pair with its trip count, zone names and boroughs
     (NULL for ids without a lookup row)."""
-    named = with_zone_names(with_zone_names(route_counts(trips), "pickup_location_id", lookup, "pickup"), "dropoff_location_id", lookup, "dropoff")
+    named = with_route_names(route_counts(trips), lookup)
     return named.select(
         "pickup_location_id",
         "dropoff_location_id",
@@ -54,7 +54,7 @@ def top_routes(trips: DataFrame, lookup: DataFrame, k: int = 100, below: int = K
     deterministic.  Planned as a top-k: no global sort of the routes.
     """
     routes = count_by(known_zones(trips, below), [F.col(PU), F.col(DO)], F.col(PU), "trip_count")
-    named = with_zone_names(with_zone_names(routes, "pickup_location_id", lookup, "pickup"), "dropoff_location_id", lookup, "dropoff")
+    named = with_route_names(routes, lookup)
     order = [
         F.col("trip_count").desc(),
         F.col("pickup_borough").desc_nulls_last(),

@@ -13,7 +13,7 @@ from trip_analytics.functions.geometry import wkt_geometry
 from trip_analytics.functions.time import trip_date
 from trip_analytics.operators.aggregates import count_by
 from trip_analytics.operators.classes import quantile_classes
-from trip_analytics.operators.joins import bounded_broadcast, with_zone_names, with_zone_shapes
+from trip_analytics.operators.joins import bounded_broadcast, with_route_names, with_zone_shapes
 from trip_analytics.operators.normalize import CURATED_TRIPS_SQL, pickup_month, resolve_column
 
 P = "pickup_datetime"
@@ -89,7 +89,7 @@ def borough_flows(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     the pairs get their boroughs and are summed again.
     """
     pairs = count_by(trips, [F.col("pickup_location_id"), F.col("dropoff_location_id")], name="n")
-    named = with_zone_names(with_zone_names(pairs, "pickup_location_id", lookup, "pickup"), "dropoff_location_id", lookup, "dropoff")
+    named = with_route_names(pairs, lookup)
     return named.groupBy("pickup_borough", "dropoff_borough").agg(F.sum("n").cast("bigint").alias("trip_count"))
 
 
