@@ -183,3 +183,29 @@ def test_generated_wkt_against_python_reader(spark):
             assert ((g.type, g.polygons) if g else None) == _python_wkt(t), t
 
     check()
+
+
+def test_daily_pickups_by_zone_against_sql(spark, medium_dir, duck_medium):
+    from pyspark.sql import functions as F
+
+    from tests.helpers import normalized
+    from trip_analytics.functions.geometry import wkt_geometry
+    from trip_analytics.plans.zones import DAILY_PICKUPS_BY_ZONE_COUNTS_SQL
+
+    expected = duck_medium.execute(DAILY_PICKUPS_BY_ZONE_COUNTS_SQL).fetchall()
+    texts = spark.createDataFrame(
+        [(r[0], r[1], r[2], r[3], r[4]) for r in expected],
+        "zone string, pickup_location_id double, the_geom string, trip_count bigint, trip_date date",
+    ).select("zone", "pickup_location_id", wkt_geometry(F.col("the_geom")).alias("geometry"), "trip_count", "trip_date")
+    got = jobs.daily_pickups_by_zone(spark, medium_dir)
+    assert normalized(got.collect()) == normalized(texts.collect())
+
+
+def test_publish_reports_writes_every_report(spark, small_dir):
+    from trip_analytics.plans import demand
+
+    rows = {r.report: (r.path, r.rows) for r in jobs.publish_reports(spark, small_dir).collect()}
+    assert {"trips_by_date", "top_routes", "pickup_zone_classes", "holiday_demand"} <= rows.keys()
+    path, count = rows["trips_by_date"]
+    assert count == demand.trips_by_date(jobs.curated(spark, small_dir)).count()
+    assert spark.read.parquet(path).count() == count

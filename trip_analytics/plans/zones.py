@@ -122,3 +122,18 @@ SELECT pu.borough AS pickup_borough, dz.borough AS dropoff_borough, count(*) AS
 FROM trips t LEFT JOIN z pu ON t.pickup_location_id = pu.id LEFT JOIN z dz ON t.dropoff_location_id = dz.id
 GROUP BY 1, 2
 """
+
+# Counts of ``daily_pickups_by_zone`` with the WKT text in place of the parsed
+# geometry (DuckDB here has no WKT reader; the parsing is checked on its own).
+DAILY_PICKUPS_BY_ZONE_COUNTS_SQL = CURATED_TRIPS_SQL + f"""
+, t AS (
+  SELECT pickup_location_id, CAST(pickup_datetime AS DATE) AS trip_date, count(pickup_location_id) AS trip_count
+  FROM trips
+  WHERE pickup_datetime >= TIMESTAMP '2018-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2018-02-01 00:00:00'
+    AND pickup_location_id IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT {_marker_null('s.zone')} AS zone, t.pickup_location_id, {_marker_null('s.the_geom')} AS the_geom,
+       t.trip_count, t.trip_date
+FROM t JOIN zone_shapes s ON t.pickup_location_id = CAST(s.LocationID AS DOUBLE)
+"""
