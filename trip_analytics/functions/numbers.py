@@ -14,9 +14,19 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 # Exact text values that zone files use for "no value".
 NULL_MARKERS = ("N/A", "NA", "")
 
+# Decimal number text: optional sign, digits with an optional fraction (or a
+# bare fraction), optional exponent, surrounding blanks allowed.
+DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
-def as_double(c: Column) -> Column:
-    """Number as DOUBLE; text such as ``148.0`` parses, ``NV`` or empty text is NULL."""
+
+def as_double(c: Column, dtype: DataType | None = None) -> Column:
+    """Number as DOUBLE; text such as ``148.0`` parses, ``NV`` or empty text is NULL.
+
+    Text must be a decimal number: Spark's own cast would also accept Java
+    number suffixes (``1d``, ``2f``), which are not numbers in a feed.
+    """
+    if dtype is None or isinstance(dtype, StringType):
+        return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
     return c.try_cast("double")
 
 
@@ -28,7 +38,7 @@ def as_int(c: Column, dtype: DataType) -> Column:
     """
     if isinstance(dtype, IntegralType):
         return c.try_cast("int")
-    return c.try_cast("double").try_cast("int")
+    return as_double(c, dtype).try_cast("int")
 
 
 def code_text(c: Column, dtype: DataType) -> Column:

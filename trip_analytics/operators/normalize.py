@@ -111,7 +111,7 @@ def _converted(c: Column, source: DataType, target: DataType) -> Column:
     if isinstance(target, TimestampNTZType):
         return to_whole_second(to_timestamp_ntz(c, source))
     if isinstance(target, DoubleType):
-        return as_double(c)
+        return as_double(c, source)
     if isinstance(target, IntegerType):
         return as_int(c, source)
     return code_text(c, source)
@@ -195,18 +195,18 @@ _CANONICAL_SELECT_SQL = """
     date_trunc('second', tpepDropoffDateTime) AS dropoff_datetime,
     storeAndFwdFlag AS store_and_fwd_flag,
     CAST(rateCodeId AS VARCHAR) AS rate_code_id,
-    TRY_CAST(puLocationId AS DOUBLE) AS pickup_location_id,
-    TRY_CAST(doLocationId AS DOUBLE) AS dropoff_location_id,
+    CASE WHEN regexp_full_match(puLocationId, '{n}') THEN TRY_CAST(puLocationId AS DOUBLE) END AS pickup_location_id,
+    CASE WHEN regexp_full_match(doLocationId, '{n}') THEN TRY_CAST(doLocationId AS DOUBLE) END AS dropoff_location_id,
     passengerCount AS passenger_count,
     tripDistance AS trip_distance,
     fareAmount AS fare_amount,
-    TRY_CAST(improvementSurcharge AS DOUBLE) AS extra,
+    CASE WHEN regexp_full_match(improvementSurcharge, '{n}') THEN TRY_CAST(improvementSurcharge AS DOUBLE) END AS extra,
     mtaTax AS mta_tax,
     tipAmount AS tip_amount,
     tollsAmount AS tolls_amount,
     totalAmount AS total_amount,
     paymentType AS payment_type
-"""
+""".replace("{n}", r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*")
 
 NORMALIZE_TRIPS_SQL = "SELECT" + _CANONICAL_SELECT_SQL + "FROM trip_records"
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trip_analytics.functions.numbers import as_double
 from trip_analytics.functions.time import duration_seconds
 from trip_analytics.operators.normalize import (
     CURATED_TRIPS_SQL,
@@ -43,9 +44,10 @@ def cast_loss_report(
     aggs = []
     items = []
     for i, col in enumerate(columns):
-        src, _ = resolve_column(raw, names[col])
+        src, dtype = resolve_column(raw, names[col])
         c = F.col(f"`{src}`")
-        aggs += [F.count(c).alias(f"n{i}"), _count_if(c.isNotNull() & c.try_cast("double").isNull()).alias(f"b{i}")]
+        lost = c.isNotNull() & as_double(c, dtype).isNull()
+        aggs += [F.count(c).alias(f"n{i}"), _count_if(lost).alias(f"b{i}")]
         items.append(
             F.struct(
                 F.lit(col).alias("column"),
@@ -134,9 +136,11 @@ def late_arrival_report(raw: DataFrame, names: dict[str, str] = FEED_COLUMNS, ye
 
 # Reference SQL (DuckDB, over the ``trip_records`` view).
 
+_DECIMAL_SQL = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
+
 CAST_LOSS_REPORT_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{col}' AS "column", '{src}' AS source_column, count({src}) AS non_null_input,
-       count(*) FILTER (WHERE {src} IS NOT NULL AND TRY_CAST({src} AS DOUBLE) IS NULL) AS became_null
+       count(*) FILTER (WHERE {src} IS NOT NULL AND NOT regexp_full_match({src}, '{_DECIMAL_SQL}')) AS became_null
 FROM trip_records"""
     for col, src in [(c, FEED_COLUMNS[c]) for c in TEXT_NUMBER_COLUMNS]
 )
