@@ -12,8 +12,9 @@ shared folder (``spark.checkpoint.dir``) and return the table read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trip_analytics.operators import profile as profiling
 from trip_analytics.operators import quality
@@ -380,10 +381,15 @@ TRIP_REPORTS = {
 }
 
 
-def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+def publish_reports(spark: SparkSession, root: str, parallel_reports: int = 4) -> DataFrame:
     """Build the curated table, run every trip analysis over it and write
     each result to its own folder.  Returns one row per report:
-    ``report, path, rows``."""
+    ``report, path, rows``.
+
+    Reports are independent jobs over the stored curated table (each reads
+    only its columns); up to ``parallel_reports`` of them run at once so a
+    large cluster is not left idle while small reports finish.
+    """
     base = new_location(spark, "reports")
     built = ingest.ingest_trips(spark, raw_trips(spark, root), f"{base}/trips")
     trips = built.table
@@ -398,16 +404,13 @@ def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     top = routes.top_routes(trips, lookup)
     reports["top_routes"] = top
     reports["route_matrix_long"] = routes.route_matrix_long(top)
-    written = []
-    for name, df in reports.items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, df = item
         path = f"{base}/{name}"
         df.write.parquet(path)
-        written.append((name, path))
-    counts = [
-        spark.read.parquet(path).select(F.lit(name).alias("report"), F.lit(path).alias("path"))
-        for name, path in written
-    ]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out.groupBy("report", "path").agg(F.count(F.lit(1)).alias("rows"))
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+        written = list(pool.map(write, reports.items()))
+    return spark.createDataFrame(written, "report string, path string, rows bigint")
