@@ -3,11 +3,17 @@ Python runs per row."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from trip_analytics import jobs
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_date_range_is_pushed_to_the_scan(spark, small_dir):

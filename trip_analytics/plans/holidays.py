@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from trip_analytics.operators.normalize import CURATED_TRIPS_SQL, DEFAULT_END, DEFAULT_START
 from trip_analytics.plans.demand import daily_counts
 
-# US public holidays of 2018 and 2019, as listed in the source analysis.
+# US federal holidays of 2018 and 2019, with the national day of mourning of
+# 5 December 2018.
 US_HOLIDAYS_2018_2019 = [
     ("2018-01-01", "New Year's Day"),
     ("2018-01-15", "Martin Luther King Jr. Day"),
