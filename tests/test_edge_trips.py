@@ -177,3 +177,12 @@ def test_wall_clock_arithmetic_in_a_daylight_saving_gap(spark):
     assert [r.w for r in rows] == [ts("2018-03-11 02:30:00"), ts("2018-11-04 01:30:00"), ts("1969-12-31 23:59:59")]
     assert [r.dur for r in rows] == [2400, 600, 1]
     assert [r.back for r in rows] == [r.w for r in rows]
+
+
+def test_feed_with_every_column_as_text(spark, raw):
+    # The same trips delivered with every column as text.
+    text = raw.select([F.col(c).cast("string").alias(c) for c in raw.columns])
+    typed = curate_trips(raw).orderBy("pickup_datetime", "tip_amount").collect()
+    from_text = curate_trips(text).orderBy("pickup_datetime", "tip_amount").collect()
+    assert [tuple(r) for r in from_text] == [tuple(r) for r in typed]
+    assert dict(curate_trips(text).dtypes)["pickup_datetime"] == "timestamp_ntz"

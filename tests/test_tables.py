@@ -125,3 +125,35 @@ def test_hot_pickup_time_spreads_over_files(spark, tmp_path):
     assert sum(1 for lo, hi in ranges if lo <= hot <= hi) >= 2
     for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
         assert hi1 <= lo2
+
+
+def test_landed_single_parquet_files(spark, tmp_path):
+    import pyarrow as pa
+
+    landing = tmp_path / "landed"
+    landing.mkdir()
+    base = {
+        "VendorID": pa.array([2], pa.int64()),
+        "tpep_pickup_datetime": pa.array([dt.datetime(2019, 3, 2, 9, 15, 7)], pa.timestamp("us")),
+        "tpep_dropoff_datetime": pa.array([dt.datetime(2019, 3, 2, 9, 30)], pa.timestamp("us")),
+        "store_and_fwd_flag": pa.array(["N"]),
+        "RatecodeID": pa.array([1.0]),
+        "PULocationID": pa.array([10], pa.int64()),
+        "DOLocationID": pa.array([11], pa.int64()),
+        "trip_distance": pa.array([2.5]),
+        "fare_amount": pa.array([9.0]),
+        "mta_tax": pa.array([0.5]),
+        "tip_amount": pa.array([2.0]),
+        "tolls_amount": pa.array([0.0]),
+        "improvement_surcharge": pa.array([0.3]),
+        "total_amount": pa.array([11.8]),
+        "payment_type": pa.array([1], pa.int64()),
+    }
+    march = dict(base, passenger_count=pa.array([2], pa.int64()))
+    april = dict(base, passenger_count=pa.array([1.9]))
+    pq.write_table(pa.table(march), str(landing / "yellow_tripdata_2019-03.parquet"))
+    pq.write_table(pa.table(april), str(landing / "yellow_tripdata_2019-04.parquet"))
+    out = read_months(spark, str(landing), "2019-03", "2019-04")
+    rows = sorted(out.collect(), key=lambda r: r.passenger_count)
+    assert [r.passenger_count for r in rows] == [1, 2]
+    assert {r.vendor_id for r in rows} == {"2"} and {r.payment_type for r in rows} == {"1"}
