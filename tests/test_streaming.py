@@ -58,3 +58,32 @@ def test_ingest_and_counts_survive_restart(spark, tmp_path):
     assert sorted(map(tuple, streams.read_hourly_zone_pickups(spark, hourly).collect())) == sorted(
         map(tuple, batch_hourly.collect())
     )
+
+
+def test_landed_files_with_drifting_types_stream_once(spark, tmp_path):
+    from trip_analytics.sources.landed import read_months
+
+    landing = tmp_path / "landing"
+    cols = ("VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+            "store_and_fwd_flag string, RatecodeID double, PULocationID bigint, DOLocationID bigint, "
+            "trip_distance double, fare_amount double, mta_tax double, tip_amount double, tolls_amount double, "
+            "improvement_surcharge double, total_amount double, payment_type bigint")
+
+    def land(month: int, count_type: str, value):
+        row = (1, dt.datetime(2018, month, 5, 10), None, "N", 1.0, 3, 4, 1.0, 5.0, 0.5, 1.0, 0.0, 0.3, 6.8, 1)
+        df = spark.createDataFrame([row + (value,)] * 3, cols + f", passenger_count {count_type}")
+        df.coalesce(1).write.parquet(str(landing / f"yellow_tripdata_2018-{month:02d}.parquet"))
+
+    table, checkpoint = str(tmp_path / "curated"), str(tmp_path / "ck")
+
+    def run():
+        streams.start_landed_file_ingest(spark, f"{landing}/*", table, checkpoint, files_per_batch=1).awaitTermination()
+
+    land(1, "bigint", 2)
+    land(2, "double", 3.0)
+    run()
+    land(3, "double", 4.5)
+    run()
+    got = sorted(map(tuple, streams.read_batched_table(spark, table).collect()))
+    expected = sorted(map(tuple, read_months(spark, str(landing), "2018-01", "2019-12").collect()))
+    assert got == expected and len(got) == 9

@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trip_analytics.operators.normalize import LANDED_COLUMNS, curate_trips, normalize_trips
@@ -27,21 +27,46 @@ def _month_key(year: int, month: int) -> int:
     return year * 12 + month - 1
 
 
-def landed_files(spark: SparkSession, root: str, first: str, last: str) -> DataFrame:
-    """``path, year, month`` of data files under ``root`` that belong to a
-    monthly landed file published in ``[first, last]`` (``YYYY-MM``)."""
+def in_month_range(path: Column, first: str, last: str) -> Column:
+    """Whether a landed file path names a publication month in ``[first,
+    last]`` (``YYYY-MM``, inclusive)."""
     fy, fm = (int(x) for x in first.split("-"))
     ly, lm = (int(x) for x in last.split("-"))
+    year = F.regexp_extract(path, MONTH_FILE_PATTERN, 1)
+    month = F.regexp_extract(path, MONTH_FILE_PATTERN, 2)
+    key = year.try_cast("int") * 12 + month.try_cast("int") - 1
+    return (year != "") & (key >= _month_key(fy, fm)) & (key <= _month_key(ly, lm))
+
+
+def landed_files(spark: SparkSession, root: str, first: str, last: str) -> DataFrame:
+    """``path`` of the data files under ``root`` that belong to a monthly
+    landed file published in ``[first, last]`` (``YYYY-MM``)."""
     inv = file_inventory(spark, root, recursive=True).select("path")
-    year = F.regexp_extract("path", MONTH_FILE_PATTERN, 1)
-    month = F.regexp_extract("path", MONTH_FILE_PATTERN, 2)
-    key = year.cast("int") * 12 + month.cast("int") - 1
-    return (
-        inv.where(year != "")
-        .where(F.col("path").endswith(".parquet"))
-        .where((key >= _month_key(fy, fm)) & (key <= _month_key(ly, lm)))
-        .select("path", year.cast("int").alias("year"), month.cast("int").alias("month"))
-    )
+    return inv.where(F.col("path").endswith(".parquet") & in_month_range(F.col("path"), first, last))
+
+
+def read_landed_paths(
+    spark: SparkSession,
+    paths: list[str],
+    names: dict[str, str] = LANDED_COLUMNS,
+    start=None,
+    end=None,
+) -> DataFrame:
+    """Canonical trips from the given landed data files: files are grouped by
+    physical schema, each group is read and normalised on its own, and the
+    groups are unioned.  With ``start`` and ``end`` only pickups in
+    ``[start, end)`` are kept, pushed to each group's scan."""
+    groups: dict[str, list[str]] = defaultdict(list)
+    for p in paths:
+        groups[spark.read.parquet(p).schema.json()].append(p)
+    if start is not None and end is not None:
+        parts = [curate_trips(spark.read.parquet(*group), start, end, names) for group in groups.values()]
+    else:
+        parts = [normalize_trips(spark.read.parquet(*group), names) for group in groups.values()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def read_months(
@@ -56,26 +81,13 @@ def read_months(
     """Canonical trips from the landed files of ``first`` .. ``last``
     (inclusive, ``YYYY-MM``), each schema group normalised before the union.
 
-    With ``start`` and ``end`` only pickups in ``[start, end)`` are kept, and
-    the range is pushed to each group's scan.  Only the file paths (one per
-    landed data file) come to the driver, to plan one scan per distinct
-    schema.
+    Only the file paths (one per landed data file) come to the driver, to
+    plan one scan per distinct schema.
     """
     paths = [r["path"] for r in landed_files(spark, root, first, last).orderBy("path").collect()]
     if not paths:
         raise ValueError(f"no landed files for {first}..{last} under {root}")
-    groups: dict[str, list[str]] = defaultdict(list)
-    for p in paths:
-        schema = spark.read.parquet(p).schema
-        groups[schema.json()].append(p)
-    if start is not None and end is not None:
-        parts = [curate_trips(spark.read.parquet(*group), start, end, names) for group in groups.values()]
-    else:
-        parts = [normalize_trips(spark.read.parquet(*group), names) for group in groups.values()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return read_landed_paths(spark, paths, names, start, end)
 
 
 def month_of_file(path: str) -> tuple[int, int] | None:

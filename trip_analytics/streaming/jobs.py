@@ -31,10 +31,14 @@ from trip_analytics.operators.normalize import (
     LANDED_COLUMNS,
     curate_trips,
 )
-from trip_analytics.sources.landed import MONTH_FILE_PATTERN
+from trip_analytics.sources.landed import MONTH_FILE_PATTERN, in_month_range, read_landed_paths
 
 BATCH_COLUMN = "batch_id"
 
+# Columns of Spark's binary file source; only ``path`` is ever selected, so
+# file contents are not read.
+_FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Event-time lateness the hourly windows wait for.  The feed publishes rows
 # up to three months after their pickup month, which is about 92 days behind
 # the latest pickup already seen; the delay must stay above that.
@@ -111,6 +115,51 @@ def start_monthly_file_ingest(
     return _start(writer.option("path", table_path), available_now, name)
 
 
+def start_landed_file_ingest(
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint: str,
+    first: str = "2018-01",
+    last: str = "2019-12",
+    start=DEFAULT_START,
+    end=DEFAULT_END,
+    names: dict[str, str] = LANDED_COLUMNS,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
+    available_now: bool = True,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Append landed monthly files to the curated table as they arrive, even
+    when their column types differ from file to file.
+
+    The stream carries only the paths of new files (file contents are not
+    read by the listing); each micro-batch reads its files with the batch
+    reader, one scan per physical schema, normalised before the union, and
+    writes them under ``batch_id=<n>`` of ``table_path``.  A replayed batch
+    replaces only its own folder, so every file lands once.  Read the table
+    back with ``read_batched_table``.
+    """
+    listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING_SCHEMA).option("pathGlobFilter", "*.parquet")
+    if files_per_batch:
+        listing = listing.option("maxFilesPerTrigger", files_per_batch)
+    paths = listing.load(source).select("path").where(in_month_range(F.col("path"), first, last))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        files = sorted(r.path for r in batch.collect())
+        if files:
+            rows = read_landed_paths(spark, files, names, start, end)
+            rows.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
+
+    writer = paths.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start(writer, available_now, name)
+
+
+def read_batched_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """A table written one micro-batch folder at a time, without the batch
+    column."""
+    return spark.read.parquet(table_path).drop(BATCH_COLUMN)
+
+
 def _versioned_writer(result_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{result_path}/{BATCH_COLUMN}={batch_id}")
