@@ -89,6 +89,6 @@ FROM g
 
 TIP_PERCENTAGE_BY_PAYMENT_SQL = CURATED_TRIPS_SQL + f"""
 SELECT {PAYMENT_LABEL_SQL.format(c='payment_type')} AS payment_type, count(*) AS trips,
-       100.0 * avg(tip_amount) / NULLIF(avg(total_amount - tip_amount), 0) AS tip_percentage
+       avg(tip_amount) / NULLIF(avg(total_amount - tip_amount), 0) * 100.0 AS tip_percentage
 FROM trips WHERE tip_amount >= 0 AND total_amount >= 0 GROUP BY 1
 """

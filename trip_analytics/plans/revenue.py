@@ -135,7 +135,7 @@ FROM trips WHERE tip_amount >= 0 GROUP BY 2 ORDER BY 2
 """
 
 DAILY_TIP_PERCENTAGE_SQL = CURATED_TRIPS_SQL + """
-SELECT 100.0 * avg(tip_amount) / NULLIF(avg(total_amount - tip_amount), 0) AS tip_percentage_of_total_amount,
+SELECT avg(tip_amount) / NULLIF(avg(total_amount - tip_amount), 0) * 100.0 AS tip_percentage_of_total_amount,
        CAST(pickup_datetime AS DATE) AS date
 FROM trips WHERE tip_amount >= 0 AND total_amount >= 0 GROUP BY 2 ORDER BY 2
 """
