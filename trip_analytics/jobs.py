@@ -337,27 +337,33 @@ def table_detail(spark: SparkSession, root: str) -> DataFrame:
     return stored_table_detail(spark, path)
 
 
-def write_yearly_tables(spark: SparkSession, root: str) -> DataFrame:
+def _yearly_tables(spark: SparkSession, root: str) -> tuple[str, int | None]:
+    """Write the curated trips as yearly tables under a fresh folder; returns
+    the folder and the file count used (sized from the raw feed)."""
     path = new_location(spark, "yearly")
-    tables.write_years(curated(spark, root), path, files=file_count_for(spark, raw_trips(spark, root)))
+    files = file_count_for(spark, raw_trips(spark, root))
+    tables.write_years(curated(spark, root), path, files=files)
+    return path, files
+
+
+def write_yearly_tables(spark: SparkSession, root: str) -> DataFrame:
+    path, _ = _yearly_tables(spark, root)
     return tables.read_years(spark, path)
 
 
 def replace_year_partition(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """Rebuild one year's folder of the yearly tables from the raw feed,
     twice, to show the replacement is idempotent."""
-    path = new_location(spark, "yearly")
-    tables.write_years(curated(spark, root), path)
+    path, files = _yearly_tables(spark, root)
     end = min(f"{year + 1}-01-01", DEFAULT_END)
     rebuilt = curate_trips(raw_trips(spark, root), f"{year}-01-01", end)
-    tables.replace_year(rebuilt, path, year)
-    tables.replace_year(rebuilt, path, year)
+    tables.replace_year(rebuilt, path, year, files=files)
+    tables.replace_year(rebuilt, path, year, files=files)
     return tables.read_years(spark, path)
 
 
 def read_year_trips(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
-    path = new_location(spark, "yearly")
-    tables.write_years(curated(spark, root), path)
+    path, _ = _yearly_tables(spark, root)
     return tables.read_year(spark, path, year)
 
 
