@@ -15,19 +15,21 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trip_analytics import jobs
 
 
 def available_jobs() -> dict:
-    """Public functions of ``trip_analytics.jobs`` taking (spark, root)."""
+    """Public functions of ``trip_analytics.jobs`` taking (spark, root) and
+    returning a DataFrame."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "root"]:
+        sig = inspect.signature(fn)
+        returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+        if list(sig.parameters)[:2] == ["spark", "root"] and returns_frame:
             found[name] = fn
     return found
 

@@ -25,7 +25,7 @@ from trip_analytics.sources import tables
 from trip_analytics.sources.files import file_count_for
 from trip_analytics.sources.files import table_detail as stored_table_detail
 from trip_analytics.sources.geojson import zone_features
-from trip_analytics.sources.trips import read_table
+from trip_analytics.sources.trips import read_table, register
 from trip_analytics.sources.zones import load_zone_lookup as lookup_dimension
 from trip_analytics.sources.zones import load_zone_shapes as shapes_dimension
 from trip_analytics.storage import new_location
@@ -420,3 +420,19 @@ def publish_reports(spark: SparkSession, root: str, parallel_reports: int = 4) -
     with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
         written = list(pool.map(write, reports.items()))
     return spark.createDataFrame(written, "report string, path string, rows bigint")
+
+
+def register_tables(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Register the curated trips and the zone dimensions as temporary views
+    (``<prefix>trips``, ``<prefix>zone_lookup``, ``<prefix>zone_shapes``) for
+    Spark SQL.  The trips view keeps the pushed pickup range and column
+    pruning of the DataFrame it wraps; the small dimensions are cached.
+    Returns the view names."""
+    views = {
+        f"{prefix}trips": (curated(spark, root), False),
+        f"{prefix}zone_lookup": (zone_lookup(spark, root), True),
+        f"{prefix}zone_shapes": (zone_shapes(spark, root), True),
+    }
+    for name, (df, cache) in views.items():
+        register(df, name, cache)
+    return list(views)
