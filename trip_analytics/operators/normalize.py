@@ -139,7 +139,8 @@ def ntz_literal(value: str | dt.date | dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _whole_second(value: str | dt.date | dt.datetime) -> bool:
+def whole_second(value: str | dt.date | dt.datetime) -> bool:
+    """Whether a range bound has no fraction of a second."""
     if isinstance(value, dt.datetime):
         return value.microsecond == 0
     if isinstance(value, dt.date):
@@ -183,7 +184,7 @@ def curate_trips(
     are skipped) and the normalised time is computed only for kept rows.
     """
     raw_name, raw_type = resolve_column(raw, names["pickup_datetime"])
-    if isinstance(raw_type, TimestampNTZType) and _whole_second(start) and _whole_second(end):
+    if isinstance(raw_type, TimestampNTZType) and whole_second(start) and whole_second(end):
         return normalize_trips(pickup_range(raw, start, end, column=f"`{raw_name}`"), names)
     return pickup_range(normalize_trips(raw, names), start, end)
 

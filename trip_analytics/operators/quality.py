@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from trip_analytics.functions.numbers import as_double
 from trip_analytics.functions.time import duration_seconds
@@ -20,6 +21,7 @@ from trip_analytics.operators.normalize import (
     normalize_trips,
     ntz_literal,
     resolve_column,
+    whole_second,
 )
 
 
@@ -102,7 +104,17 @@ def rejection_reason(start=DEFAULT_START, end=DEFAULT_END) -> Column:
 
 
 def rejected_trips(raw: DataFrame, start=DEFAULT_START, end=DEFAULT_END, names: dict[str, str] = FEED_COLUMNS) -> DataFrame:
-    """The normalised trips ingestion drops, with a ``reason`` column."""
+    """The normalised trips ingestion drops, with a ``reason`` column.
+
+    When the raw pickup is a wall-clock timestamp and the bounds are whole
+    seconds, the rejection test is also applied to the raw column; it reaches
+    the Parquet scan, so row groups lying wholly inside the range are
+    skipped and only rows that can be rejected are normalised.
+    """
+    raw_name, raw_type = resolve_column(raw, names["pickup_datetime"])
+    if isinstance(raw_type, TimestampNTZType) and whole_second(start) and whole_second(end):
+        p = F.col(f"`{raw_name}`")
+        raw = raw.where(p.isNull() | (p < ntz_literal(start)) | (p >= ntz_literal(end)))
     reason = rejection_reason(start, end)
     return normalize_trips(raw, names).withColumn("reason", reason).where(F.col("reason").isNotNull())
 
