@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trip_analytics.operators import profile as profiling
 from trip_analytics.operators import quality
-from trip_analytics.operators.normalize import CANONICAL_COLUMNS, DEFAULT_END, curate_trips, normalize_trips
+from trip_analytics.operators.normalize import (
+    CANONICAL_COLUMNS,
+    DEFAULT_END,
+    DEFAULT_START,
+    curate_trips,
+    normalize_trips,
+)
 from trip_analytics.operators.ranking import preview
 from trip_analytics.plans import demand, duration, fields, forecast, holidays, ingest, payment, revenue, routes, zones
 from trip_analytics.sources import tables
@@ -42,6 +48,13 @@ def curated(spark: SparkSession, root: str) -> DataFrame:
     return curate_trips(raw_trips(spark, root))
 
 
+def curated_between(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
+    """Curated trips restricted to ``[start, end)`` as well: the tighter
+    bounds are applied to the raw pickup, so they reach the Parquet scan and
+    a one-month report reads about one month of row groups."""
+    return curate_trips(raw_trips(spark, root), max(start, DEFAULT_START), min(end, DEFAULT_END))
+
+
 def zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     return lookup_dimension(read_table(spark, root, "zone_lookup"))
 
@@ -272,7 +285,8 @@ def dropoffs_by_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_pickups_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    return zones.daily_pickups_by_zone(curated(spark, root), zone_shapes(spark, root), 2018, 1)
+    january = curated_between(spark, root, "2018-01-01", "2018-02-01")
+    return zones.daily_pickups_by_zone(january, zone_shapes(spark, root), 2018, 1)
 
 
 def pickup_zone_classes(spark: SparkSession, root: str) -> DataFrame:
