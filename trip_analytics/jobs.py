@@ -12,6 +12,8 @@ shared folder (``spark.checkpoint.dir``) and return the table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,8 +175,11 @@ def year_over_year_daily(spark: SparkSession, root: str) -> DataFrame:
     return demand.year_over_year_daily(curated(spark, root))
 
 
-def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.forecast_daily_trips(curated(spark, root))
+def daily_demand_forecast(spark: SparkSession, root: str, train_end: str = "2019-10-01") -> DataFrame:
+    """Forecast of the last quarter of 2019; only the training window (the
+    year before ``train_end``) is read."""
+    first = (dt.date.fromisoformat(train_end) - dt.timedelta(days=forecast.SEASON_DAYS)).isoformat()
+    return forecast.forecast_daily_trips(curated_between(spark, root, first, train_end), train_end=train_end)
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:

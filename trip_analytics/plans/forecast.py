@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 
 from trip_analytics.plans.demand import daily_counts
 
+# Days of history the model looks at: the recent level and the weekday profile.
+WINDOW_DAYS = 91
+SEASON_DAYS = 364
+
 
 def forecast_daily_trips(
     trips: DataFrame,
     train_end: str = "2019-10-01",
     first: str = "2019-10-01",
     last: str = "2019-12-30",
-    window_days: int = 91,
-    season_days: int = 364,
+    window_days: int = WINDOW_DAYS,
+    season_days: int = SEASON_DAYS,
 ) -> DataFrame:
     """``date, predicted_trips`` for every date in ``[first, last]``, trained
     only on dates before ``train_end``."""
