@@ -21,15 +21,19 @@ from trip_analytics import jobs
 
 
 def available_jobs() -> dict:
-    """Public functions of ``trip_analytics.jobs`` taking (spark, root) and
-    returning a DataFrame."""
+    """Public functions of ``trip_analytics.jobs`` that run from (spark, root)
+    alone and return a DataFrame."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
         sig = inspect.signature(fn)
+        params = list(sig.parameters.values())
         returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
-        if list(sig.parameters)[:2] == ["spark", "root"] and returns_frame:
+        runnable = [p.name for p in params[:2]] == ["spark", "root"] and all(
+            p.default is not inspect.Parameter.empty for p in params[2:]
+        )
+        if runnable and returns_frame:
             found[name] = fn
     return found
 
