@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trip_analytics.plans.demand import daily_counts
@@ -38,13 +38,13 @@ def forecast_daily_trips(
     season = daily.where(F.col("date") >= F.lit(cutoff - dt.timedelta(days=season_days)))
 
     level = recent.agg(F.avg("trips").alias("level"))
-    # At most seven rows (one per weekday), so the window and the broadcast
-    # below are bounded by construction.
-    weekdays = (
-        season.groupBy(F.dayofweek("date").alias("dow"))
-        .agg(F.avg("trips").alias("dow_mean"))
-        .withColumn("overall", F.avg("dow_mean").over(Window.partitionBy()))
-        .select("dow", F.when(F.col("overall") > 0, F.col("dow_mean") / F.col("overall")).alias("factor"))
+    # One mean per weekday: at most seven values, gathered into one array to
+    # scale them by their own mean.  The broadcast below is bounded the same way.
+    means = season.groupBy(F.dayofweek("date").alias("dow")).agg(F.avg("trips").alias("dow_mean"))
+    profile = means.agg(F.collect_list(F.struct("dow", "dow_mean")).alias("w"))
+    overall = F.aggregate(F.col("w"), F.lit(0.0), lambda acc, x: acc + x["dow_mean"]) / F.size("w")
+    weekdays = profile.select(F.inline("w"), overall.alias("overall")).select(
+        "dow", F.when(F.col("overall") > 0, F.col("dow_mean") / F.col("overall")).alias("factor")
     )
     span = F.sequence(F.lit(dt.date.fromisoformat(first)), F.lit(dt.date.fromisoformat(last)))
     dates = level.select(F.explode(span).alias("date"), "level")
