@@ -186,3 +186,26 @@ def test_feed_with_every_column_as_text(spark, raw):
     from_text = curate_trips(text).orderBy("pickup_datetime", "tip_amount").collect()
     assert [tuple(r) for r in from_text] == [tuple(r) for r in typed]
     assert dict(curate_trips(text).dtypes)["pickup_datetime"] == "timestamp_ntz"
+
+
+def test_raw_names_match_in_any_case_even_in_a_case_sensitive_session(spark, raw):
+    shouted = raw.select([F.col(c).alias(c.upper()) for c in raw.columns])
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        got = curate_trips(shouted).orderBy("pickup_datetime", "tip_amount").collect()
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
+    expected = curate_trips(raw).orderBy("pickup_datetime", "tip_amount").collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in expected]
+
+
+def test_preview_rows_come_from_the_input(spark, small_dir):
+    from collections import Counter
+
+    from trip_analytics import jobs
+
+    source = Counter(map(tuple, spark.read.parquet(f"{small_dir}/trip_records.parquet").collect()))
+    preview = Counter(map(tuple, jobs.preview_raw_trips(spark, small_dir).collect()))
+    assert sum(preview.values()) == 10
+    assert all(source[row] >= n for row, n in preview.items())
