@@ -1,5 +1,6 @@
 """Column expressions shared by every analysis."""
 
+from trip_analytics.functions.geometry import GEOMETRY_TYPE, geojson_geometry, wkt_geometry
 from trip_analytics.functions.numbers import as_double, as_int, code_text, null_markers_to_null
 from trip_analytics.functions.payment import PAYMENT_LABELS, VOIDED_LABEL, payment_label
 from trip_analytics.functions.time import (
@@ -13,12 +14,14 @@ from trip_analytics.functions.time import (
 )
 
 __all__ = [
+    "GEOMETRY_TYPE",
     "PAYMENT_LABELS",
     "VOIDED_LABEL",
     "as_double",
     "as_int",
     "code_text",
     "duration_seconds",
+    "geojson_geometry",
     "hour_of_day",
     "null_markers_to_null",
     "payment_label",
@@ -27,4 +30,5 @@ __all__ = [
     "trip_date",
     "weekday_name",
     "weekday_number",
+    "wkt_geometry",
 ]
