@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from trip_analytics import jobs
 
@@ -42,3 +43,13 @@ def test_no_python_evaluation(spark, small_dir):
 
 def test_top_routes_is_a_top_k(spark, small_dir):
     assert "TakeOrderedAndProject" in _plan(jobs.top_routes(spark, small_dir))
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir):
+    # A zone with a third of all trips must cost one partial row per task.
+    for job in (jobs.zone_hourly_pickups, jobs.zone_net_flow, jobs.top_routes, jobs.dedupe_raw_trips):
+        plan = _plan(job(spark, small_dir))
+        details = plan[plan.index("\n(1) "):]
+        partial = min(i for i in (details.find("partial_count"), details.find("partial_sum")) if i >= 0)
+        exchange = re.search(r"\(\d+\) Exchange", details).start()
+        assert partial < exchange
