@@ -11,6 +11,7 @@ from trip_analytics.operators.joins import with_route_names
 from trip_analytics.operators.normalize import CURATED_TRIPS_SQL, known_zones
 from trip_analytics.operators.pivot import mask_below, mean_cells, pivot_wide
 from trip_analytics.operators.ranking import top_k
+from trip_analytics.storage import materialize_small
 
 PU = "pickup_location_id"
 DO = "dropoff_location_id"
@@ -83,9 +84,10 @@ def route_matrix(top: DataFrame, threshold: float = 1000) -> DataFrame:
     zone name, cells as in ``route_matrix_long``, sorted by pickup name.
 
     The column names come from the top routes, at most ``k`` of them, so
-    collecting them is bounded by ``k``.
+    collecting them is bounded by ``k``.  The cells are materialised once,
+    so finding the names does not scan the trips a second time.
     """
-    cells = route_matrix_long(top, threshold)
+    cells = materialize_small(route_matrix_long(top, threshold))
     names = [r[0] for r in cells.select("dropoff_location").distinct().orderBy("dropoff_location").collect()]
     return pivot_wide(cells, "pickup_location", "dropoff_location", "mean_trip_count", names).orderBy("pickup_location")
 

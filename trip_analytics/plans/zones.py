@@ -15,6 +15,7 @@ from trip_analytics.operators.aggregates import count_by
 from trip_analytics.operators.classes import quantile_classes
 from trip_analytics.operators.joins import bounded_broadcast, with_route_names, with_zone_shapes
 from trip_analytics.operators.normalize import CURATED_TRIPS_SQL, pickup_month, resolve_column
+from trip_analytics.storage import materialize_small
 
 P = "pickup_datetime"
 
@@ -58,14 +59,16 @@ def daily_pickups_by_zone(trips: DataFrame, shapes: DataFrame, year: int = 2018,
 
 def pickup_zone_classes(trips: DataFrame, shapes: DataFrame, k: int = 5) -> DataFrame:
     """Pickup counts per zone with parsed geometry and a quantile ``class``
-    (0-based) and ``class_upper`` edge, the data of a choropleth map."""
-    rows = _zone_counts(trips, "pickup_location_id", shapes, parse=True)
+    (0-based) and ``class_upper`` edge, the data of a choropleth map.  The
+    per-zone rows (one per zone) are materialised once, so computing the
+    class edges does not scan the trips a second time."""
+    rows = materialize_small(_zone_counts(trips, "pickup_location_id", shapes, parse=True))
     return quantile_classes(rows, "trip_count", k)
 
 
 def dropoff_zone_classes(trips: DataFrame, shapes: DataFrame, k: int = 5) -> DataFrame:
     """Dropoff counts per zone with parsed geometry and quantile classes."""
-    rows = _zone_counts(trips, "dropoff_location_id", shapes, parse=True)
+    rows = materialize_small(_zone_counts(trips, "dropoff_location_id", shapes, parse=True))
     return quantile_classes(rows, "trip_count", k)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -36,3 +36,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, label: str) -> str:
     """A fresh, unused path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/trip_analytics/{label}-{uuid.uuid4().hex}"
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once and cut its lineage, so a
+    plan that reads it twice (a bounded collect, then the output) does not
+    scan its source twice.  Writes a checkpoint to the session's shared
+    checkpoint folder; without one it falls back to caching."""
+    try:
+        has_dir = df.sparkSession.sparkContext.getCheckpointDir() is not None
+    except Exception:  # sessions without a SparkContext (Spark Connect)
+        has_dir = False
+    return df.checkpoint(eager=True) if has_dir else df.cache()
