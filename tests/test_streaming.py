@@ -87,3 +87,19 @@ def test_landed_files_with_drifting_types_stream_once(spark, tmp_path):
     got = sorted(map(tuple, streams.read_batched_table(spark, table).collect()))
     expected = sorted(map(tuple, read_months(spark, str(landing), "2018-01", "2019-12").collect()))
     assert got == expected and len(got) == 9
+
+
+def test_table_detail_of_a_streaming_sink_counts_data_files_only(spark, tmp_path):
+    import os
+
+    from trip_analytics.sources.files import table_detail
+
+    source = str(tmp_path / "feed")
+    _land(spark, source, [1, 2])
+    table, checkpoint = str(tmp_path / "curated"), str(tmp_path / "ck")
+    schema = _feed(spark, 1, 1).schema
+    streams.start_trip_ingest(spark, f"{source}/*", schema, table, checkpoint).awaitTermination()
+    data_files = [f for f in os.listdir(table) if f.endswith(".parquet")]
+    row = table_detail(spark, table).first()
+    assert os.path.isdir(os.path.join(table, "_spark_metadata"))
+    assert row.num_files == len(data_files) and row.partition_columns == []
