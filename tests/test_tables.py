@@ -157,3 +157,12 @@ def test_landed_single_parquet_files(spark, tmp_path):
     rows = sorted(out.collect(), key=lambda r: r.passenger_count)
     assert [r.passenger_count for r in rows] == [1, 2]
     assert {r.vendor_id for r in rows} == {"2"} and {r.payment_type for r in rows} == {"1"}
+
+
+def test_each_run_gets_a_fresh_folder_under_the_shared_folder(spark):
+    from trip_analytics.storage import new_location, shared_dir
+
+    root = shared_dir(spark)
+    a, b = new_location(spark, "curated"), new_location(spark, "curated")
+    assert a != b and a.startswith(root) and b.startswith(root)
+    assert not os.path.exists(a.replace("file:", ""))
