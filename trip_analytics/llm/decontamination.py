@@ -112,6 +112,26 @@ def _automaton_of(block: Broadcast, key: str, size: int) -> ahocorasick.Automato
     return _built[key]
 
 
+def _scanner(benchmark: DataFrame, item_id: str, item_text: str, window_words: int, block_bytes: int):
+    """A function that gives the normalised texts of a column and the matches in each."""
+    items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text).alias("text"))
+    context = benchmark.sparkSession.sparkContext
+    blocks = [context.broadcast(rows) for rows in _item_blocks(items, block_bytes)]
+    run = uuid.uuid4().hex
+
+    def scan(texts: list[str | None]) -> tuple[list[str], list[list]]:
+        normal = [normalise(t) for t in texts]
+        matches: list[list] = [[] for _ in texts]
+        for k, block in enumerate(blocks):
+            automaton = _automaton_of(block, f"{run}-{k}", window_words)
+            if automaton is not None:
+                for one, found in zip(normal, matches, strict=True):
+                    found.extend(automaton.iter(one))
+        return normal, matches
+
+    return scan
+
+
 def benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -135,25 +155,15 @@ def benchmark_overlap(
     still marks words but is not listed.  Repeated documents and items are each
     judged alike; other columns are ignored.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text).alias("text"))
-    blocks = [spark.sparkContext.broadcast(rows) for rows in _item_blocks(items, block_bytes)]
-    run = uuid.uuid4().hex
+    scan = _scanner(benchmark, item_id, item_text, window_words, block_bytes)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            normal = [normalise(t) for t in texts]
-            matches: list[list] = [[] for _ in texts]
-            for k, block in enumerate(blocks):
-                automaton = _automaton_of(block, f"{run}-{k}", window_words)
-                if automaton is not None:
-                    for one, found in zip(normal, matches, strict=True):
-                        found.extend(automaton.iter(one))
-            rows_out = [overlap_of(*x) for x in zip(texts, normal, matches, strict=True)]
-            n_words, n_hit, ids, spans = zip(*rows_out, strict=True) if rows_out else ((), (), (), ())
+            found = [overlap_of(*x) for x in zip(texts, *scan(texts), strict=True)]
+            n_words, n_hit, ids, spans = zip(*found, strict=True) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -165,7 +175,22 @@ def benchmark_overlap(
                 ["doc_id", "n_words", "n_hit", "item_ids", "spans"],
             )
 
-    return rows.mapInArrow(scan, f"doc_id {id_type}, {OVERLAP_SCHEMA}")
+    return rows.mapInArrow(describe, f"doc_id {id_type}, {OVERLAP_SCHEMA}")
+
+
+def without_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text"
+) -> DataFrame:
+    """The documents that hold no window of any benchmark item, with all their columns."""
+    scan = _scanner(benchmark, item_id, item_text, WINDOW_WORDS, BLOCK_BYTES)
+    place = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, matches = scan(batch.column(place).to_pylist())
+            yield batch.filter(pa.array([not m for m in matches], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

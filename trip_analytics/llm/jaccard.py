@@ -29,7 +29,7 @@ DEPTH = 3
 #: Buckets of so many sets are compared, larger ones are split by the next token.
 SMALL_BUCKET = 128
 
-SIGNATURE_SCHEMA = "doc_id long, node long, picks array<struct<run: int, depth: int, token: long>>"
+SIGNATURE_SCHEMA = "doc_id long, text_key long, node long, picks array<struct<run: int, depth: int, token: long>>"
 _SEEDS = np.random.default_rng(8).integers(0, 2**63, (64, 8), dtype=np.uint64)
 
 
@@ -84,16 +84,17 @@ def _picks(rows: np.ndarray, grams: np.ndarray, sizes: np.ndarray, similarity: f
 def _signatures(similarity: float):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, piece in text_chunks(batch.column(1)):
+            for first, piece in text_chunks(batch.column(2)):
                 rows, grams = gram_sets(piece)
                 sizes, nodes = set_hashes(rows, grams, len(piece))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, len(piece)),
+                        batch.column(1).slice(first, len(piece)),
                         pa.array(nodes, mask=sizes == 0),
                         _picks(rows, grams, sizes, similarity),
                     ],
-                    ["doc_id", "node", "picks"],
+                    ["doc_id", "text_key", "node", "picks"],
                 )
 
     return sign
@@ -167,12 +168,15 @@ def similar_documents(
 
     Words are runs of anything but ASCII white space.  Returns one row per document:
     ``doc_id``, ``n_links`` (other documents linked to it directly), ``component_id``
-    (the smallest id it reaches over links) and ``kept`` (whether that is its own).
+    (the smallest id it reaches over links), ``kept`` (whether that is its own), ``root``
+    (a number of its group, null without words) and ``text_key`` (a hash of the text).
     Equal sets are compared once and count as often as they occur.  Null and empty
     texts link with nothing.  Rows may repeat an id; a null id is never the smallest.
     Other columns are ignored.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    texts = docs.select(
+        F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text")
+    )
     rows = stored(texts.mapInArrow(_signatures(least_similarity), SIGNATURE_SCHEMA), "signatures")
     nodes = stored(
         rows.where("node IS NOT NULL")
@@ -194,9 +198,32 @@ def similar_documents(
     )
     records = stored(met.drop("first_id").join(sets, "node"), "records")
     links = links_in_buckets(members, records, _comparison(least_similarity))
-    return with_groups(rows, nodes, links, "doc_id")
+    return with_groups(rows.drop("picks"), nodes, links, "doc_id")
+
+
+def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    The one with the smallest id stays; a null id counts as the largest.  Texts
+    without words are in no group and stay.
+    """
+    found = similar_documents(docs, doc_id, text).where("root IS NOT NULL")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    stay = found.groupBy("root").agg(F.min(order).alias("_stay")).select("_stay")
+    has_words = F.coalesce(F.col(text).rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    id_key, text_key = F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)), F.xxhash64(text)
+    worded = docs.where(has_words).withColumns({"_no_id": F.col(doc_id).isNull(), "_id": id_key, "_text": text_key})
+    chosen = stay.select(
+        F.col("_stay.no_id").alias("_no_id"),
+        F.coalesce("_stay.doc_id", F.lit(-1)).alias("_id"),
+        F.col("_stay.text_key").alias("_text"),
+    )
+    keys = ["_no_id", "_id", "_text"]
+    once = worded.join(chosen, keys, "left_semi").dropDuplicates(keys).drop(*keys)
+    return once.unionByName(docs.where(~has_words))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
-    return similar_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    found = similar_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return found.select("doc_id", "n_links", "component_id", "kept")

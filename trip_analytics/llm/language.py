@@ -26,6 +26,8 @@ TEXTS_PER_LANGUAGE = 1500
 SAMPLE_CHARACTERS = 600
 EPOCHS = 12
 UNDETERMINED = "und"
+#: Mean probability below which a text is in no language that was learned.
+LEAST_SCORE = 0.3
 
 
 @dataclass
@@ -151,6 +153,12 @@ def labelled_sample(docs: DataFrame, text: Column, label: Column, per_language:
     )
 
 
+def learn(labelled: DataFrame, text: str, label: str) -> ByteNetwork | None:
+    """A network trained on a sample of the labelled texts; none if nothing is labelled."""
+    sample = labelled_sample(labelled, F.col(text), F.col(label))
+    return train(*map(list, zip(*sample, strict=True))) if sample else None
+
+
 def identify_languages(
     docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "lang"
 ) -> DataFrame:
@@ -162,8 +170,7 @@ def identify_languages(
     labelled are ``und`` with score 0.  Repeated rows are each answered; other
     columns are ignored.
     """
-    sample = labelled_sample(labelled, F.col(text), F.col(label))
-    net = train(*map(list, zip(*sample, strict=True))) if sample else None
+    net = learn(labelled, text, label)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
@@ -178,6 +185,26 @@ def identify_languages(
     return rows.mapInArrow(apply, f"doc_id {id_type}, lang_pred string, score double")
 
 
+def in_known_languages(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
+    """The documents whose text is in one of the labelled languages, with all their columns.
+
+    Texts without letters go, and those that no language fits.  When nothing is
+    labelled, none is judged and all stay.
+    """
+    net = learn(labelled, text, label)
+    if net is None:
+        return docs
+    place = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages, scores = predict(net, batch.column(place))
+            known = [name != UNDETERMINED and score >= LEAST_SCORE for name, score in zip(languages, scores, strict=True)]
+            yield batch.filter(pa.array(known, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """A stable fold of each document, from the CRC of its id as text."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds

@@ -176,11 +176,13 @@ def groups_of(edges: DataFrame) -> DataFrame:
 def with_groups(rows: DataFrame, nodes: DataFrame, links: DataFrame, row_id: str) -> DataFrame:
     """Report links and groups for each row.
 
-    ``rows`` holds ``row_id`` and ``node`` (null if it can't be linked), ``nodes`` one
-    row per node with its ``weight`` in rows and smallest row id ``first_id``, and
-    ``links`` is what :func:`links_in_buckets` found.  Returns ``row_id``, ``n_links``
-    (other rows linked, copies included), ``component_id`` (the smallest id in the
-    group, its own for a row without links) and ``kept`` (whether that is the row).
+    ``rows`` holds ``row_id``, ``node`` (null if it can't be linked) and other columns,
+    ``nodes`` one row per node with its ``weight`` in rows and smallest row id
+    ``first_id``, and ``links`` is what :func:`links_in_buckets` found.  Returns the
+    columns of ``rows`` but ``node``, and ``n_links`` (other rows linked, copies
+    included), ``component_id`` (the smallest id in the group, its own for a row
+    without links), ``kept`` (whether that is the row) and ``root``, a number of the
+    group (null for a row that can't be linked).
     """
     links = stored(links, "links")
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -194,12 +196,17 @@ def with_groups(rows: DataFrame, nodes: DataFrame, links: DataFrame, row_id: str
     firsts = stored(placed.groupBy("root").agg(F.min("first_id").alias("component_id")), "groups")
     reported = stored(
         placed.join(firsts, "root").select(
-            "node", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"
+            "node", "root", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"
         ),
         "reported",
     )
-    found = rows.select(row_id, "node").join(reported, "node", "left")
+    others = [c for c in rows.columns if c != "node"]
+    found = rows.join(reported, "node", "left")
     component = F.when(F.col("node").isNull(), F.col(row_id)).otherwise(F.col("component_id"))
     return found.select(
-        row_id, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id")
-    ).withColumn("kept", F.col(row_id).eqNullSafe(F.col("component_id")))
+        *others,
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        F.col(row_id).eqNullSafe(component).alias("kept"),
+        "root",
+    )

@@ -163,7 +163,7 @@ def near_duplicate_vectors(
     members = shared_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node"))
     records = nodes.select("node", "weight", "vector", "marks")
     links = links_in_buckets(members, records, _comparison(least_cosine))
-    return with_groups(rows, nodes, links, "vec_id")
+    return with_groups(rows.drop("vector"), nodes, links, "vec_id").drop("root")
 
 
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
