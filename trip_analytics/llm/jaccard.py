@@ -6,6 +6,9 @@ sets tend to sample a token that both hold.  Sets on one path form a bucket.
 Small buckets are compared by brute force; in larger ones, each path goes on with
 the next sampled tokens.  Independent runs are repeated until a pair at the least
 similarity is missed by none but a few in a thousand.
+
+Brute force has two steps: short sketches show which sets have a promising
+partner at all, and only those sets travel to their buckets to be compared.
 """
 
 from __future__ import annotations
@@ -29,8 +32,15 @@ DEPTH = 3
 #: Buckets of so many sets are compared, larger ones are split by the next token.
 SMALL_BUCKET = 128
 
-SIGNATURE_SCHEMA = "doc_id long, text_key long, node long, picks array<struct<run: int, depth: int, token: long>>"
+#: Smallest hashes kept as a set's sketch.  Two sets at the least similarity agree in
+#: 0.8 of them on average, with a deviation of 0.06.
+SKETCH = 48
+SKETCH_MARGIN = 0.25
+
+SIGNATURE_SCHEMA = "doc_id long, text_key long, node long, sketch array<short>, picks array<struct<run: int, depth: int, token: long>>"
 _SEEDS = np.random.default_rng(8).integers(0, 2**63, (64, 8), dtype=np.uint64)
+_SKETCH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SKETCH_SEEDS = np.random.default_rng(9).integers(0, 2**63, SKETCH, dtype=np.uint64)
 
 
 def gram_sets(piece: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +91,31 @@ def _picks(rows: np.ndarray, grams: np.ndarray, sizes: np.ndarray, similarity: f
     )
 
 
+def sketches(rows: np.ndarray, grams: np.ndarray, count: int) -> pa.Array:
+    """Sixteen bits of the smallest hash of each text's set under ``SKETCH`` hash functions."""
+    out = np.zeros((count, SKETCH), np.int16)
+    filled, starts = np.unique(rows, return_index=True)
+    for k, seed in enumerate(_SKETCH_SEEDS if len(filled) else ()):
+        least = np.minimum.reduceat((grams ^ seed) * _SKETCH_FACTOR, starts)
+        out[filled, k] = (mix(least) & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16)
+    ends = pa.array(np.arange(count + 1) * SKETCH, pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.array(out.ravel()))
+
+
+def _alike(similarity: float) -> Prepare:
+    """Accepts pairs whose sketches leave the similarity open."""
+
+    def prepare(records: pa.Table) -> Judge:
+        marks = records["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH)
+
+        def judge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return (marks[left] == marks[right]).sum(1) >= (similarity - SKETCH_MARGIN) * SKETCH
+
+        return judge
+
+    return prepare
+
+
 def _signatures(similarity: float):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,9 +127,10 @@ def _signatures(similarity: float):
                         batch.column(0).slice(first, len(piece)),
                         batch.column(1).slice(first, len(piece)),
                         pa.array(nodes, mask=sizes == 0),
+                        sketches(rows, grams, len(piece)),
                         _picks(rows, grams, sizes, similarity),
                     ],
-                    ["doc_id", "text_key", "node", "picks"],
+                    ["doc_id", "text_key", "node", "sketch", "picks"],
                 )
 
     return sign
@@ -181,10 +217,17 @@ def similar_documents(
     nodes = stored(
         rows.where("node IS NOT NULL")
         .groupBy("node")
-        .agg(F.count("*").alias("weight"), F.min("doc_id").alias("first_id"), F.first("picks").alias("picks")),
+        .agg(
+            F.count("*").alias("weight"),
+            F.min("doc_id").alias("first_id"),
+            F.first("sketch").alias("sketch"),
+            F.first("picks").alias("picks"),
+        ),
         "sets",
     )
     members = stored(path_buckets(nodes), "members")
+    alike = links_in_buckets(members, nodes.select("node", "weight", "sketch"), _alike(least_similarity))
+    members = stored(members.join(stored(alike.select("node").distinct(), "alike"), "node", "left_semi"), "members")
     buckets = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
     met = stored(nodes.select("node", "weight", "first_id").join(buckets, "node"), "met")
     no_id = F.lit(-(2**63))
@@ -198,7 +241,7 @@ def similar_documents(
     )
     records = stored(met.drop("first_id").join(sets, "node"), "records")
     links = links_in_buckets(members, records, _comparison(least_similarity))
-    return with_groups(rows.drop("picks"), nodes, links, "doc_id")
+    return with_groups(rows.drop("sketch", "picks"), nodes, links, "doc_id")
 
 
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
