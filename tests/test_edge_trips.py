@@ -152,9 +152,8 @@ def test_text_codes_never_raise(spark, raw, ansi):
 def test_wall_clock_arithmetic_in_a_daylight_saving_gap(spark):
     from trip_analytics.functions.time import (
         duration_seconds,
-        instant_to_wall_clock,
+        hour_start,
         to_whole_second,
-        wall_clock_instant,
     )
 
     previous = spark.conf.get("spark.sql.session.timeZone")
@@ -170,13 +169,30 @@ def test_wall_clock_arithmetic_in_a_daylight_saving_gap(spark):
         rows = df.select(
             w.alias("w"),
             duration_seconds(w, F.col("d")).alias("dur"),
-            instant_to_wall_clock(wall_clock_instant(w)).alias("back"),
+            hour_start(w).alias("hour"),
         ).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert [r.w for r in rows] == [ts("2018-03-11 02:30:00"), ts("2018-11-04 01:30:00"), ts("1969-12-31 23:59:59")]
     assert [r.dur for r in rows] == [2400, 600, 1]
-    assert [r.back for r in rows] == [r.w for r in rows]
+    assert [r.hour for r in rows] == [r.w.replace(minute=0, second=0) for r in rows]
+
+
+def test_zoned_feed_times_do_not_follow_the_session_zone(spark):
+    from trip_analytics.functions.time import to_timestamp_ntz
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        zoned = spark.sql("SELECT TIMESTAMP '2018-07-01 08:00:00.5Z' AS t")
+        kind = zoned.schema["t"].dataType
+        row = zoned.select(
+            to_timestamp_ntz(F.col("t"), kind).alias("utc"),
+            to_timestamp_ntz(F.col("t"), kind, "America/New_York").alias("local"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert (row.utc, row.local) == (ts("2018-07-01 08:00:00.5"), ts("2018-07-01 04:00:00.5"))
 
 
 def test_feed_with_every_column_as_text(spark, raw):

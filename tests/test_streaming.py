@@ -60,6 +60,26 @@ def test_ingest_and_counts_survive_restart(spark, tmp_path):
     )
 
 
+def test_a_trip_with_a_wrong_clock_costs_no_other_trip(spark, tmp_path):
+    source, hourly, checkpoint = (str(tmp_path / n) for n in ("feed", "hourly", "ck"))
+    one = _feed(spark, 1, 1)
+    wrong = one.withColumn("tpepPickupDateTime", F.expr("TIMESTAMP_NTZ '2019-06-01 10:00:00'"))
+    for k, trip in enumerate([one, wrong, one, one, one]):
+        trip.coalesce(1).write.parquet(f"{source}/{k}")
+        streams.start_hourly_zone_pickups(spark, f"{source}/*", one.schema, hourly, checkpoint).awaitTermination()
+    rows = streams.read_hourly_zone_pickups(spark, hourly).collect()
+    assert sorted(r.pickups for r in rows) == [1, 4]
+
+
+def test_running_counts_are_read_without_sorting(spark, tmp_path):
+    path = str(tmp_path / "counts")
+    for batch, n in enumerate([3, 5]):
+        spark.createDataFrame([(1, n)], "key int, n long").write.parquet(f"{path}/batch_id={batch}")
+    latest = streams.latest_per_key(spark, path, ["key"], ["n"])
+    assert [tuple(r) for r in latest.collect()] == [(1, 5)]
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_landed_files_with_drifting_types_stream_once(spark, tmp_path):
     from trip_analytics.sources.landed import read_months
 

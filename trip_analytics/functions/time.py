@@ -9,20 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
+# Zone in which a feed's zoned times show the wall clock: writers without a
+# time zone type store the wall clock as if it were UTC.
+FEED_ZONE = "UTC"
 
-def to_timestamp_ntz(c: Column, dtype: DataType) -> Column:
-    """A feed time column as ``TIMESTAMP_NTZ``; unparsable text becomes NULL."""
+
+def to_timestamp_ntz(c: Column, dtype: DataType, zone: str = FEED_ZONE) -> Column:
+    """A feed time column as ``TIMESTAMP_NTZ``; unparsable text becomes NULL.
+
+    A zoned instant becomes the wall-clock reading in ``zone``, whatever the
+    session zone."""
     if isinstance(dtype, TimestampNTZType):
         return c
     if isinstance(dtype, TimestampType):
-        # A zoned instant becomes the wall-clock reading of the session zone.
-        return c.cast("timestamp_ntz")
-    if isinstance(dtype, StringType):
-        return c.try_cast("timestamp_ntz")
+        utc = F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
+        return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     return c.try_cast("timestamp_ntz")
 
 
@@ -82,15 +87,7 @@ def duration_seconds(pickup: Column | str, dropoff: Column | str) -> Column:
     return _whole_seconds_between(pickup, dropoff)
 
 
-
-def wall_clock_instant(c: Column) -> Column:
-    """A ``TIMESTAMP_NTZ`` wall-clock reading (whole seconds) as the
-    ``TIMESTAMP`` instant with the same reading in UTC.  Event-time operators
-    (watermarks) need zoned timestamps; reading the wall clock as UTC keeps
-    whole hours aligned and never skips or repeats a daylight-saving hour."""
-    return F.timestamp_seconds(_whole_seconds_between(_epoch(), c))
-
-
-def instant_to_wall_clock(c: Column) -> Column:
-    """Inverse of ``wall_clock_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
+def hour_start(c: Column) -> Column:
+    """The whole wall-clock hour in which a trip time lies."""
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), c)
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(3_600_000_000)), c)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from trip_analytics.functions.time import instant_to_wall_clock, trip_date, wall_clock_instant
+from trip_analytics.functions.time import hour_start, trip_date
 from trip_analytics.operators.normalize import (
     CURATED_TRIPS_SQL,
     DEFAULT_END,
@@ -31,7 +31,7 @@ from trip_analytics.operators.normalize import (
     LANDED_COLUMNS,
     curate_trips,
 )
-from trip_analytics.sources.landed import MONTH_FILE_PATTERN, in_month_range, read_landed_paths
+from trip_analytics.sources.landed import in_month_range, read_landed_paths
 
 BATCH_COLUMN = "batch_id"
 
@@ -39,11 +39,6 @@ BATCH_COLUMN = "batch_id"
 # file contents are not read.
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Event-time lateness the hourly windows wait for.  The feed publishes rows
-# up to three months after their pickup month, which is about 92 days behind
-# the latest pickup already seen; the delay must stay above that.
-DEFAULT_WATERMARK_DELAY = "120 days"
-
 # Files read per micro-batch: bounds a batch's size when a backlog lands at
 # once (a restart after an outage), so each batch stays a normal-sized job.
 DEFAULT_FILES_PER_BATCH = 64
@@ -84,37 +79,6 @@ def start_trip_ingest(
     return _start(writer.option("path", table_path), available_now, name)
 
 
-def start_monthly_file_ingest(
-    spark: SparkSession,
-    source: str,
-    schema: StructType,
-    table_path: str,
-    checkpoint: str,
-    first: str = "2018-01",
-    last: str = "2019-12",
-    start=DEFAULT_START,
-    end=DEFAULT_END,
-    names: dict[str, str] = LANDED_COLUMNS,
-    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
-    available_now: bool = True,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Append landed monthly files (``yellow_tripdata_YYYY-MM``) of ``first``
-    .. ``last`` to the curated table as they arrive.  The publication month is
-    read from each row's file path."""
-    fy, fm = (int(x) for x in first.split("-"))
-    ly, lm = (int(x) for x in last.split("-"))
-    raw = _source(spark, source, schema, files_per_batch)
-    path = F.col("_metadata.file_path")
-    key = F.regexp_extract(path, MONTH_FILE_PATTERN, 1).cast("int") * 12 + F.regexp_extract(
-        path, MONTH_FILE_PATTERN, 2
-    ).cast("int")
-    in_range = raw.where((key >= fy * 12 + fm) & (key <= ly * 12 + lm))
-    trips = curate_trips(in_range, start, end, names)
-    writer = trips.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(writer.option("path", table_path), available_now, name)
-
-
 def start_landed_file_ingest(
     spark: SparkSession,
     source: str,
@@ -169,9 +133,8 @@ def _versioned_writer(result_path: str):
 
 def latest_per_key(spark: SparkSession, result_path: str, keys: list[str], values: list[str]) -> DataFrame:
     """The newest value of each key across the written micro-batches."""
-    rows = spark.read.parquet(result_path)
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("_v")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    latest = [F.max_by(F.col(v), F.col(BATCH_COLUMN)).alias(v) for v in values]
+    return spark.read.parquet(result_path).groupBy(*keys).agg(*latest)
 
 
 def start_trips_by_date(
@@ -212,7 +175,6 @@ def start_hourly_zone_pickups(
     schema: StructType,
     result_path: str,
     checkpoint: str,
-    watermark_delay: str = DEFAULT_WATERMARK_DELAY,
     start=DEFAULT_START,
     end=DEFAULT_END,
     names: dict[str, str] = FEED_COLUMNS,
@@ -222,23 +184,15 @@ def start_hourly_zone_pickups(
 ) -> StreamingQuery:
     """Pickups per zone in tumbling one-hour windows of pickup time.
 
-    The watermark (placed after the date-range filter, so out-of-range
-    outliers cannot move it) lets Spark drop a window's state once no row can
-    reach it any more; ``watermark_delay`` must exceed the feed's lateness.
-    Windows are whole wall-clock hours: the event time is the wall-clock
-    reading taken as UTC, and window starts are turned back into wall-clock
-    times.
+    There is no watermark: a trip with a wrong clock would move it and so drop
+    the trips that follow.  The date range bounds the state instead, at one
+    count per zone and hour in ``[start, end)``.
     """
     trips = curate_trips(_source(spark, source, schema, files_per_batch), start, end, names)
-    events = trips.where(F.col("pickup_location_id").isNotNull()).select(
-        wall_clock_instant(F.col("pickup_datetime")).alias("event_time"), "pickup_location_id"
-    )
-    counts = (
-        events.withWatermark("event_time", watermark_delay)
-        .groupBy(F.window("event_time", "1 hour").alias("w"), F.col("pickup_location_id"))
-        .agg(F.count(F.lit(1)).alias("pickups"))
-        .select(instant_to_wall_clock(F.col("w.start")).alias("window_start"), "pickup_location_id", "pickups")
-    )
+    known = trips.where(F.col("pickup_location_id").isNotNull())
+    counts = known.groupBy(
+        hour_start(F.col("pickup_datetime")).alias("window_start"), F.col("pickup_location_id")
+    ).agg(F.count(F.lit(1)).alias("pickups"))
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
