@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from trip_analytics import jobs
+from trip_analytics.functions.geometry import wkt_geometry
 from trip_analytics.plans import demand
 
 
@@ -209,3 +212,31 @@ def test_publish_reports_writes_every_report(spark, small_dir):
     path, count = rows["trips_by_date"]
     assert count == demand.trips_by_date(jobs.curated(spark, small_dir)).count()
     assert spark.read.parquet(path).count() == count
+
+
+@pytest.mark.parametrize(
+    "text,polygons",
+    [
+        ("POLYGON ((1 2, V, 3 4))", None),
+        ("POLYGON ((1 2, #, 3 4))", None),
+        ("POLYGON ((1 2, 3 4 5, 3 4))", None),
+        ("POLYGON ((1 2, x 4))", None),
+        ("POLYGON ((1 2, 3 4)", None),
+        ("\tPOLYGON\t(\t(1\t2 ,\n3 4\t)\t)\n", [[[[1.0, 2.0], [3.0, 4.0]]]]),
+        ("polygon\tempty ", []),
+        ("MULTIPOLYGON (((1 2, 3 4), (5 6,\t7 8)),\t((9 1e1, 2 3)))",
+         [[[[1.0, 2.0], [3.0, 4.0]], [[5.0, 6.0], [7.0, 8.0]]], [[[9.0, 10.0], [2.0, 3.0]]]]),
+    ],
+)
+def test_wkt_with_letters_and_tabs(spark, text, polygons):
+    row = spark.createDataFrame([(text,)], "w string").select(wkt_geometry(F.col("w")).alias("g")).first()
+    assert (row.g and row.g.polygons) == polygons
+
+
+@pytest.mark.parametrize("tail", [" x", "{}", "]", ", 1", "}"])
+def test_geojson_with_text_after_the_collection_gives_no_rows(spark, tail):
+    from trip_analytics.sources.geojson import zone_features
+
+    body = '{"type": "FeatureCollection", "features": [{"type": "Feature", "properties": {"zone": "a"}, "geometry": null}]}'
+    docs = spark.createDataFrame([(1, body), (2, body + tail), (3, None)], "doc_id long, body string")
+    assert [r.doc_id for r in zone_features(docs).collect()] == [1]
