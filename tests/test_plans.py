@@ -53,3 +53,8 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir):
         partial = min(i for i in (details.find("partial_count"), details.find("partial_sum")) if i >= 0)
         exchange = re.search(r"\(\d+\) Exchange", details).start()
         assert partial < exchange
+
+
+def test_daily_reports_scan_the_trips_once(spark, small_dir):
+    for job in (jobs.year_over_year_daily, jobs.daily_demand_forecast):
+        assert len(re.findall(r"\n\(\d+\) Scan parquet", _plan(job(spark, small_dir)))) == 1

@@ -184,18 +184,29 @@ def year_over_year_daily(trips: DataFrame, year: int = 2019, lag_days: int = 364
     """``date, trips, trips_prior, change_pct`` for each day of ``year``,
     against the same weekday ``lag_days`` earlier."""
     daily = daily_counts(trips)
-    current = daily.where(F.year("date") == year)
-    prior = daily.select(
-        F.date_add(F.col("date"), lag_days).alias("date"), F.col("trips").alias("trips_prior")
-    )
-    joined = current.join(prior, "date", "left").withColumn(
-        "trips_prior", F.coalesce(F.col("trips_prior"), F.lit(0).cast("bigint"))
+    # Each day's count goes to its own date and to the one that compares with it.
+    placed = daily.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("date"), F.col("trips"), F.lit(None).cast("bigint").alias("prior")),
+                F.struct(
+                    F.date_add("date", lag_days).alias("date"),
+                    F.lit(None).cast("bigint").alias("trips"),
+                    F.col("trips").alias("prior"),
+                ),
+            )
+        )
+    ).where(F.year("date") == year)
+    compared = placed.groupBy("date").agg(
+        F.max("trips").alias("trips"), F.coalesce(F.max("prior"), F.lit(0).cast("bigint")).alias("trips_prior")
     )
     change = F.when(
         F.col("trips_prior") != 0,
         F.lit(100.0) * (F.col("trips") - F.col("trips_prior")) / F.col("trips_prior"),
     )
-    return joined.select("date", "trips", "trips_prior", change.alias("change_pct"))
+    return compared.where(F.col("trips").isNotNull()).select(
+        "date", "trips", "trips_prior", change.alias("change_pct")
+    )
 
 
 # Reference SQL (DuckDB, over the ``trip_records`` view) for the exact reports.

@@ -1,11 +1,10 @@
 """Daily demand forecast.
 
-The model is a level times a weekday profile: the level is the mean daily
-count over the last ``window_days`` days before the cutoff, and each
-weekday's factor is its mean count over the last ``season_days`` days divided
-by the mean of the seven weekday means.  Everything is a small aggregate of
-the daily series; the forecast dates are generated from the level row, so
-the model is one Spark plan with no driver-side fitting.
+The model is a level times a weekday profile, both learned from every date
+before the cutoff.  The level is a mean of the daily counts whose weights
+fall off with age, so that it follows slow changes; the profile weighs all
+dates alike.  Everything is one aggregate by weekday of the daily series, so
+the trips are scanned once and no fitting happens on the driver.
 """
 
 from __future__ import annotations
@@ -17,9 +16,8 @@ from pyspark.sql import functions as F
 
 from trip_analytics.plans.demand import daily_counts
 
-# Days of history the model looks at: the recent level and the weekday profile.
-WINDOW_DAYS = 91
-SEASON_DAYS = 364
+# Days after which a date counts half as much for the level.
+HALF_LIFE_DAYS = 30
 
 
 def forecast_daily_trips(
@@ -27,28 +25,26 @@ def forecast_daily_trips(
     train_end: str = "2019-10-01",
     first: str = "2019-10-01",
     last: str = "2019-12-30",
-    window_days: int = WINDOW_DAYS,
-    season_days: int = SEASON_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """``date, predicted_trips`` for every date in ``[first, last]``, trained
     only on dates before ``train_end``."""
-    cutoff = dt.date.fromisoformat(train_end)
-    daily = daily_counts(trips).where(F.col("date") < F.lit(cutoff))
-    recent = daily.where(F.col("date") >= F.lit(cutoff - dt.timedelta(days=window_days)))
-    season = daily.where(F.col("date") >= F.lit(cutoff - dt.timedelta(days=season_days)))
-
-    level = recent.agg(F.avg("trips").alias("level"))
-    # One mean per weekday: at most seven values, gathered into one array to
-    # scale them by their own mean.  The broadcast below is bounded the same way.
-    means = season.groupBy(F.dayofweek("date").alias("dow")).agg(F.avg("trips").alias("dow_mean"))
-    profile = means.agg(F.collect_list(F.struct("dow", "dow_mean")).alias("w"))
-    overall = F.aggregate(F.col("w"), F.lit(0.0), lambda acc, x: acc + x["dow_mean"]) / F.size("w")
-    weekdays = profile.select(F.inline("w"), overall.alias("overall")).select(
-        "dow", F.when(F.col("overall") > 0, F.col("dow_mean") / F.col("overall")).alias("factor")
+    cutoff = F.lit(dt.date.fromisoformat(train_end))
+    weight = F.pow(F.lit(0.5), F.datediff(cutoff, "date") / F.lit(half_life_days))
+    weekdays = (
+        daily_counts(trips)
+        .where(F.col("date") < cutoff)
+        .groupBy(F.dayofweek("date").alias("dow"))
+        .agg(F.avg("trips").alias("mean"), F.sum(weight * F.col("trips")).alias("recent"), F.sum(weight).alias("weight"))
     )
-    span = F.sequence(F.lit(dt.date.fromisoformat(first)), F.lit(dt.date.fromisoformat(last)))
-    dates = level.select(F.explode(span).alias("date"), "level")
-    predicted = F.coalesce(F.col("level") * F.coalesce(F.col("factor"), F.lit(1.0)), F.lit(0.0))
-    return dates.join(F.broadcast(weekdays), F.dayofweek("date") == weekdays["dow"], "left").select(
-        "date", F.greatest(predicted, F.lit(0.0)).cast("double").alias("predicted_trips")
+    # At most seven rows, gathered to scale the weekday means by their own mean.
+    model = weekdays.agg(
+        (F.sum("recent") / F.sum("weight")).alias("level"),
+        F.avg("mean").alias("overall"),
+        F.map_from_entries(F.collect_list(F.struct("dow", "mean"))).alias("means"),
     )
+    span = F.sequence(F.lit(dt.date.fromisoformat(first)), F.lit(dt.date.fromisoformat(last)))
+    dates = model.select(F.explode(span).alias("date"), "*")
+    factor = F.coalesce(F.try_element_at("means", F.dayofweek("date")) / F.col("overall"), F.lit(1.0))
+    predicted = F.coalesce(F.col("level") * factor, F.lit(0.0))
+    return dates.select("date", predicted.cast("double").alias("predicted_trips"))

@@ -21,18 +21,22 @@ from trip_analytics.plans.demand import daily_counts
 US_HOLIDAYS_2018_2019 = [
     ("2018-01-01", "New Year's Day"),
     ("2018-01-15", "Martin Luther King Jr. Day"),
+    ("2018-02-19", "Washington's Birthday"),
     ("2018-05-28", "Memorial Day"),
     ("2018-07-04", "Independence Day"),
     ("2018-09-03", "Labor Day"),
+    ("2018-10-08", "Columbus Day"),
     ("2018-11-12", "Veterans Day"),
     ("2018-11-22", "Thanksgiving"),
     ("2018-12-05", "George H. W. Bush Memorial Day"),
     ("2018-12-25", "Christmas Day"),
     ("2019-01-01", "New Year's Day"),
     ("2019-01-21", "Martin Luther King Jr. Day"),
+    ("2019-02-18", "Washington's Birthday"),
     ("2019-05-27", "Memorial Day"),
     ("2019-07-04", "Independence Day"),
     ("2019-09-02", "Labor Day"),
+    ("2019-10-14", "Columbus Day"),
     ("2019-11-11", "Veterans Day"),
     ("2019-11-28", "Thanksgiving"),
     ("2019-12-25", "Christmas Day"),

@@ -92,12 +92,13 @@ def route_matrix(top: DataFrame, threshold: float = 1000) -> DataFrame:
     return pivot_wide(cells, "pickup_location", "dropoff_location", "mean_trip_count", names).orderBy("pickup_location")
 
 
-def approx_distinct_routes(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_routes(trips: DataFrame, lg_buckets: int = 14) -> DataFrame:
     """``date, routes``: approximate number of distinct directed zone pairs per
-    pickup date (HyperLogLog++, relative standard deviation ``rsd``)."""
-    known = trips.where(_both_known())
-    return known.groupBy(trip_date(F.col("pickup_datetime")).alias("date")).agg(
-        F.approx_count_distinct(F.struct(F.col(PU), F.col(DO)), rsd).alias("routes")
+    pickup date, from a HyperLogLog sketch of ``2 ** lg_buckets`` buckets
+    (relative error below 1 %).  A date without a known pair has 0."""
+    pair = F.when(_both_known(), F.xxhash64(F.col(PU), F.col(DO)))
+    return trips.groupBy(trip_date(F.col("pickup_datetime")).alias("date")).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_buckets)), F.lit(0)).cast("bigint").alias("routes")
     )
 
 
