@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="trip_analytics", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet inputs")
+    parser.add_argument("--table", help="stored curated trip table to read instead of the raw feed")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -54,8 +55,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.tables:
         parser.error(f"give a job ({', '.join(sorted(registry))}) and the tables folder")
 
+    if args.table and "table" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} doesn't read the curated table")
+
     spark = SparkSession.builder.appName(f"trip_analytics {args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables)
+    options = {"table": args.table} if args.table else {}
+    result = registry[args.job](spark, args.tables, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

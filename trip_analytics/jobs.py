@@ -5,15 +5,14 @@ tables as ``<root>/<table>.parquet`` (``trip_records``,
 ``landed_month_files``, ``zone_lookup``, ``zone_shapes``, ``zone_geojson``),
 and returns its result as a DataFrame.  Analyses read the raw trip feed
 lazily and normalise it inside the same plan, so each report is one scan
-with the date range pushed to Parquet and only the needed columns read.
+with the date range pushed to Parquet and only the needed columns read.  Given
+``table``, the path of a stored curated table, they read that instead.
 Jobs that store a table write it under a fresh folder of the session's
 shared folder (``spark.checkpoint.dir``) and return the table read back.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from trip_analytics.operators.normalize import (
     DEFAULT_START,
     curate_trips,
     normalize_trips,
+    pickup_range,
 )
 from trip_analytics.operators.ranking import preview
 from trip_analytics.plans import demand, duration, fields, forecast, holidays, ingest, payment, revenue, routes, zones
@@ -33,7 +33,8 @@ from trip_analytics.sources import tables
 from trip_analytics.sources.files import file_count_for
 from trip_analytics.sources.files import table_detail as stored_table_detail
 from trip_analytics.sources.geojson import zone_features
-from trip_analytics.sources.trips import read_table, register
+from trip_analytics.sources.landed import month_file_schemas
+from trip_analytics.sources.trips import read_table, read_trips, register
 from trip_analytics.sources.zones import load_zone_lookup as lookup_dimension
 from trip_analytics.sources.zones import load_zone_shapes as shapes_dimension
 from trip_analytics.storage import new_location
@@ -45,16 +46,20 @@ def raw_trips(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TRIP_TABLE)
 
 
-def curated(spark: SparkSession, root: str) -> DataFrame:
-    """Curated trips (2018-01-01 to 2019-12-31 exclusive) from the raw feed."""
-    return curate_trips(raw_trips(spark, root))
+def curated(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Curated trips (2018-01-01 to 2019-12-31 exclusive): from the stored
+    curated table at ``table`` if given, else cleaned from the raw feed."""
+    return curated_between(spark, root, DEFAULT_START, DEFAULT_END, table)
 
 
-def curated_between(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
+def curated_between(spark: SparkSession, root: str, start: str, end: str, table: str | None = None) -> DataFrame:
     """Curated trips restricted to ``[start, end)`` as well: the tighter
-    bounds are applied to the raw pickup, so they reach the Parquet scan and
+    bounds are applied to the stored pickup, so they reach the Parquet scan and
     a one-month report reads about one month of row groups."""
-    return curate_trips(raw_trips(spark, root), max(start, DEFAULT_START), min(end, DEFAULT_END))
+    start, end = max(start, DEFAULT_START), min(end, DEFAULT_END)
+    if table:
+        return pickup_range(read_trips(spark, table), start, end)
+    return curate_trips(raw_trips(spark, root), start, end)
 
 
 def zone_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -107,232 +112,255 @@ def read_zone_geojson(spark: SparkSession, root: str) -> DataFrame:
 # Curated-trip analyses
 
 
-def trip_row_count(spark: SparkSession, root: str) -> DataFrame:
-    return demand.trip_row_count(curated(spark, root))
+def trip_row_count(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.trip_row_count(curated(spark, root, table))
 
 
-def trip_time_fields(spark: SparkSession, root: str) -> DataFrame:
-    return fields.trip_time_fields(curated(spark, root))
+def trip_time_fields(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return fields.trip_time_fields(curated(spark, root, table))
 
 
-def trips_by_date(spark: SparkSession, root: str) -> DataFrame:
-    return demand.trips_by_date(curated(spark, root))
+def trips_by_date(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.trips_by_date(curated(spark, root, table))
 
 
-def trips_by_passengers(spark: SparkSession, root: str) -> DataFrame:
-    return demand.trips_by_passengers(curated(spark, root))
+def trips_by_passengers(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.trips_by_passengers(curated(spark, root, table))
 
 
-def trips_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return demand.trips_by_weekday(curated(spark, root))
+def trips_by_weekday(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.trips_by_weekday(curated(spark, root, table))
 
 
-def pickups_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return demand.pickups_by_hour(curated(spark, root))
+def pickups_by_hour(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.pickups_by_hour(curated(spark, root, table))
 
 
-def dropoffs_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return demand.dropoffs_by_hour(curated(spark, root))
+def dropoffs_by_hour(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.dropoffs_by_hour(curated(spark, root, table))
 
 
-def weekday_hour_trips(spark: SparkSession, root: str) -> DataFrame:
-    return demand.weekday_hour_trips(curated(spark, root))
+def weekday_hour_trips(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.weekday_hour_trips(curated(spark, root, table))
 
 
-def zone_hourly_pickups(spark: SparkSession, root: str) -> DataFrame:
-    return demand.zone_hourly_pickups(curated(spark, root))
+def zone_hourly_pickups(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.zone_hourly_pickups(curated(spark, root, table))
 
 
-def busiest_hour_per_zone(spark: SparkSession, root: str) -> DataFrame:
-    return demand.busiest_hour_per_zone(curated(spark, root))
+def busiest_hour_per_zone(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.busiest_hour_per_zone(curated(spark, root, table))
 
 
-def top_zones_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return demand.top_zones_per_day(curated(spark, root))
+def top_zones_per_day(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.top_zones_per_day(curated(spark, root, table))
 
 
-def zone_net_flow(spark: SparkSession, root: str) -> DataFrame:
-    return demand.zone_net_flow(curated(spark, root))
+def zone_net_flow(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.zone_net_flow(curated(spark, root, table))
 
 
-def rate_code_mix(spark: SparkSession, root: str) -> DataFrame:
-    return demand.rate_code_mix(curated(spark, root))
+def rate_code_mix(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.rate_code_mix(curated(spark, root, table))
 
 
-def vendor_daily_share(spark: SparkSession, root: str) -> DataFrame:
-    return demand.vendor_daily_share(curated(spark, root))
+def vendor_daily_share(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.vendor_daily_share(curated(spark, root, table))
 
 
-def distance_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return demand.distance_histogram(curated(spark, root))
+def distance_histogram(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.distance_histogram(curated(spark, root, table))
 
 
-def rolling_7day_trips(spark: SparkSession, root: str) -> DataFrame:
-    return demand.rolling_7day_trips(curated(spark, root))
+def rolling_7day_trips(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.rolling_7day_trips(curated(spark, root, table))
 
 
-def year_over_year_daily(spark: SparkSession, root: str) -> DataFrame:
-    return demand.year_over_year_daily(curated(spark, root))
+def year_over_year_daily(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return demand.year_over_year_daily(curated(spark, root, table))
 
 
-def daily_demand_forecast(spark: SparkSession, root: str, train_end: str = "2019-10-01") -> DataFrame:
-    """Forecast of the last quarter of 2019; only the training window (the
-    year before ``train_end``) is read."""
-    first = (dt.date.fromisoformat(train_end) - dt.timedelta(days=forecast.SEASON_DAYS)).isoformat()
-    return forecast.forecast_daily_trips(curated_between(spark, root, first, train_end), train_end=train_end)
+def daily_demand_forecast(
+    spark: SparkSession, root: str, table: str | None = None, train_end: str = "2019-10-01"
+) -> DataFrame:
+    """Forecast of the last quarter of 2019 from all dates before it."""
+    trips = curated_between(spark, root, DEFAULT_START, train_end, table)
+    return forecast.forecast_daily_trips(trips, train_end=train_end)
 
 
-def payment_mix(spark: SparkSession, root: str) -> DataFrame:
-    return payment.payment_mix(curated(spark, root))
+def payment_mix(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return payment.payment_mix(curated(spark, root, table))
 
 
-def payment_share(spark: SparkSession, root: str) -> DataFrame:
-    return payment.payment_share(curated(spark, root))
+def payment_share(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return payment.payment_share(curated(spark, root, table))
 
 
-def payment_share_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return payment.payment_share_by_month(curated(spark, root))
+def payment_share_by_month(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return payment.payment_share_by_month(curated(spark, root, table))
 
 
-def tip_percentage_by_payment(spark: SparkSession, root: str) -> DataFrame:
-    return payment.tip_percentage_by_payment(curated(spark, root))
+def tip_percentage_by_payment(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return payment.tip_percentage_by_payment(curated(spark, root, table))
 
 
-def duration_by_pickup_hour(spark: SparkSession, root: str) -> DataFrame:
-    return duration.duration_by_pickup_hour(curated(spark, root))
+def duration_by_pickup_hour(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return duration.duration_by_pickup_hour(curated(spark, root, table))
 
 
-def duration_by_dropoff_hour(spark: SparkSession, root: str) -> DataFrame:
-    return duration.duration_by_dropoff_hour(curated(spark, root))
+def duration_by_dropoff_hour(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return duration.duration_by_dropoff_hour(curated(spark, root, table))
 
 
-def duration_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return duration.duration_by_weekday(curated(spark, root))
+def duration_by_weekday(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return duration.duration_by_weekday(curated(spark, root, table))
 
 
-def duration_by_passengers(spark: SparkSession, root: str) -> DataFrame:
-    return duration.duration_by_passengers(curated(spark, root))
+def duration_by_passengers(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return duration.duration_by_passengers(curated(spark, root, table))
 
 
-def duration_by_route(spark: SparkSession, root: str) -> DataFrame:
-    return duration.duration_by_route(curated(spark, root))
+def duration_by_route(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return duration.duration_by_route(curated(spark, root, table))
 
 
-def speed_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return duration.speed_by_hour(curated(spark, root))
+def speed_by_hour(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return duration.speed_by_hour(curated(spark, root, table))
 
 
-def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return duration.approx_duration_quantiles(curated(spark, root))
+def approx_duration_quantiles(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return duration.approx_duration_quantiles(curated(spark, root, table))
 
 
-def daily_fare(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.daily_fare(curated(spark, root))
+def daily_fare(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return revenue.daily_fare(curated(spark, root, table))
 
 
-def daily_tip(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.daily_tip(curated(spark, root))
+def daily_tip(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return revenue.daily_tip(curated(spark, root, table))
 
 
-def daily_tip_percentage(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.daily_tip_percentage(curated(spark, root))
+def daily_tip_percentage(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return revenue.daily_tip_percentage(curated(spark, root, table))
 
 
-def daily_distance(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.daily_distance(curated(spark, root))
+def daily_distance(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return revenue.daily_distance(curated(spark, root, table))
 
 
-def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.daily_revenue(curated(spark, root))
+def daily_revenue(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return revenue.daily_revenue(curated(spark, root, table))
 
 
-def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.monthly_summary(curated(spark, root))
+def monthly_summary(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return revenue.monthly_summary(curated(spark, root, table))
 
 
-def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.approx_fare_quantiles(curated(spark, root))
+def approx_fare_quantiles(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return revenue.approx_fare_quantiles(curated(spark, root, table))
 
 
-def holiday_demand(spark: SparkSession, root: str) -> DataFrame:
-    return holidays.holiday_demand(curated(spark, root), holidays.holiday_table(spark))
+def holiday_demand(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return holidays.holiday_demand(curated(spark, root, table), holidays.holiday_table(spark))
 
 
 def congestion_surcharge_monthly(spark: SparkSession, root: str) -> DataFrame:
     return revenue.congestion_surcharge_monthly(read_table(spark, root, "landed_month_files"))
 
 
-def airport_trips_daily(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.airport_trips_daily(curated(spark, root), zone_lookup(spark, root))
+def airport_trips_daily(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return revenue.airport_trips_daily(curated(spark, root, table), zone_lookup(spark, root))
 
 
-def approx_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
-    return routes.approx_distinct_routes(curated(spark, root))
+def approx_distinct_routes(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return routes.approx_distinct_routes(curated(spark, root, table))
 
 
-def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.trip_quality_report(curated(spark, root))
+def trip_quality_report(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return quality.trip_quality_report(curated(spark, root, table))
 
 
-def profile_trips(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.profile(curated(spark, root), CANONICAL_COLUMNS)
+def profile_trips(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return profiling.profile(curated(spark, root, table), CANONICAL_COLUMNS)
 
 
 # Zone and route analyses
 
 
-def pickups_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    return zones.pickups_by_zone(curated(spark, root), zone_shapes(spark, root))
+def pickups_by_zone(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return zones.pickups_by_zone(curated(spark, root, table), zone_shapes(spark, root))
 
 
-def dropoffs_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    return zones.dropoffs_by_zone(curated(spark, root), zone_shapes(spark, root))
+def dropoffs_by_zone(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return zones.dropoffs_by_zone(curated(spark, root, table), zone_shapes(spark, root))
 
 
-def daily_pickups_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    january = curated_between(spark, root, "2018-01-01", "2018-02-01")
+def daily_pickups_by_zone(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    january = curated_between(spark, root, "2018-01-01", "2018-02-01", table)
     return zones.daily_pickups_by_zone(january, zone_shapes(spark, root), 2018, 1)
 
 
-def pickup_zone_classes(spark: SparkSession, root: str) -> DataFrame:
-    return zones.pickup_zone_classes(curated(spark, root), zone_shapes(spark, root))
+def pickup_zone_classes(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return zones.pickup_zone_classes(curated(spark, root, table), zone_shapes(spark, root))
 
 
-def dropoff_zone_classes(spark: SparkSession, root: str) -> DataFrame:
-    return zones.dropoff_zone_classes(curated(spark, root), zone_shapes(spark, root))
+def dropoff_zone_classes(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return zones.dropoff_zone_classes(curated(spark, root, table), zone_shapes(spark, root))
 
 
-def borough_flows(spark: SparkSession, root: str) -> DataFrame:
-    return zones.borough_flows(curated(spark, root), zone_lookup(spark, root))
+def borough_flows(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return zones.borough_flows(curated(spark, root, table), zone_lookup(spark, root))
 
 
-def top_routes(spark: SparkSession, root: str) -> DataFrame:
-    return routes.top_routes(curated(spark, root), zone_lookup(spark, root), k=100)
+def top_routes(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return routes.top_routes(curated(spark, root, table), zone_lookup(spark, root), k=100)
 
 
-def route_matrix_long(spark: SparkSession, root: str) -> DataFrame:
-    return routes.route_matrix_long(top_routes(spark, root), threshold=1000)
+def route_matrix_long(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return routes.route_matrix_long(top_routes(spark, root, table), threshold=1000)
 
 
-def route_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return routes.route_matrix(top_routes(spark, root), threshold=1000)
+def route_matrix(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return routes.route_matrix(top_routes(spark, root, table), threshold=1000)
 
 
-def route_counts_all(spark: SparkSession, root: str) -> DataFrame:
-    return routes.route_counts_all(curated(spark, root), zone_lookup(spark, root))
+def route_counts_all(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return routes.route_counts_all(curated(spark, root, table), zone_lookup(spark, root))
 
 
 # Jobs that store tables
 
 
-def ingest_trips(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
-    """Write the curated table to a fresh shared location; the table read back."""
-    result = ingest.ingest_trips(spark, raw_trips(spark, root), new_location(spark, "curated"), files=files)
-    return result.table
+def ingest_trips(
+    spark: SparkSession, root: str, path: str | None = None, files: int | None = None, replace: bool = False
+) -> DataFrame:
+    """Write the curated table to ``path``, by default a fresh shared location,
+    and log its detail and row count; the table read back.  With ``replace`` a
+    rerun on one path replaces rows and schema."""
+    path = path or new_location(spark, "curated")
+    return ingest.ingest_trips(spark, raw_trips(spark, root), path, files=files, replace=replace).table
+
+
+def ingest_monthly_files(
+    spark: SparkSession, root: str, path: str | None = None, first: str = "2018-01", last: str = "2019-12", replace: bool = False
+) -> DataFrame:
+    """Write the landed monthly files under ``root`` published in ``first`` ..
+    ``last`` to the curated table at ``path``, by default a fresh shared
+    location; the table read back."""
+    path = path or new_location(spark, "curated-monthly")
+    return ingest.ingest_monthly_files(spark, root, path, first, last, replace=replace).table
+
 
+def monthly_file_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    """Column types of each landed monthly file under ``root``, and the casts
+    that normalisation applies to them."""
+    return month_file_schemas(spark, root)
 
-def partition_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.partition_sizes(ingest_trips(spark, root))
+
+def partition_sizes(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Rows per partition of the stored curated table as scanned; without
+    ``table`` it is built first."""
+    return profiling.partition_sizes(read_trips(spark, table) if table else ingest_trips(spark, root))
 
 
 def quarantine_bad_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -342,18 +370,20 @@ def quarantine_bad_trips(spark: SparkSession, root: str) -> DataFrame:
     return ingest.quarantine_trips(spark, raw, curated_path)
 
 
-def compact_trips(spark: SparkSession, root: str, files: int = 8, small_file_rows: int = 2000) -> DataFrame:
-    """Store the curated table as many small files (as a plain write of a
-    raw feed leaves it), then compact it into at most ``files`` files."""
+def compact_trips(spark: SparkSession, root: str, files: int = 8, small_files: int = 64) -> DataFrame:
+    """Store the curated table as ``small_files`` unordered files (as a plain
+    write of a raw feed leaves it), then compact it into at most ``files`` files."""
     src = new_location(spark, "curated-small-files")
-    tables.write_trips(curated(spark, root), src, max_records_per_file=small_file_rows)
+    tables.write_trips(curated(spark, root).repartition(small_files), src)
     return tables.compact(spark, src, new_location(spark, "curated-compacted"), files=files)
 
 
-def table_detail(spark: SparkSession, root: str) -> DataFrame:
-    path = new_location(spark, "curated")
-    ingest.ingest_trips(spark, raw_trips(spark, root), path)
-    return stored_table_detail(spark, path)
+def table_detail(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """One row about the stored curated table; without ``table`` it is built first."""
+    if table is None:
+        table = new_location(spark, "curated")
+        ingest_trips(spark, root, table)
+    return stored_table_detail(spark, table)
 
 
 def _yearly_tables(spark: SparkSession, root: str) -> tuple[str, int | None]:
@@ -386,24 +416,59 @@ def read_year_trips(spark: SparkSession, root: str, year: int = 2019) -> DataFra
     return tables.read_year(spark, path, year)
 
 
-# Reports published by ``publish_reports``: name -> analysis of the curated table.
-TRIP_REPORTS = {
-    "trips_by_date": demand.trips_by_date,
-    "payment_mix": payment.payment_mix,
-    "payment_share": payment.payment_share,
-    "trips_by_passengers": demand.trips_by_passengers,
-    "trips_by_weekday": demand.trips_by_weekday,
-    "pickups_by_hour": demand.pickups_by_hour,
-    "dropoffs_by_hour": demand.dropoffs_by_hour,
-    "duration_by_pickup_hour": duration.duration_by_pickup_hour,
-    "duration_by_dropoff_hour": duration.duration_by_dropoff_hour,
-    "duration_by_weekday": duration.duration_by_weekday,
-    "duration_by_passengers": duration.duration_by_passengers,
-    "daily_fare": revenue.daily_fare,
-    "daily_tip": revenue.daily_tip,
-    "daily_tip_percentage": revenue.daily_tip_percentage,
-    "daily_distance": revenue.daily_distance,
-}
+# Reports published by ``publish_reports``: every analysis of the curated trips.
+TRIP_REPORTS = (
+    trip_row_count,
+    profile_trips,
+    trip_quality_report,
+    trips_by_date,
+    trips_by_passengers,
+    trips_by_weekday,
+    pickups_by_hour,
+    dropoffs_by_hour,
+    weekday_hour_trips,
+    zone_hourly_pickups,
+    busiest_hour_per_zone,
+    top_zones_per_day,
+    zone_net_flow,
+    rate_code_mix,
+    vendor_daily_share,
+    distance_histogram,
+    rolling_7day_trips,
+    year_over_year_daily,
+    daily_demand_forecast,
+    holiday_demand,
+    payment_mix,
+    payment_share,
+    payment_share_by_month,
+    tip_percentage_by_payment,
+    duration_by_pickup_hour,
+    duration_by_dropoff_hour,
+    duration_by_weekday,
+    duration_by_passengers,
+    duration_by_route,
+    speed_by_hour,
+    approx_duration_quantiles,
+    daily_fare,
+    daily_tip,
+    daily_tip_percentage,
+    daily_distance,
+    daily_revenue,
+    monthly_summary,
+    approx_fare_quantiles,
+    airport_trips_daily,
+    approx_distinct_routes,
+    pickups_by_zone,
+    dropoffs_by_zone,
+    daily_pickups_by_zone,
+    pickup_zone_classes,
+    dropoff_zone_classes,
+    borough_flows,
+    top_routes,
+    route_matrix_long,
+    route_matrix,
+    route_counts_all,
+)
 
 
 def publish_reports(spark: SparkSession, root: str, parallel_reports: int = 4) -> DataFrame:
@@ -416,39 +481,27 @@ def publish_reports(spark: SparkSession, root: str, parallel_reports: int = 4) -
     large cluster is not left idle while small reports finish.
     """
     base = new_location(spark, "reports")
-    built = ingest.ingest_trips(spark, raw_trips(spark, root), f"{base}/trips")
-    trips = built.table
-    lookup, shapes = zone_lookup(spark, root), zone_shapes(spark, root)
-    reports = {name: fn(trips) for name, fn in TRIP_REPORTS.items()}
-    reports["pickups_by_zone"] = zones.pickups_by_zone(trips, shapes)
-    reports["dropoffs_by_zone"] = zones.dropoffs_by_zone(trips, shapes)
-    reports["daily_pickups_by_zone"] = zones.daily_pickups_by_zone(trips, shapes)
-    reports["pickup_zone_classes"] = zones.pickup_zone_classes(trips, shapes)
-    reports["dropoff_zone_classes"] = zones.dropoff_zone_classes(trips, shapes)
-    reports["holiday_demand"] = holidays.holiday_demand(trips, holidays.holiday_table(spark))
-    top = routes.top_routes(trips, lookup)
-    reports["top_routes"] = top
-    reports["route_matrix_long"] = routes.route_matrix_long(top)
-
-    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
-        name, df = item
-        path = f"{base}/{name}"
-        df.write.parquet(path)
-        return name, path, spark.read.parquet(path).count()
+    table = f"{base}/trips"
+    ingest_trips(spark, root, table)
+
+    def write(report) -> tuple[str, str, int]:
+        path = f"{base}/{report.__name__}"
+        report(spark, root, table=table).write.parquet(path)
+        return report.__name__, path, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
-        written = list(pool.map(write, reports.items()))
+        written = list(pool.map(write, TRIP_REPORTS))
     return spark.createDataFrame(written, "report string, path string, rows bigint")
 
 
-def register_tables(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+def register_tables(spark: SparkSession, root: str, prefix: str = "", table: str | None = None) -> list[str]:
     """Register the curated trips and the zone dimensions as temporary views
     (``<prefix>trips``, ``<prefix>zone_lookup``, ``<prefix>zone_shapes``) for
     Spark SQL.  The trips view keeps the pushed pickup range and column
     pruning of the DataFrame it wraps; the small dimensions are cached.
     Returns the view names."""
     views = {
-        f"{prefix}trips": (curated(spark, root), False),
+        f"{prefix}trips": (curated(spark, root, table), False),
         f"{prefix}zone_lookup": (zone_lookup(spark, root), True),
         f"{prefix}zone_shapes": (zone_shapes(spark, root), True),
     }

@@ -1,9 +1,8 @@
 """Joins of aggregated trips to the zone dimensions.
 
 Trips reach zones by id only, and always after aggregation, so the fact side
-of every join is already small (one row per zone, route or zone-day).  The
-dimension side is broadcast when a row count shows it is within a bound; if
-it is not, the join is left to the planner (a shuffle join).
+of every join is already small (one row per zone, route or zone-day).  Spark
+broadcasts the dimension if its size in bytes allows.
 """
 
 from __future__ import annotations
@@ -11,23 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows for broadcasting a dimension.  Zone tables have a few
-# hundred rows; this leaves room for finer zone systems while keeping the
-# broadcast copy on every executor small.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned unmarked and the planner picks a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def with_zone_shapes(counts: DataFrame, id_col: str, shapes: DataFrame) -> DataFrame:
     """Inner join of per-zone rows to the zone geometry dimension.
 
@@ -35,29 +17,23 @@ def with_zone_shapes(counts: DataFrame, id_col: str, shapes: DataFrame) -> DataF
     shapes rows gives two rows.  ``shapes`` is the output of
     ``load_zone_shapes``.
     """
-    dim = bounded_broadcast(shapes)
-    return counts.join(dim, counts[id_col] == dim["location_id"], "inner")
+    return counts.join(shapes, counts[id_col] == shapes["location_id"], "inner")
 
 
-def with_zone_names(df: DataFrame, id_col: str, lookup: DataFrame, prefix: str, checked: bool = False) -> DataFrame:
+def with_zone_names(df: DataFrame, id_col: str, lookup: DataFrame, prefix: str) -> DataFrame:
     """Left join adding ``<prefix>_zone`` and ``<prefix>_borough`` by id.
 
     ``lookup`` is the output of ``load_zone_lookup``; unmatched ids keep NULL.
-    ``checked`` says ``lookup`` already went through ``bounded_broadcast``.
     """
     dim = lookup.select(
         F.col("location_id").alias(f"_{prefix}_id"),
         F.col("zone").alias(f"{prefix}_zone"),
         F.col("borough").alias(f"{prefix}_borough"),
     )
-    if not checked:
-        dim = bounded_broadcast(dim)
     return df.join(dim, df[id_col] == dim[f"_{prefix}_id"], "left").drop(f"_{prefix}_id")
 
 
 def with_route_names(routes: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Both ends of each (pickup_location_id, dropoff_location_id) row named
-    from one lookup, whose size is checked once for both joins."""
-    dim = bounded_broadcast(lookup)
-    named = with_zone_names(routes, "pickup_location_id", dim, "pickup", checked=True)
-    return with_zone_names(named, "dropoff_location_id", dim, "dropoff", checked=True)
+    """Both ends of each (pickup_location_id, dropoff_location_id) row named."""
+    named = with_zone_names(routes, "pickup_location_id", lookup, "pickup")
+    return with_zone_names(named, "dropoff_location_id", lookup, "dropoff")

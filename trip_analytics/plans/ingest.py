@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from trip_analytics.operators.normalize import (
     DEFAULT_END,
@@ -35,7 +35,7 @@ class IngestResult:
     """The written table, its detail row and its row count."""
 
     table: DataFrame
-    detail: DataFrame
+    detail: Row
     row_count: int
 
 
@@ -46,9 +46,12 @@ def quarantine_path(curated_path: str) -> str:
 
 def _publish(spark: SparkSession, path: str, fmt: str) -> IngestResult:
     table = spark.read.format(fmt).load(path)
-    detail = table_detail(spark, path, fmt)
+    detail = table_detail(spark, path, fmt).first()
     count = table.count()
-    log.info("curated table %s: %d rows", path, count)
+    log.info(
+        "curated table %s: %d rows, %d files, %d bytes, last changed %s",
+        path, count, detail.num_files, detail.size_in_bytes, detail.last_modified,
+    )
     return IngestResult(table, detail, count)
 
 

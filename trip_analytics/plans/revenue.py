@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trip_analytics.functions.time import duration_seconds, trip_date
 from trip_analytics.operators.aggregates import mean_by, non_negative, ratio_of_means
-from trip_analytics.operators.joins import bounded_broadcast
 from trip_analytics.operators.normalize import (
     CURATED_TRIPS_SQL,
     DEFAULT_END,
@@ -100,25 +99,26 @@ def airport_trips_daily(trips: DataFrame, lookup: DataFrame, service_zone: str =
     """``date, trips, avg_total_amount`` of trips starting or ending in an
     airport zone (lookup rows whose ``service_zone`` is exactly ``Airports``).
 
-    The airport ids are a small, size-checked broadcast; each trip is flagged
-    by two map-side lookups, so the fact table is never shuffled for the join.
+    Trips are summed per date and zone pair first, so the joins to the airport
+    ids see one row per pair and day, however many trips an airport has.
     """
-    airports = bounded_broadcast(
-        lookup.where(F.col("service_zone") == service_zone)
-        .where(F.col("location_id").isNotNull())
+    airports = (
+        lookup.where((F.col("service_zone") == service_zone) & F.col("location_id").isNotNull())
         .select(F.col("location_id").cast("double").alias("airport_id"))
         .distinct()
     )
+    total = F.when(F.col("total_amount") >= 0, F.col("total_amount"))
+    pairs = trips.groupBy(_date(), "pickup_location_id", "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(total).alias("total"), F.count(total).alias("charged")
+    )
     pu = airports.select(F.col("airport_id").alias("_pu_airport"))
     do = airports.select(F.col("airport_id").alias("_do_airport"))
-    flagged = trips.join(pu, trips["pickup_location_id"] == pu["_pu_airport"], "left").join(
-        do, trips["dropoff_location_id"] == do["_do_airport"], "left"
+    flagged = pairs.join(pu, pairs["pickup_location_id"] == pu["_pu_airport"], "left").join(
+        do, pairs["dropoff_location_id"] == do["_do_airport"], "left"
     )
     touching = flagged.where(F.col("_pu_airport").isNotNull() | F.col("_do_airport").isNotNull())
-    total = F.col("total_amount")
-    return touching.groupBy(_date()).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg(F.when(total >= 0, total)).alias("avg_total_amount"),
+    return touching.groupBy("date").agg(
+        F.sum("n").alias("trips"), F.try_divide(F.sum("total"), F.sum("charged")).alias("avg_total_amount")
     )
 
 

@@ -13,7 +13,7 @@ from trip_analytics.functions.geometry import wkt_geometry
 from trip_analytics.functions.time import trip_date
 from trip_analytics.operators.aggregates import count_by
 from trip_analytics.operators.classes import quantile_classes
-from trip_analytics.operators.joins import bounded_broadcast, with_route_names, with_zone_shapes
+from trip_analytics.operators.joins import with_route_names, with_zone_shapes
 from trip_analytics.operators.normalize import CURATED_TRIPS_SQL, pickup_month, resolve_column
 from trip_analytics.storage import materialize_small
 
@@ -51,8 +51,7 @@ def daily_pickups_by_zone(trips: DataFrame, shapes: DataFrame, year: int = 2018,
     )
     # The WKT is parsed once per zone row before the join, not once per output row.
     parsed = shapes.select("location_id", "zone", wkt_geometry(F.col("the_geom")).alias("geometry"))
-    dim = bounded_broadcast(parsed)
-    return counts.join(dim, counts["pickup_location_id"] == dim["location_id"], "inner").select(
+    return counts.join(parsed, counts["pickup_location_id"] == parsed["location_id"], "inner").select(
         "zone", "pickup_location_id", "geometry", "trip_count", "trip_date"
     )
 

@@ -10,19 +10,25 @@ schemas, not the number of files.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from trip_analytics.operators.normalize import LANDED_COLUMNS, curate_trips, normalize_trips
+from trip_analytics.operators.normalize import CANONICAL_SCHEMA, LANDED_COLUMNS, curate_trips, normalize_trips
 from trip_analytics.sources.files import file_inventory
 
 # File name of a monthly landed file; the month is the publication month.
 MONTH_FILE_PATTERN = r"yellow_tripdata_(\d{4})-(\d{2})"
 
 
+# Bytes from a file's end that hold its footer.
+FOOTER_BYTES = 8 << 20
+
+
 def _month_key(year: int, month: int) -> int:
     return year * 12 + month - 1
 
@@ -45,6 +51,29 @@ def landed_files(spark: SparkSession, root: str, first: str, last: str) -> DataF
     return inv.where(F.col("path").endswith(".parquet") & in_month_range(F.col("path"), first, last))
 
 
+def file_schemas(files: DataFrame) -> DataFrame:
+    """``path, place, column, type``: each column of Parquet files as stored.
+
+    ``files`` is a listing of Spark's ``binaryFile`` source with ``path``,
+    ``length`` and ``content``.  Each file's footer is read on the executor that
+    holds it; only the end of the file leaves the scan.
+    """
+    start = F.greatest(F.col("length") - FOOTER_BYTES, F.lit(0)) + 1
+    tails = files.select("path", F.col("content").substr(start.cast("int"), F.lit(FOOTER_BYTES)).alias("tail"))
+
+    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, tail in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                schema = pq.read_schema(pa.BufferReader(tail.as_buffer()))
+                types = [from_arrow_type(t, prefer_timestamp_ntz=True).simpleString() for t in schema.types]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path] * len(types)), pa.array(range(len(types)), pa.int32()), pa.array(schema.names), pa.array(types)],
+                    ["path", "place", "column", "type"],
+                )
+
+    return tails.mapInArrow(columns, "path string, place int, column string, type string")
+
+
 def read_landed_paths(
     spark: SparkSession,
     paths: list[str],
@@ -56,16 +85,14 @@ def read_landed_paths(
     physical schema, each group is read and normalised on its own, and the
     groups are unioned.  With ``start`` and ``end`` only pickups in
     ``[start, end)`` are kept, pushed to each group's scan."""
-    groups: dict[str, list[str]] = defaultdict(list)
-    for p in paths:
-        groups[spark.read.parquet(p).schema.json()].append(p)
-    if start is not None and end is not None:
-        parts = [curate_trips(spark.read.parquet(*group), start, end, names) for group in groups.values()]
-    else:
-        parts = [normalize_trips(spark.read.parquet(*group), names) for group in groups.values()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    columns = file_schemas(spark.read.format("binaryFile").load(paths))
+    layout = F.array_sort(F.collect_list(F.struct("place", "column", "type"))).alias("layout")
+    groups = columns.groupBy("path").agg(layout).groupBy("layout").agg(F.collect_list("path").alias("paths"))
+    out = None
+    for group in sorted(sorted(r["paths"]) for r in groups.select("paths").collect()):
+        raw = spark.read.parquet(*group)
+        part = normalize_trips(raw, names) if start is None or end is None else curate_trips(raw, start, end, names)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -90,7 +117,21 @@ def read_months(
     return read_landed_paths(spark, paths, names, start, end)
 
 
-def month_of_file(path: str) -> tuple[int, int] | None:
-    """``(year, month)`` of a landed file path, or None."""
-    m = re.search(MONTH_FILE_PATTERN, path)
-    return (int(m.group(1)), int(m.group(2))) if m else None
+def month_file_schemas(spark: SparkSession, root: str, names: dict[str, str] = LANDED_COLUMNS) -> DataFrame:
+    """``source_file, column, stored_type, target_column, target_type,
+    needs_cast``: how each landed monthly file under ``root`` stores its columns,
+    and which canonical column each one fills (NULL if none).  A file delivered
+    with several types has a row for each."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(root)
+    month_file = F.regexp_extract("path", rf"{MONTH_FILE_PATTERN}[^/]*", 0).alias("source_file")
+    stored = file_schemas(files).select(month_file, "column", F.upper("type").alias("stored_type"))
+    targets = {source.lower(): name for name, source in names.items()}
+    used = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
+    types = F.create_map(*[F.lit(x) for f in CANONICAL_SCHEMA for x in (f.name, f.dataType.simpleString().upper())])
+    return (
+        stored.where("source_file <> ''")
+        .distinct()
+        .withColumn("target_column", F.try_element_at(used, F.lower("column")))
+        .withColumn("target_type", F.try_element_at(types, F.col("target_column")))
+        .withColumn("needs_cast", F.col("stored_type") != F.col("target_type"))
+    )

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trip_analytics.sources.files import file_count_for
+
 TIME_COLUMN = "pickup_datetime"
 YEAR_COLUMN = "year"
 
@@ -65,13 +67,15 @@ def write_clustered(
 
 
 def compact(
-    spark: SparkSession, src: str, dst: str, files: int = 8, fmt: str = "parquet", column: str = TIME_COLUMN
+    spark: SparkSession, src: str, dst: str, files: int | None = None, fmt: str = "parquet", column: str = TIME_COLUMN
 ) -> DataFrame:
     """Rewrite the table at ``src`` into at most ``files`` files at a new path
-    ``dst``, range-clustered on ``column``; returns the new table."""
+    ``dst``, range-clustered on ``column``; returns the new table.  By default
+    the number of files follows the table's size."""
     if src.rstrip("/") == dst.rstrip("/"):
         raise ValueError("compaction must write to a new location")
-    write_clustered(spark.read.format(fmt).load(src), dst, files, fmt, column)
+    table = spark.read.format(fmt).load(src)
+    write_clustered(table, dst, files or file_count_for(spark, table), fmt, column)
     return spark.read.format(fmt).load(dst)
 
 
