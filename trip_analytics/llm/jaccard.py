@@ -1,14 +1,13 @@
 """Similarity join of documents on the Jaccard index of their word n-grams.
 
-A run gives every set a path of sampled tokens: a token is on the path if its
-hash is below a threshold that falls with the size of the set, so two similar
-sets tend to sample a token that both hold.  Sets on one path form a bucket.
-Small buckets are compared by brute force; in larger ones, each path goes on with
-the next sampled tokens.  Independent runs are repeated until a pair at the least
-similarity is missed by none but a few in a thousand.
+A run gives every set a path of sampled tokens, each the one with the smallest
+hash under a function of its own, so that two sets sample the same token with a
+probability equal to their similarity.  Sets on one path form a bucket.  Small
+buckets are compared by brute force; larger ones are split by the next token.
+Independent runs are repeated until few pairs at the least similarity are missed.
 
 Brute force has two steps: short sketches show which sets have a promising
-partner at all, and only those sets travel to their buckets to be compared.
+partner in a bucket, and only those sets travel there to be compared.
 """
 
 from __future__ import annotations
@@ -25,9 +24,9 @@ from trip_analytics.llm.words import Words, gram_hashes, gram_rows, mix, text_ch
 
 GRAM_WORDS = 5
 LEAST_SIMILARITY = 0.8
-#: Independent runs, and the most tokens on a path.  A run joins a pair at the least
-#: similarity with probability 0.67 for each token on the path.
-RUNS = 8
+#: Independent runs, and the most tokens on a path.  Pairs at the least similarity are
+#: found with probability 0.9999 where one token is enough, and 0.986 where three are needed.
+RUNS = 6
 DEPTH = 3
 #: Buckets of so many sets are compared, larger ones are split by the next token.
 SMALL_BUCKET = 128
@@ -37,10 +36,9 @@ SMALL_BUCKET = 128
 SKETCH = 48
 SKETCH_MARGIN = 0.25
 
-SIGNATURE_SCHEMA = "doc_id long, text_key long, node long, sketch array<short>, picks array<struct<run: int, depth: int, token: long>>"
-_SEEDS = np.random.default_rng(8).integers(0, 2**63, (64, 8), dtype=np.uint64)
-_SKETCH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SKETCH_SEEDS = np.random.default_rng(9).integers(0, 2**63, SKETCH, dtype=np.uint64)
+SIGNATURE_SCHEMA = "doc_id long, text_key long, node long, sketch array<short>, path array<long>"
+_SEEDS = np.random.default_rng(9).integers(0, 2**63, SKETCH, dtype=np.uint64)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def gram_sets(piece: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,66 +72,54 @@ def set_hashes(rows: np.ndarray, grams: np.ndarray, count: int) -> tuple[np.ndar
     return sizes, mix(total + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _picks(rows: np.ndarray, grams: np.ndarray, sizes: np.ndarray, similarity: float) -> pa.Array:
-    """The sampled tokens of each set, for every run and place on a path."""
-    threshold = (2.0**64 / np.maximum(1.0, similarity * np.maximum(sizes, 1)))[rows]
-    found = []
-    for run in range(RUNS):
-        for depth in range(DEPTH):
-            at = np.flatnonzero(mix(grams ^ _SEEDS[run, depth]) <= np.minimum(threshold, 2.0**64 - 2048).astype(np.uint64))
-            found.append((rows[at], np.full(len(at), run), np.full(len(at), depth), grams[at]))
-    row, run, depth, token = (np.concatenate([f[k] for f in found]) for k in range(4))
-    order = np.argsort(row, kind="stable")
-    fields = [pa.array(run[order], pa.int32()), pa.array(depth[order], pa.int32()), pa.array(token[order].view(np.int64))]
-    ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(sizes))))
-    return pa.ListArray.from_arrays(
-        pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["run", "depth", "token"])
-    )
+def smallest_hashes(rows: np.ndarray, grams: np.ndarray, count: int) -> np.ndarray:
+    """The smallest hash of each text's set under each of ``SKETCH`` hash functions."""
+    least = np.zeros((count, SKETCH), np.uint64)
+    filled, starts = np.unique(rows, return_index=True)
+    for k, seed in enumerate(_SEEDS if len(filled) else ()):
+        least[filled, k] = np.minimum.reduceat((grams ^ seed) * _FACTOR, starts)
+    return mix(least)
 
 
-def sketches(rows: np.ndarray, grams: np.ndarray, count: int) -> pa.Array:
-    """Sixteen bits of the smallest hash of each text's set under ``SKETCH`` hash functions."""
-    out = np.zeros((count, SKETCH), np.int16)
-    filled, starts = np.unique(rows, return_index=True)
-    for k, seed in enumerate(_SKETCH_SEEDS if len(filled) else ()):
-        least = np.minimum.reduceat((grams ^ seed) * _SKETCH_FACTOR, starts)
-        out[filled, k] = (mix(least) & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16)
-    ends = pa.array(np.arange(count + 1) * SKETCH, pa.int32())
-    return pa.ListArray.from_arrays(ends, pa.array(out.ravel()))
+def _lists(values: np.ndarray) -> pa.Array:
+    ends = pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.array(values.ravel()))
 
 
 def _alike(similarity: float) -> Prepare:
-    """Accepts pairs whose sketches leave the similarity open."""
+    """Accepts pairs whose sketches leave the similarity open, each in one bucket."""
 
     def prepare(records: pa.Table) -> Judge:
         marks = records["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH)
+        due = first_meeting(records)
 
         def judge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return (marks[left] == marks[right]).sum(1) >= (similarity - SKETCH_MARGIN) * SKETCH
+            alike = (marks[left] == marks[right]).sum(1) >= (similarity - SKETCH_MARGIN) * SKETCH
+            alike[alike] = due(left[alike], right[alike])
+            return alike
 
         return judge
 
     return prepare
 
 
-def _signatures(similarity: float):
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, piece in text_chunks(batch.column(2)):
-                rows, grams = gram_sets(piece)
-                sizes, nodes = set_hashes(rows, grams, len(piece))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(first, len(piece)),
-                        batch.column(1).slice(first, len(piece)),
-                        pa.array(nodes, mask=sizes == 0),
-                        sketches(rows, grams, len(piece)),
-                        _picks(rows, grams, sizes, similarity),
-                    ],
-                    ["doc_id", "text_key", "node", "sketch", "picks"],
-                )
-
-    return sign
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's set as a hash, a sketch and the tokens of its paths."""
+    for batch in batches:
+        for first, piece in text_chunks(batch.column(2)):
+            rows, grams = gram_sets(piece)
+            sizes, nodes = set_hashes(rows, grams, len(piece))
+            least = smallest_hashes(rows, grams, len(piece))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).slice(first, len(piece)),
+                    batch.column(1).slice(first, len(piece)),
+                    pa.array(nodes, mask=sizes == 0),
+                    _lists((least & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16)),
+                    _lists(least[:, : RUNS * DEPTH].view(np.int64)),
+                ],
+                ["doc_id", "text_key", "node", "sketch", "path"],
+            )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,18 +137,19 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def path_buckets(nodes: DataFrame) -> DataFrame:
     """Follow the sampled tokens until buckets are small: (bucket, node, n) of buckets shared by several sets."""
-    picks = nodes.select("node", F.explode("picks").alias("pick")).select("node", "pick.*")
-    paths = picks.where("depth = 0").select(F.xxhash64("run", "token").alias("bucket"), "run", "node")
+    run = F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run")
+    paths = nodes.select("node", "path", run).select(
+        "node", "run", F.slice("path", F.col("run") * DEPTH + 1, F.lit(DEPTH)).alias("path")
+    )
+    paths = paths.select(F.xxhash64("run", F.col("path")[0]).alias("bucket"), "node", "path")
     done = None
     for depth in range(1, DEPTH + 1):
         sized = stored(shared_buckets(paths), "paths")
         ready = sized if depth == DEPTH else sized.where(F.col("n") <= SMALL_BUCKET)
         done = ready if done is None else done.unionByName(ready)
-        paths = (
-            sized.where(F.col("n") > SMALL_BUCKET)
-            .join(picks.where(F.col("depth") == depth), ["node", "run"])
-            .select(F.xxhash64("bucket", "token").alias("bucket"), "run", "node")
-        )
+        if depth < DEPTH:
+            longer = F.xxhash64("bucket", F.col("path")[depth]).alias("bucket")
+            paths = sized.where(F.col("n") > SMALL_BUCKET).select(longer, "node", "path")
     return done.select("bucket", "node", "n")
 
 
@@ -213,7 +200,7 @@ def similar_documents(
     texts = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text")
     )
-    rows = stored(texts.mapInArrow(_signatures(least_similarity), SIGNATURE_SCHEMA), "signatures")
+    rows = stored(texts.mapInArrow(_sign, SIGNATURE_SCHEMA), "signatures")
     nodes = stored(
         rows.where("node IS NOT NULL")
         .groupBy("node")
@@ -221,17 +208,19 @@ def similar_documents(
             F.count("*").alias("weight"),
             F.min("doc_id").alias("first_id"),
             F.first("sketch").alias("sketch"),
-            F.first("picks").alias("picks"),
+            F.first("path").alias("path"),
         ),
         "sets",
     )
     members = stored(path_buckets(nodes), "members")
-    alike = links_in_buckets(members, nodes.select("node", "weight", "sketch"), _alike(least_similarity))
-    members = stored(members.join(stored(alike.select("node").distinct(), "alike"), "node", "left_semi"), "members")
     buckets = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
-    met = stored(nodes.select("node", "weight", "first_id").join(buckets, "node"), "met")
+    met = stored(nodes.select("node", "weight", "first_id", "sketch").join(buckets, "node"), "met")
+    alike = links_in_buckets(members, met.drop("first_id"), _alike(least_similarity))
+    members = stored(shared_buckets(alike.select("bucket", "node").distinct()), "members")
+    met = met.drop("sketch").join(members.select("node").distinct(), "node", "left_semi")
     no_id = F.lit(-(2**63))
-    wanted = met.select(F.coalesce("first_id", no_id).alias("key")).distinct()
+    # a join by shuffle, so that the cost does not jump where the ids outgrow a broadcast
+    wanted = met.select(F.coalesce("first_id", no_id).alias("key")).distinct().hint("merge")
     sets = (
         texts.withColumn("key", F.coalesce("doc_id", no_id))
         .join(wanted, "key", "left_semi")
@@ -241,7 +230,7 @@ def similar_documents(
     )
     records = stored(met.drop("first_id").join(sets, "node"), "records")
     links = links_in_buckets(members, records, _comparison(least_similarity))
-    return with_groups(rows.drop("sketch", "picks"), nodes, links, "doc_id")
+    return with_groups(rows.drop("sketch", "path"), nodes, links, "doc_id")
 
 
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -83,7 +83,8 @@ def _linked(cells: pa.Table, prepare: Prepare) -> pa.RecordBatch:
             break
     held = links > 0
     return pa.RecordBatch.from_arrays(
-        [pa.array(nodes[held]), pa.array(links[held]), pa.array(least[held])], ["node", "links", "least"]
+        [pa.array(bucket[held]), pa.array(nodes[held]), pa.array(links[held]), pa.array(least[held])],
+        ["bucket", "node", "links", "least"],
     )
 
 
@@ -117,7 +118,7 @@ def links_in_buckets(members: DataFrame, records: DataFrame, prepare: Prepare, b
     ``members`` holds distinct (bucket, node) with the bucket's size ``n``, and
     ``records`` one row per node: ``node``, ``weight`` and what ``prepare`` reads.
     Buckets of more than ``block_rows`` nodes are cut into blocks, and every pair
-    of blocks is a cell of its own.  Returns rows of ``node``, ``links`` (weight of
+    of blocks is a cell of its own.  Returns rows of ``bucket``, ``node``, ``links`` (weight of
     the nodes linked to it in some cells) and ``least`` (a node of its group, the
     smallest reached there).  What ``prepare`` returns must accept each pair in one bucket only.
     """
@@ -148,7 +149,7 @@ def links_in_buckets(members: DataFrame, records: DataFrame, prepare: Prepare, b
             yield _linked(rest, prepare)
 
     full = cells.join(records, "node").repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
-    return full.mapInArrow(compare, "node long, links long, least long")
+    return full.mapInArrow(compare, "bucket long, node long, links long, least long")
 
 
 def groups_of(edges: DataFrame) -> DataFrame:
