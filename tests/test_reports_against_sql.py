@@ -11,7 +11,19 @@ from tests.conftest import duck
 from tests.helpers import assert_same_rows
 from trip_analytics import jobs
 from trip_analytics.operators import normalize, profile, quality
-from trip_analytics.plans import demand, duration, fields, holidays, ingest, payment, revenue, routes, zones
+from trip_analytics.plans import (
+    demand,
+    deviations,
+    duration,
+    fields,
+    fleet,
+    holidays,
+    ingest,
+    payment,
+    revenue,
+    routes,
+    zones,
+)
 from trip_analytics.sources import zones as zone_files
 
 CASES = [
@@ -69,6 +81,8 @@ CASES = [
     (jobs.pickups_by_zone, zones.PICKUPS_BY_ZONE_SQL),
     (jobs.dropoffs_by_zone, zones.DROPOFFS_BY_ZONE_SQL),
     (jobs.borough_flows, zones.BOROUGH_FLOWS_SQL),
+    (jobs.peak_active_trips, fleet.PEAK_ACTIVE_TRIPS_SQL),
+    (jobs.zone_pair_duration_outliers, deviations.ZONE_PAIR_DURATION_OUTLIERS_SQL),
     (jobs.holiday_demand, holidays.HOLIDAY_DEMAND_SQL),
     (jobs.congestion_surcharge_monthly, revenue.CONGESTION_SURCHARGE_MONTHLY_SQL),
 ]

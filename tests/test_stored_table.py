@@ -39,7 +39,7 @@ def test_same_rows_from_the_raw_feed_and_the_stored_table(spark, small_dir, stor
 
 def test_every_analysis_is_published(spark, small_dir):
     takes_table = {n for n, f in available_jobs().items() if "table" in inspect.signature(f).parameters}
-    other = {"curated", "partition_sizes", "table_detail", "trip_time_fields"}  # tables, not reports
+    other = {"curated", "partition_sizes", "table_detail", "trip_time_fields", "reports_from_stored_table"}  # tables, not reports
     assert {r.__name__ for r in jobs.TRIP_REPORTS} == takes_table - other
     published = jobs.publish_reports(spark, small_dir).collect()
     assert {r.report for r in published} == takes_table - other

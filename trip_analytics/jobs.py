@@ -13,9 +13,11 @@ shared folder (``spark.checkpoint.dir``) and return the table read back.
 
 from __future__ import annotations
 
+import functools
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trip_analytics.operators import profile as profiling
 from trip_analytics.operators import quality
@@ -23,17 +25,32 @@ from trip_analytics.operators.normalize import (
     CANONICAL_COLUMNS,
     DEFAULT_END,
     DEFAULT_START,
+    LANDED_COLUMNS,
     curate_trips,
     normalize_trips,
     pickup_range,
 )
 from trip_analytics.operators.ranking import preview
-from trip_analytics.plans import demand, duration, fields, forecast, holidays, ingest, payment, revenue, routes, zones
+from trip_analytics.plans import (
+    demand,
+    deviations,
+    duration,
+    fields,
+    fleet,
+    forecast,
+    holidays,
+    ingest,
+    payment,
+    reconcile,
+    revenue,
+    routes,
+    zones,
+)
 from trip_analytics.sources import tables
 from trip_analytics.sources.files import file_count_for
 from trip_analytics.sources.files import table_detail as stored_table_detail
 from trip_analytics.sources.geojson import zone_features
-from trip_analytics.sources.landed import month_file_schemas
+from trip_analytics.sources.landed import MONTH_FILE_PATTERN, month_file_schemas
 from trip_analytics.sources.trips import read_table, read_trips, register
 from trip_analytics.sources.zones import load_zone_lookup as lookup_dimension
 from trip_analytics.sources.zones import load_zone_shapes as shapes_dimension
@@ -284,6 +301,38 @@ def profile_trips(spark: SparkSession, root: str, table: str | None = None) -> D
     return profiling.profile(curated(spark, root, table), CANONICAL_COLUMNS)
 
 
+def peak_active_trips(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return fleet.peak_active_trips(curated(spark, root, table))
+
+
+def zone_pair_duration_outliers(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return deviations.zone_pair_duration_outliers(curated(spark, root, table))
+
+
+def route_detours(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return deviations.route_detours(curated(spark, root, table), read_table(spark, root, "zone_shapes"))
+
+
+def fare_estimates(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return deviations.fare_estimates(curated(spark, root, table))
+
+
+def reconcile_feeds(spark: SparkSession, root: str, year: int = 2018) -> DataFrame:
+    """Trips of the raw feed against those of the monthly files, per month of
+    publication in ``year``."""
+    raw = raw_trips(spark, root).where(F.col("puYear") == year)
+    feed = normalize_trips(raw, others=[F.col("puYear").cast("int").alias("pub_year"), F.col("puMonth").cast("int").alias("pub_month")])
+    pub_year, pub_month = (
+        F.regexp_extract("source_file", MONTH_FILE_PATTERN, k).try_cast("int").alias(name)
+        for k, name in ((1, "pub_year"), (2, "pub_month"))
+    )
+    odd, even = (
+        normalize_trips(read_table(spark, root, name), LANDED_COLUMNS, [pub_year, pub_month])
+        for name in ("landed_odd_months", "landed_even_months")
+    )
+    return reconcile.reconcile_deliveries(feed, odd.unionByName(even).where(F.col("pub_year") == year))
+
+
 # Zone and route analyses
 
 
@@ -464,6 +513,10 @@ TRIP_REPORTS = (
     pickup_zone_classes,
     dropoff_zone_classes,
     borough_flows,
+    peak_active_trips,
+    zone_pair_duration_outliers,
+    route_detours,
+    fare_estimates,
     top_routes,
     route_matrix_long,
     route_matrix,
@@ -494,6 +547,39 @@ def publish_reports(spark: SparkSession, root: str, parallel_reports: int = 4) -
     return spark.createDataFrame(written, "report string, path string, rows bigint")
 
 
+# Reports with one key: the report, its key and its value.
+KEYED_REPORTS = (
+    (trips_by_date, "date", "trip_count"),
+    (trips_by_passengers, "passenger_count", "trip_count"),
+    (trips_by_weekday, "day_number", "trip_count"),
+    (pickups_by_hour, "hour", "pickups"),
+    (dropoffs_by_hour, "hour", "dropoffs"),
+    (duration_by_pickup_hour, "pickup_hour", "trip_duration"),
+    (duration_by_dropoff_hour, "dropoff_hour", "trip_duration"),
+    (duration_by_weekday, "day_number", "trip_duration"),
+    (duration_by_passengers, "passenger_count", "trip_duration"),
+    (daily_fare, "date", "avg_total_amount"),
+    (daily_tip, "date", "avg_tip_amount"),
+    (daily_tip_percentage, "date", "tip_percentage_of_total_amount"),
+    (daily_distance, "date", "avg_trip_distance"),
+)
+
+
+def reports_from_stored_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """``report, bucket, value``: the reports with one key in one long table, all
+    computed from the stored curated table; without ``table`` it is built first."""
+    if table is None:
+        table = new_location(spark, "curated")
+        ingest_trips(spark, root, table)
+    rows = [
+        report(spark, root, table=table).select(
+            F.lit(report.__name__).alias("report"), F.col(key).cast("string").alias("bucket"), F.col(value).cast("double").alias("value")
+        )
+        for report, key, value in KEYED_REPORTS
+    ]
+    return functools.reduce(DataFrame.unionByName, rows)
+
+
 def register_tables(spark: SparkSession, root: str, prefix: str = "", table: str | None = None) -> list[str]:
     """Register the curated trips and the zone dimensions as temporary views
     (``<prefix>trips``, ``<prefix>zone_lookup``, ``<prefix>zone_shapes``) for

@@ -11,6 +11,7 @@ row fails.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,17 +118,18 @@ def _converted(c: Column, source: DataType, target: DataType) -> Column:
     return code_text(c, source)
 
 
-def normalize_trips(raw: DataFrame, names: dict[str, str] = FEED_COLUMNS) -> DataFrame:
+def normalize_trips(raw: DataFrame, names: dict[str, str] = FEED_COLUMNS, others: Sequence[Column] = ()) -> DataFrame:
     """The 16 canonical trip columns, in order, from a raw trip layout.
 
     One output row per input row; nothing is filtered or deduplicated.
-    ``names`` maps each canonical column to its raw column.
+    ``names`` maps each canonical column to its raw column; ``others`` of the raw
+    columns follow.
     """
     exprs = []
     for field in CANONICAL_SCHEMA.fields:
         raw_name, raw_type = resolve_column(raw, names[field.name])
         exprs.append(_converted(F.col(f"`{raw_name}`"), raw_type, field.dataType).alias(field.name))
-    return raw.select(*exprs)
+    return raw.select(*exprs, *others)
 
 
 def ntz_literal(value: str | dt.date | dt.datetime) -> Column:
