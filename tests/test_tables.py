@@ -166,3 +166,23 @@ def test_each_run_gets_a_fresh_folder_under_the_shared_folder(spark):
     a, b = new_location(spark, "curated"), new_location(spark, "curated")
     assert a != b and a.startswith(root) and b.startswith(root)
     assert not os.path.exists(a.replace("file:", ""))
+
+
+def test_a_file_sent_again_replaces_its_own_rows(spark, tmp_path):
+    from trip_analytics.plans import refresh
+
+    table, report = str(tmp_path / "table"), str(tmp_path / "report")
+    names = {c: c for c in CANONICAL_COLUMNS}
+
+    def load(number: int, name: str, trips):
+        refresh.load_month_file(spark, trips, name, number, table, report, names=names)
+
+    june = _trips(spark, n=40).where("pickup_datetime < '2019-12-31'")
+    load(0, "yellow_tripdata_2018-06.parquet", june)
+    load(1, "yellow_tripdata_2018-07.parquet", june.limit(5))
+    load(2, "yellow_tripdata_2018-06.parquet", june.limit(7))
+    assert refresh.read_refreshed_trips(spark, table).count() == 12
+    rows = refresh.read_daily_report(spark, report).collect()
+    assert sum(r.trips for r in rows) == 12 and {r.avg_total_amount for r in rows} == {6.8}
+    load(3, "yellow_tripdata_2018-06.parquet", june.limit(0))
+    assert sum(r.trips for r in refresh.read_daily_report(spark, report).collect()) == 5

@@ -148,6 +148,15 @@ WHERE regexp_extract(source_file, 'yellow_tripdata_(\\d{4}-\\d{2})', 1) BETWEEN
   AND tpep_pickup_datetime < TIMESTAMP '2019-12-31 00:00:00'
 """
 
+# The daily report after all monthly files are loaded, however often.
+MONTHLY_REFRESH_SQL = f"""
+WITH t AS ({INGEST_MONTHLY_FILES_SQL})
+SELECT CAST(pickup_datetime AS DATE) AS date, count(*) AS trips,
+       avg(CASE WHEN total_amount >= 0 THEN total_amount END) AS avg_total_amount,
+       avg(trip_distance) AS avg_trip_distance
+FROM t GROUP BY 1
+"""
+
 WRITE_YEARLY_TABLES_SQL = CURATED_TRIPS_SQL + """
 SELECT *, CAST(year(pickup_datetime) AS INTEGER) AS year FROM trips
 """
