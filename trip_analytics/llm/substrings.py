@@ -1,10 +1,11 @@
-"""Removal of repeated passages by exact comparison of word windows.
+"""Removal of repeated passages by comparison of all word windows.
 
 A window is ``window_words`` consecutive words.  Windows that share a minimiser
 (the smallest hash among the short word groups inside them) are equal only if
 their minimisers are, so consecutive windows with one minimiser travel together,
-as one string, to the bucket of that minimiser.  There, sorting brings equal
-windows together, and every one but the earliest marks its words.
+as one string, to the bucket of that minimiser.  There, sorting by two 64-bit
+hashes of the words brings equal windows together, and every one but the earliest
+marks its words.
 
 What keeps buckets small: a map task sends each distinct string once and settles
 its later copies itself, and windows around very common passages, whose
@@ -29,7 +30,9 @@ WINDOW_WORDS = 20
 #: Words of the groups whose hashes compete to be a window's minimiser.
 GROUP_WORDS = 3
 #: Buckets for each shuffle partition of the session.
-BUCKETS_PER_PARTITION = 4
+BUCKETS_PER_PARTITION = 2
+#: Text that is packed at once.
+PACK_BYTES = 12 << 20
 #: Texts sampled to find hot minimisers, and the share of them that makes one hot.
 SAMPLE_TEXTS = 20_000
 HOT_SHARE = 0.002
@@ -121,7 +124,7 @@ def _counting(runs: np.ndarray) -> np.ndarray:
 
 def _pack(parts: list[np.ndarray], strings: list[bytes]) -> bytes:
     head = np.array([len(parts[0])], np.int64).tobytes()
-    return zstandard.ZstdCompressor(level=1).compress(
+    return zstandard.ZstdCompressor(level=5).compress(
         head + b"".join(p.tobytes() for p in parts) + b"\n".join(strings)
     )
 
@@ -250,7 +253,8 @@ def repeated_ranges(keyed: DataFrame, size: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _pack_batch(batch, size, buckets, hot)
+            for first, piece in text_chunks(batch.column(2), PACK_BYTES):
+                yield from _pack_batch(batch.slice(first, len(piece)), size, buckets, hot)
 
     def compare(table: pa.Table) -> pa.Table:
         done = table.filter(table["packed"].is_null()).select(["doc_key", "text_key", "first", "last"])
