@@ -27,13 +27,15 @@ from trip_analytics.llm.words import Words, gram_hashes, mix, text_chunks
 #: Ratio of the counts at neighbouring levels.
 LEVEL_RATIO = 2.0
 #: Share of the pair's own frequency in a probability; the word's frequency has the rest.
-PAIR_WEIGHT = 0.1
-#: A slice of the filter has so many bits for at most about so many pairs.
-SLICE_BITS, SLICE_PAIRS = 1 << 20, 50_000
+#: Held-out texts score best around this value.
+PAIR_WEIGHT = 0.3
+#: A slice of the filter has so many bits for the pairs of so many tokens, of which
+#: about half are distinct.
+SLICE_BITS, SLICE_PAIRS = 1 << 20, 100_000
 PROBES = 4
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 #: Tokens that are looked up together.
-TOKENS_AT_ONCE = 1 << 21
+TOKENS_AT_ONCE = 1 << 20
 
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -57,7 +59,7 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
 
 def _places(pairs: np.ndarray, level: int) -> Iterator[np.ndarray]:
     """The bits that stand for a pair at a level within its slice."""
-    code = mix(pairs + END * np.uint64(level))
+    code = mix(pairs + np.uint64(int(END) * level % 2**64))
     step = (code >> np.uint64(32)) | np.uint64(1)
     for k in range(PROBES):
         yield (code + np.uint64(k) * step) % np.uint64(SLICE_BITS)
@@ -198,7 +200,7 @@ def train(texts: DataFrame) -> NgramModel:
         part = counts.where(shard == k).toArrow()
         known, n = part["word"].to_numpy().view(np.uint64), part["n"].to_numpy()
         order = np.argsort(known)
-        words.append(context.broadcast((known[order], n[order])))
+        words.append(context.broadcast((known[order], n[order].astype(np.min_scalar_type(n.max(initial=0))))))
     n_slices = max(1, -(-tokens // SLICE_PAIRS))
     per_shard = SHARD_BYTES * 8 // SLICE_BITS
     built = stored(filter_slices(texts, n_slices), "ngram-filter")
