@@ -34,6 +34,30 @@ def test_article_of_each_layout(layout):
     assert pages.main_text(LAYOUTS[layout]) == TEXT
 
 
+NOTES = "<p>Two more gauges will be built, and the bridge gets new lamps.</p>"
+WRAPPERS = {
+    "hidden in other attributes": '<body style="overflow:hidden"><article aria-hidden="false" data-id="hidden">{}</article></body>',
+    "a name within a class": '<body><div class="content no-sidebar">{}</div><div class="sidebar">Buy boats, now!</div></body>',
+    "a name for the whole page": '<body><div class="widget">{}<div class="ad">Buy boats, now!</div></div></body>',
+    "a form around the page": '<body><form id="page">{}<div class="newsletter">Mail, weekly.</div></form></body>',
+}
+
+
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+def test_wrappers_do_not_hide_the_article(wrapper):
+    assert pages.main_text(WRAPPERS[wrapper].format(f"<h1>River rises</h1>{PARAGRAPHS}")) == TEXT
+
+
+def test_parts_of_an_article_are_kept():
+    page = f'<article><h1>River rises</h1>{PARAGRAPHS}<section id="discussion">{NOTES}</section><figure><figcaption>The bridge</figcaption></figure></article>'
+    assert pages.main_text(page) == f"{TEXT} {NOTES[3:-4]} The bridge"
+    assert pages.main_text(page.replace("<figure>", "<figure hidden>")) == f"{TEXT} {NOTES[3:-4]}"
+
+
+def test_long_advertisement_beside_a_short_article():
+    assert pages.main_text(f'<div class="ad">{PARAGRAPHS}</div><article><h1>River rises, again.</h1></article>') == "River rises, again."
+
+
 def test_stored_pages(spark, small_dir):
     """The stored pages keep their article in one element."""
     html = {r["page_id"]: r["html"] for r in spark.read.parquet(f"{small_dir}/pages.parquet").collect()}

@@ -3,13 +3,14 @@
 The text blocks of a page that share a path of tags from the root usually play
 the same part: all menu entries lie on one path, all paragraphs on another.  For
 each path, the length and punctuation of its blocks are averaged, smoothed over
-neighbouring blocks and fused into one score.  High-scoring blocks show where the
-article is; the element that holds them is returned whole, without the parts of
-it that are no article.
+neighbouring blocks and fused into one score.  Blocks on high-scoring paths show
+where the article is; the element that holds them is returned whole, without the
+parts of it that are no article.
 """
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from collections import Counter, defaultdict
@@ -36,39 +37,50 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 #: Elements whose text is no part of the article.
-NO_ARTICLE = frozenset(
-    "head nav footer aside form menu button select dialog noscript iframe object canvas audio video figcaption".split()
-)
+NO_ARTICLE = frozenset("head nav footer aside menu button select dialog noscript iframe object canvas audio video".split())
 #: Start tags that end an open element of these names, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = frozenset("article main section div table td ul ol dl body html blockquote".split())
-#: Words in a class or id that name a part outside the article.
+#: Words that name a part outside the article, as a whole class or id or joined to each other and to ``PLACE_WORDS``.
 NO_ARTICLE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice "
     "alert popup modal newsletter subscribe subscription share sharing social related recommended sidebar widget nav "
     "navbar navigation menu breadcrumb breadcrumbs pagination pager footer masthead comment comments disqus respond reply "
-    "replies discussion login signup search toolbar copyright".split()
+    "replies login signup search toolbar copyright".split()
+)
+PLACE_WORDS = frozenset(
+    "top bottom left right main site page global primary secondary box bar list item items area block container wrapper "
+    "wrap inner outer section links buttons form".split()
+)
+#: Of these names, those that an article's section may have as its id because its heading says so.
+HEADING_WORDS = frozenset(
+    "advertising promotion consent notice alert subscription sharing navigation menu search copyright".split()
 )
-NO_ARTICLE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
+NO_ARTICLE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|textarea|svg|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>|<[a-z/!?][^>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
+#: Any attribute with its value, so that no name is found within another name or a value.
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++)))?")
 PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
 
 
 @dataclass
 class Element:
-    """An open element: its name, its path of names from the root, and whether it can hold article text."""
+    """An open element: its name and its path of names from the root.
+
+    ``article`` tells whether it can hold article text.  It is ``doubtful`` if only a
+    name or a form speaks against that.
+    """
 
     name: str
     parent: Element | None = None
     path: str = ""
     article: bool = True
-    children: int = 0
+    doubtful: bool = False
 
 
 @dataclass
@@ -80,19 +92,31 @@ class Block:
     linked: int = 0
 
 
+@functools.lru_cache(maxsize=1 << 14)
+def _outside_article(name: str) -> bool:
+    """Whether a whole class or id names a part outside the article: ``site-footer`` does, ``no-sidebar`` does not."""
+    words = set(re.findall(r"[^\W\d_]+", name.lower()))
+    return bool(words & NO_ARTICLE_NAMES) and words <= NO_ARTICLE_NAMES | PLACE_WORDS
+
+
 def _open(name: str, attributes: str, parent: Element) -> Element:
-    found = {m[0].lower(): m[1] or m[2] or m[3] for m in ATTRIBUTE.findall(attributes)} if attributes else {}
-    names = set(re.findall(r"[a-z]+", f"{found.get('class', '')} {found.get('id', '')}".lower()))
-    in_article = name in ("article", "main", "body", "html")
+    found: dict[str, str] = {}
+    for key, *values in ATTRIBUTE.findall(attributes) if attributes else ():
+        found.setdefault(key.lower(), "".join(values))
+    classes, element_id = found.get("class", "").split(), found.get("id", "").strip()
+    names = set(re.findall(r"[a-z]+", " ".join([*classes, element_id]).lower()))
+    by_heading = name == "section" and element_id.lower() in HEADING_WORDS
+    named = any(map(_outside_article, classes if by_heading else [*classes, element_id]))
+    role = found.get("role", "").lower()
     other = (
         name in NO_ARTICLE
         or (name == "header" and not _inside(parent, ("article", "main")))
-        or (not in_article and bool(names & NO_ARTICLE_NAMES))
-        or found.get("role", "").lower() in NO_ARTICLE_ROLES
+        or role in NO_ARTICLE_ROLES
         or "hidden" in found
     )
+    doubtful = name == "form" or role == "form" or (named and name not in ("article", "main", "body", "html"))
     label = name + "".join(f".{n}" for n in sorted(names))
-    return Element(name, parent, f"{parent.path}/{label}", parent.article and not other)
+    return Element(name, parent, f"{parent.path}/{label}", parent.article and not other, doubtful)
 
 
 def _inside(element: Element | None, names: tuple[str, ...]) -> bool:
@@ -138,7 +162,6 @@ def blocks_of(page: str) -> list[Block]:
             element = current
             while element.name in closed or (name in CLOSES and element.name not in CONTAINERS and element.parent):
                 current = element = element.parent or element
-            current.children += 1
             current = _open(name, token[4], current)
         blocks.append(Block(current))
     add(page[at:])
@@ -169,26 +192,65 @@ def block_scores(blocks: list[Block], texts: list[str]) -> list[float]:
     return [(a * (1 + b)) ** 0.5 if blocks[i].element.article else 0.0 for i, (a, b) in enumerate(zip(by_length, by_marks, strict=True))]
 
 
-def _article_element(blocks: list[Block], texts: list[str], scores: list[float]) -> Element | None:
-    """The smallest element that holds most of the content; an article or main element if one does."""
+def _within(element: Element | None) -> Iterator[Element]:
+    """An element and all that it stands in, from the inside out."""
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def _content(blocks: list[Block], texts: list[str], scores: list[float]) -> list[int]:
+    """The blocks whose tag path scores enough, by the mean over the path."""
     total = sum(map(len, texts))
     least = THRESHOLD * sum(s * len(t) for s, t in zip(scores, texts, strict=True)) / total if total else 0
+    of_path: dict[str, list[float]] = defaultdict(list)
+    for block, score in zip(blocks, scores, strict=True):
+        if score > 0:
+            of_path[block.element.path].append(score)
+    means = {path: sum(found) / len(found) for path, found in of_path.items()}
+    return [i for i, score in enumerate(scores) if score > 0 and means[blocks[i].element.path] >= least]
+
+
+def _named(element: Element) -> Element | None:
+    """The article or main element that an element is or stands in."""
+    return next((e for e in _within(element) if e.name in ("article", "main")), None)
+
+
+def _excluded(blocks: list[Block], texts: list[str], scores: list[float]) -> set[int]:
+    """The doubtful elements that are no part of the article.
+
+    One that holds most of the page's content is a wrapper of the article and stays,
+    unless it stands beside an article or main element.
+    """
+    doubtful = {id(e) for b in blocks for e in _within(b.element) if e.doubtful}
+    if not doubtful:
+        return doubtful
+    content = _content(blocks, texts, scores)
+    held: dict[int, int] = defaultdict(int)
+    with_named = set()
+    for i in content:
+        above = [id(e) for e in _within(blocks[i].element)]
+        for element in doubtful.intersection(above):
+            held[element] += len(texts[i])
+        if _named(blocks[i].element):
+            with_named.update(above)
+    half = sum(len(texts[i]) for i in content) / 2
+    return {e for e in doubtful if held[e] <= half or (with_named and e not in with_named)}
+
+
+def _article_elements(blocks: list[Block], texts: list[str], scores: list[float]) -> set[int]:
+    """The smallest element that holds most of the content; an article or main element if one does."""
+    content = _content(blocks, texts, scores)
     held: dict[int, int] = defaultdict(int)
     elements: dict[int, Element] = {}
-    content = 0
-    for block, text, score in zip(blocks, texts, scores, strict=True):
-        if score <= 0 or score < least:
-            continue
-        content += len(text)
-        element: Element | None = block.element
-        while element is not None:
-            held[id(element)] += len(text)
+    for i in content:
+        for element in _within(blocks[i].element):
+            held[id(element)] += len(texts[i])
             elements[id(element)] = element
-            element = element.parent
-    most = [elements[k] for k, n in held.items() if n >= HELD * content]
+    most = [elements[k] for k, n in held.items() if n >= HELD * sum(len(texts[i]) for i in content)]
     named = [e for e in most if e.name in ("article", "main")]
-    holders = named or [e for e in most if (e.name in CONTAINERS and e.children) or not e.name]
-    return max(holders, key=lambda e: e.path.count("/"), default=None)
+    holders = named or [e for e in most if e.name in CONTAINERS or not e.name]
+    return {id(e) for e in sorted(holders, key=lambda e: e.path.count("/"))[-1:]}
 
 
 def main_text(page: str | None) -> str:
@@ -196,15 +258,13 @@ def main_text(page: str | None) -> str:
     blocks = [b for b in blocks_of(page or "") if b.parts]
     texts = [_text(b) for b in blocks]
     blocks, texts = [b for b, t in zip(blocks, texts, strict=True) if t], [t for t in texts if t]
-    article = _article_element(blocks, texts, block_scores(blocks, texts))
-    kept = []
-    for block, text in zip(blocks, texts, strict=True):
-        element: Element | None = block.element if block.element.article else None
-        while element is not None and element is not article:
-            element = element.parent
-        if element is not None:
-            kept.append(text)
-    return " ".join(kept)
+    scores = block_scores(blocks, texts)
+    excluded = _excluded(blocks, texts, scores)
+    part = [b.element.article and not any(id(e) in excluded for e in _within(b.element)) for b in blocks]
+    article = _article_elements(blocks, texts, [s if p else 0.0 for s, p in zip(scores, part, strict=True)])
+    return " ".join(
+        t for b, t, p in zip(blocks, texts, part, strict=True) if p and any(id(e) in article for e in _within(b.element))
+    )
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", markup: str = "html") -> DataFrame:
