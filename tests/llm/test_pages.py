@@ -58,6 +58,22 @@ def test_long_advertisement_beside_a_short_article():
     assert pages.main_text(f'<div class="ad">{PARAGRAPHS}</div><article><h1>River rises, again.</h1></article>') == "River rises, again."
 
 
+ENTRY = "Gauge of the upper town, read at noon"
+PARTS = {
+    "two sections": f"<div>{PARAGRAPHS * 2}</div><div>{PARAGRAPHS}</div>",
+    "a long list": f"<p>{BODY[0]}</p><ul>{f'<li>{ENTRY}</li>' * 40}</ul>",
+    "a long table": f"<p>{BODY[0]}</p><table>{f'<tr><td>{ENTRY}<td>12</tr>' * 40}</table>",
+    "a long quotation": f"<p>{BODY[0]}</p><blockquote>{PARAGRAPHS * 3}</blockquote><p>{BODY[1]}</p>",
+}
+
+
+@pytest.mark.parametrize("parts", PARTS)
+def test_all_parts_without_an_article_element(parts):
+    page = f'<body><div id="top-menu">{MENU}</div><div class="content">{PARTS[parts]}</div></body>'
+    assert pages.main_text(page) == pages.main_text(f"<article>{PARTS[parts]}</article>")
+    assert pages.main_text(page).startswith(BODY[0]) and len(pages.main_text(page)) > len(BODY[0]) * 5
+
+
 def test_stored_pages(spark, small_dir):
     """The stored pages keep their article in one element."""
     html = {r["page_id"]: r["html"] for r in spark.read.parquet(f"{small_dir}/pages.parquet").collect()}

@@ -4,8 +4,8 @@ The text blocks of a page that share a path of tags from the root usually play
 the same part: all menu entries lie on one path, all paragraphs on another.  For
 each path, the length and punctuation of its blocks are averaged, smoothed over
 neighbouring blocks and fused into one score.  Blocks on high-scoring paths show
-where the article is; the element that holds them is returned whole, without the
-parts of it that are no article.
+where the article is; the smallest element that holds all of them is returned
+whole, without the parts of it that are no article.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from trip_analytics.llm.words import text_chunks
 THRESHOLD = 0.5
 #: Weights of a block and its neighbours in the smoothed ratios.
 KERNEL = (0.15, 0.2, 0.3, 0.2, 0.15)
-#: Share of the content that the article's element must hold.
+#: Share of a page's content that must be in article and main elements for them to decide.
 HELD = 0.6
 
 #: Elements without an end tag.
@@ -239,18 +239,17 @@ def _excluded(blocks: list[Block], texts: list[str], scores: list[float]) -> set
 
 
 def _article_elements(blocks: list[Block], texts: list[str], scores: list[float]) -> set[int]:
-    """The smallest element that holds most of the content; an article or main element if one does."""
+    """The article and main elements with content if most of it is there, or else the smallest element that holds all."""
     content = _content(blocks, texts, scores)
-    held: dict[int, int] = defaultdict(int)
-    elements: dict[int, Element] = {}
-    for i in content:
-        for element in _within(blocks[i].element):
-            held[id(element)] += len(texts[i])
-            elements[id(element)] = element
-    most = [elements[k] for k, n in held.items() if n >= HELD * sum(len(texts[i]) for i in content)]
-    named = [e for e in most if e.name in ("article", "main")]
-    holders = named or [e for e in most if e.name in CONTAINERS or not e.name]
-    return {id(e) for e in sorted(holders, key=lambda e: e.path.count("/"))[-1:]}
+    named = {i: _named(blocks[i].element) for i in content}
+    inside = sum(len(texts[i]) for i in content if named[i])
+    if content and inside >= HELD * sum(len(texts[i]) for i in content):
+        return {id(e) for e in named.values() if e}
+    shared: list[Element] = []
+    for n, i in enumerate(content):
+        above = list(_within(blocks[i].element))[::-1]
+        shared = [a for a, b in zip(shared, above, strict=False) if a is b] if n else above
+    return {id(e) for e in shared[-1:]}
 
 
 def main_text(page: str | None) -> str:
