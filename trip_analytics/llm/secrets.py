@@ -25,7 +25,7 @@ HEX = r"[0-9a-f]+"
 BASE_KINDS = (("assign", ASSIGN, 1, 6), ("access", ACCESS, 0, 20), ("hex", HEX, 0, 24))
 #: A candidate run of key-like characters; it must mix both cases and digits.
 OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
-#: A candidate is live-looking if no more owners and repositories hold it.
+#: A candidate is live-looking if no more owners hold it and, where repositories are known, no more of those.
 LIVE_OWNERS = 1
 LIVE_REPOSITORIES = 3
 MASK = "[SECRET]"
@@ -92,7 +92,7 @@ def candidate_spans(text: Column, base: Column) -> Column:
 
 
 def find_secrets(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id", owner: str = "source"
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str | None = None, owner: str = "source"
 ) -> DataFrame:
     """Secrets of every text, and how many owners and repositories hold each.
 
@@ -101,6 +101,9 @@ def find_secrets(
     live-looking candidates), both arrays of (start, end, kind, value hash, owners,
     repositories) ordered by start and kind, end exclusive, in characters.
 
+    Without a ``repository`` column each document counts as one, and owners alone decide
+    what is live: one owner's key may stand in any number of documents.
+
     Null and empty texts hold no secret.  Null owners and repositories are not
     counted.  Repeated rows get the same result and count once.  Other columns are
     ignored.
@@ -109,7 +112,7 @@ def find_secrets(
         F.col(doc_id).alias("doc_id"),
         F.xxhash64(text).alias("text_key"),
         F.col(owner).alias("owner"),
-        F.col(repository).alias("repository"),
+        F.col(repository or doc_id).alias("repository"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     rows = rows.withColumn("base", base_spans(F.col("text")))
@@ -128,7 +131,9 @@ def find_secrets(
     )
     # stored, so that the join can split the rows of a string that very many documents hold
     judged = each.withColumn("value", F.col("span.value")).join(stored(held, "secret-owners"), "value")
-    live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
+    live = F.col("owners") <= LIVE_OWNERS
+    if repository:
+        live &= F.col("repositories") <= LIVE_REPOSITORIES
     per_text = (
         judged.where((F.col("span.kind") < len(BASE_KINDS)) | live)
         .select("doc_id", "text_key", F.struct("span.start", "span.end", "span.kind", "value", "owners", "repositories").alias("span"))
@@ -164,7 +169,7 @@ def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
 
     ``n_chars``, if there is such a column, follows the new text.
     """
-    found = find_secrets(docs, doc_id, text, doc_id, owner).where("size(spans) > 0")
+    found = find_secrets(docs, doc_id, text, owner=owner).where("size(spans) > 0")
     found = found.select(F.col("doc_id").alias("_secret_doc"), F.col("text_key").alias("_secret_text"), "spans")
     found = found.dropDuplicates(["_secret_doc", "_secret_text"]).withColumnRenamed("spans", "_secret_spans")
     same = F.col(doc_id).eqNullSafe(F.col("_secret_doc")) & (F.xxhash64(text) == F.col("_secret_text"))
