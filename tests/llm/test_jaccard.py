@@ -67,6 +67,16 @@ def test_equals_brute_force(spark, monkeypatch):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_recall_where_buckets_are_split_to_the_end(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SMALL_BUCKET", 1)
+    rows = []
+    for pair in range(1000):  # 80 of 100 word sequences shared
+        words = [f"w{pair}x{i}" for i in range(104)]
+        rows += [(2 * pair, " ".join(words[:84])), (2 * pair + 1, " ".join(words))]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_links = 1").count() >= 0.995 * len(rows)
+
+
 def test_recall_on_stored_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
     expected = brute_force([tuple(r) for r in docs.collect()])

@@ -4,7 +4,8 @@ A run gives every set a path of sampled tokens, each the one with the smallest
 hash under a function of its own, so that two sets sample the same token with a
 probability equal to their similarity.  Sets on one path form a bucket.  Small
 buckets are compared by brute force; larger ones are split by the next token.
-Independent runs are repeated until few pairs at the least similarity are missed.
+Independent runs are repeated until a pair at the least similarity is found with
+probability ``RECALL``, even if its buckets are split to the end.
 
 Brute force has two steps: short sketches show which sets have a promising
 partner in a bucket, and only those sets travel there to be compared.
@@ -12,7 +13,8 @@ partner in a bucket, and only those sets travel there to be compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,10 @@ from trip_analytics.llm.words import Words, gram_hashes, gram_rows, mix, text_ch
 
 GRAM_WORDS = 5
 LEAST_SIMILARITY = 0.8
-#: Independent runs, and the most tokens on a path.  Pairs at the least similarity are
-#: found with probability 0.9999 where one token is enough, and 0.986 where three are needed.
-RUNS = 6
+#: Most tokens on a path.
 DEPTH = 3
+#: Least probability that a pair at the least similarity meets in a bucket, however often buckets are split.
+RECALL = 0.999
 #: Buckets of so many sets are compared, larger ones are split by the next token.
 SMALL_BUCKET = 128
 
@@ -37,10 +39,15 @@ SKETCH = 48
 SKETCH_MARGIN = 0.25
 
 SIGNATURE_SCHEMA = "doc_id long, text_key long, node long, sketch array<short>, path array<long>"
-_SEEDS = np.random.default_rng(9).integers(0, 2**63, SKETCH, dtype=np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def runs_needed(similarity: float, recall: float = RECALL) -> int:
+    """Independent runs until a pair of this similarity shares a whole path with probability ``recall``."""
+    shared = similarity**DEPTH
+    return 1 if shared >= recall else math.ceil(math.log(1 - recall) / math.log(1 - shared))
+
+
 def gram_sets(piece: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-gram hashes of each text, as (row, hash) in order.
 
@@ -72,11 +79,12 @@ def set_hashes(rows: np.ndarray, grams: np.ndarray, count: int) -> tuple[np.ndar
     return sizes, mix(total + sizes.astype(np.uint64)).view(np.int64)
 
 
-def smallest_hashes(rows: np.ndarray, grams: np.ndarray, count: int) -> np.ndarray:
-    """The smallest hash of each text's set under each of ``SKETCH`` hash functions."""
-    least = np.zeros((count, SKETCH), np.uint64)
+def smallest_hashes(rows: np.ndarray, grams: np.ndarray, count: int, functions: int = SKETCH) -> np.ndarray:
+    """The smallest hash of each text's set under each of several hash functions."""
+    least = np.zeros((count, functions), np.uint64)
     filled, starts = np.unique(rows, return_index=True)
-    for k, seed in enumerate(_SEEDS if len(filled) else ()):
+    seeds = np.random.default_rng(9).integers(0, 2**63, functions, dtype=np.uint64)
+    for k, seed in enumerate(seeds if len(filled) else ()):
         least[filled, k] = np.minimum.reduceat((grams ^ seed) * _FACTOR, starts)
     return mix(least)
 
@@ -103,23 +111,27 @@ def _alike(similarity: float) -> Prepare:
     return prepare
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's set as a hash, a sketch and the tokens of its paths."""
-    for batch in batches:
-        for first, piece in text_chunks(batch.column(2)):
-            rows, grams = gram_sets(piece)
-            sizes, nodes = set_hashes(rows, grams, len(piece))
-            least = smallest_hashes(rows, grams, len(piece))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).slice(first, len(piece)),
-                    batch.column(1).slice(first, len(piece)),
-                    pa.array(nodes, mask=sizes == 0),
-                    _lists((least & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16)),
-                    _lists(least[:, : RUNS * DEPTH].view(np.int64)),
-                ],
-                ["doc_id", "text_key", "node", "sketch", "path"],
-            )
+def _signing(runs: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Gives each text's set as a hash, a sketch and the tokens of its paths."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, piece in text_chunks(batch.column(2)):
+                rows, grams = gram_sets(piece)
+                sizes, nodes = set_hashes(rows, grams, len(piece))
+                least = smallest_hashes(rows, grams, len(piece), max(SKETCH, runs * DEPTH))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(first, len(piece)),
+                        batch.column(1).slice(first, len(piece)),
+                        pa.array(nodes, mask=sizes == 0),
+                        _lists((least[:, :SKETCH] & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16)),
+                        _lists(np.ascontiguousarray(least[:, : runs * DEPTH]).view(np.int64)),
+                    ],
+                    ["doc_id", "text_key", "node", "sketch", "path"],
+                )
+
+    return sign
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +147,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(nodes).take(once), lists.take(once)], ["node", "grams"])
 
 
-def path_buckets(nodes: DataFrame) -> DataFrame:
+def path_buckets(nodes: DataFrame, runs: int) -> DataFrame:
     """Follow the sampled tokens until buckets are small: (bucket, node, n) of buckets shared by several sets."""
-    run = F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run")
+    run = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
     paths = nodes.select("node", "path", run).select(
         "node", "run", F.slice("path", F.col("run") * DEPTH + 1, F.lit(DEPTH)).alias("path")
     )
@@ -200,7 +212,8 @@ def similar_documents(
     texts = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text")
     )
-    rows = stored(texts.mapInArrow(_sign, SIGNATURE_SCHEMA), "signatures")
+    runs = runs_needed(least_similarity)
+    rows = stored(texts.mapInArrow(_signing(runs), SIGNATURE_SCHEMA), "signatures")
     nodes = stored(
         rows.where("node IS NOT NULL")
         .groupBy("node")
@@ -212,7 +225,7 @@ def similar_documents(
         ),
         "sets",
     )
-    members = stored(path_buckets(nodes), "members")
+    members = stored(path_buckets(nodes, runs), "members")
     buckets = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
     met = stored(nodes.select("node", "weight", "first_id", "sketch").join(buckets, "node"), "met")
     alike = links_in_buckets(members, met.drop("first_id"), _alike(least_similarity))
