@@ -24,6 +24,8 @@ def planted(spark, tmp_path):
         (103, prose(english) + " " + leak + " " + prose(english), "en", "s3", 0),
         (104, prose(english) + " password=hunter2hunter2 " + prose(english), "en", None, 0),
         (105, None, None, None, None),
+        (106, prose("ja on ei se joka kaupunki nukkui talo vanha mies juna asema".split()), None, "s1", 0),
+        (107, prose("город ещё спал когда поезд прибыл на станцию и никто".split()), None, "s2", 0),
         (None, prose(german), None, "s1", 0),
     ]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
@@ -44,8 +46,8 @@ def test_each_decision_takes_effect(spark, tmp_path):
             assert docs.columns == columns
             texts = {r["doc_id"]: r["text"] for r in rows}
         assert set(clean) | {None, 104} <= kept[name]
-    gone = {"identify_language": {100, 105}, "join_near_duplicates": {101, 102}, "remove_benchmark_leaks": {103}}
-    before = {*clean, None, *range(100, 106)}
+    gone = {"identify_language": {100, 105, 106, 107}, "join_near_duplicates": {101, 102}, "remove_benchmark_leaks": {103}}
+    before = {*clean, None, *range(100, 108)}
     for name, ids in gone.items():
         assert kept[name] == before - ids
         before -= ids

@@ -8,6 +8,8 @@ applied to all windows of every text, whose probabilities are averaged.
 
 from __future__ import annotations
 
+import random
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,8 +28,14 @@ TEXTS_PER_LANGUAGE = 1500
 SAMPLE_CHARACTERS = 600
 EPOCHS = 12
 UNDETERMINED = "und"
-#: Mean probability below which a text is in no language that was learned.
-LEAST_SCORE = 0.3
+#: Buckets, as a power of two, in which the letter triples of a language are counted.
+TRIPLE_BITS = 17
+#: Triples of usual frequency that are added to each text, so that a few rare words reject no short one.
+USUAL_TRIPLES = 32
+#: How far from known texts (0) towards shuffled letters (1) a text may lie.
+STRANGENESS = 0.6
+#: Share of the held-out labelled texts that may be rejected at most.
+REJECTED = 0.002
 
 
 @dataclass
@@ -185,22 +193,89 @@ def identify_languages(
     return rows.mapInArrow(apply, f"doc_id {id_type}, lang_pred string, score double")
 
 
+def _triples(piece: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all triples of bytes with two letters or more, other bytes read as spaces; and the text of each."""
+    offsets = np.frombuffer(piece.buffers()[1], np.int64)[piece.offset : piece.offset + len(piece) + 1]
+    buffer = piece.buffers()[2]
+    data = TO_LOWER[np.frombuffer(buffer, np.uint8)[offsets[0] : offsets[-1]]] if buffer else np.empty(0, np.uint8)
+    rows = np.repeat(np.arange(len(piece), dtype=np.int32), np.diff(offsets))
+    letter = ((data >= 0x61) & (data <= 0x7A)) | (data >= 0x80)
+    codes = np.where(letter, data, 0x20).astype(np.uint32)
+    letters = letter[:-2].astype(np.int8) + letter[1:-1] + letter[2:]
+    whole = np.flatnonzero((letters >= 2) & (rows[:-2] == rows[2:]))
+    codes = (codes[whole] << 16) | (codes[whole + 1] << 8) | codes[whole + 2]
+    return (codes * np.uint32(0x9E3779B1)) >> np.uint32(32 - TRIPLE_BITS), rows[whole]
+
+
+@dataclass
+class Familiarity:
+    """How usual the letter triples of a text are in the learned language that suits it best.
+
+    The network always prefers some language, also for a text in none of them; this
+    tells such texts apart, whatever the number of languages.
+    """
+
+    tables: list[np.ndarray]
+    usual: float = 0.0
+    least: float = -np.inf
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """Mean logarithm of the frequencies of each text's triples."""
+        found = []
+        for _, piece in text_chunks(texts):
+            triples, rows = _triples(piece)
+            extra = USUAL_TRIPLES if self.usual else 0
+            sums = [np.bincount(rows, table[triples], len(piece)) for table in self.tables]
+            counts = np.bincount(rows, minlength=len(piece)) + extra
+            found.append((np.max(sums, 0) + extra * self.usual) / np.maximum(counts, 1))
+        return np.concatenate(found) if found else np.empty(0)
+
+
+def familiarity(texts: list[str], labels: list[str], seed: int = 5) -> Familiarity:
+    """Count triples in three quarters of the labelled texts, and calibrate on the others.
+
+    The least score lies between the held-out texts and the same texts with the letters
+    of each word shuffled, or lower if too many held-out texts miss that.
+    """
+    out = [zlib.crc32(t.encode()) % 4 == 0 for t in texts]
+    held = [t for t, o in zip(texts, out, strict=True) if o] or texts
+    tables = []
+    for language in sorted(set(labels)):
+        own = [(t, o) for t, v, o in zip(texts, labels, out, strict=True) if v == language]
+        learned = [t for t, o in own if not o] or [t for t, _ in own]
+        counts = np.zeros(1 << TRIPLE_BITS)
+        for _, piece in text_chunks(pa.array(learned, pa.large_string())):
+            counts += np.bincount(_triples(piece)[0], minlength=len(counts))
+        tables.append(np.log((counts + 0.1) / (counts.sum() + 0.1 * len(counts))).astype(np.float32))
+    rng = random.Random(seed)
+    shuffled = [" ".join("".join(rng.sample(w, len(w))) for w in t.split()) for t in held]
+    found = Familiarity(tables)
+    clean, strange = found.scores(pa.array(held, pa.large_string())), found.scores(pa.array(shuffled, pa.large_string()))
+    if not (clean < 0).any():
+        return found
+    found.usual = float(np.median(clean[clean < 0]))
+    between = found.usual + STRANGENESS * (float(np.median(strange[clean < 0])) - found.usual)
+    found.least = min(between, float(np.quantile(found.scores(pa.array(held, pa.large_string())), REJECTED)))
+    return found
+
+
 def in_known_languages(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
     """The documents whose text is in one of the labelled languages, with all their columns.
 
-    Texts without letters go, and those that no language fits.  When nothing is
-    labelled, none is judged and all stay.
+    Texts without letters go, and those whose letter sequences are strange to every
+    labelled language.  When nothing is labelled, none is judged and all stay.
     """
-    net = learn(labelled, text, label)
-    if net is None:
+    sample = labelled_sample(labelled, F.col(text), F.col(label))
+    if not sample:
         return docs
+    known = familiarity(*map(list, zip(*sample, strict=True)))
     place = docs.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, scores = predict(net, batch.column(place))
-            known = [name != UNDETERMINED and score >= LEAST_SCORE for name, score in zip(languages, scores, strict=True)]
-            yield batch.filter(pa.array(known, pa.bool_()))
+            texts = batch.column(place)
+            lettered = [any(map(str.isalpha, t or "")) for t in texts.to_pylist()]
+            yield batch.filter(pa.array((known.scores(texts) >= known.least) & np.array(lettered, bool)))
 
     return docs.mapInArrow(keep, docs.schema)
 
