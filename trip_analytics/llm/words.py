@@ -73,6 +73,19 @@ def text_chunks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = CHUNK_BYTES)
         first = last
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _BASE) -> np.ndarray:
+    """A 64-bit hash of each byte range: a polynomial in its bytes, then mixed.
+
+    Another odd ``base`` gives hashes that are independent of the first ones.
+    """
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _power_table(base, len(data))[: len(data)], out=sums[1:])
+    inverse = _INVERSE if base == _BASE else pow(base, -1, 2**64)
+    return mix((sums[ends] - sums[starts]) * _power_table(inverse, len(data) + 1)[starts])
+
+
 class Words:
     """Word boundaries and hashes of one piece of a text column.
 
@@ -110,12 +123,8 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), self.counts())
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: a polynomial in its bytes, then mixed."""
-        if not len(self):
-            return np.empty(0, np.uint64)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * _power_table(_BASE, len(self.data))[: len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * _power_table(_INVERSE, len(self.data) + 1)[self.starts])
+        """A 64-bit hash of each word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
