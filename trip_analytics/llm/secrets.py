@@ -25,6 +25,10 @@ HEX = r"[0-9a-f]+"
 BASE_KINDS = (("assign", ASSIGN, 1, 6), ("access", ACCESS, 0, 20), ("hex", HEX, 0, 24))
 #: A candidate run of key-like characters; it must mix both cases and digits.
 OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
+#: Places where neighbours change between lower case, upper case and digits.  Words joined to a link,
+#: path or name have few of them; a random string of letters and digits has one in every two or three characters.
+CHANGE = r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
+CHARACTERS_PER_CHANGE = 6
 #: A candidate is live-looking if no more owners hold it and, where repositories are known, no more of those.
 LIVE_OWNERS = 1
 LIVE_REPOSITORIES = 3
@@ -82,6 +86,7 @@ def candidate_spans(text: Column, base: Column) -> Column:
         lambda m: m["found"].rlike("[a-z]")
         & m["found"].rlike("[A-Z]")
         & m["found"].rlike("[0-9]")
+        & (F.regexp_count(m["found"], F.lit(CHANGE)) * CHARACTERS_PER_CHANGE >= F.length(m["found"]))
         & ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])),
     )
     spans = F.transform(
@@ -191,10 +196,11 @@ def listing(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest and list of spans, and how many are copied examples."""
     found = find_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, (name, *_) in enumerate(BASE_KINDS)
-    ]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(k).alias(f"n_{name}") for k, (name, *_) in enumerate(BASE_KINDS)]
     return found.select(
         "doc_id",
         *counts,
