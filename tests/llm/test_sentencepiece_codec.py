@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -36,13 +37,23 @@ def test_odd_texts(spark, library):
     assert codec.encode_documents(docs.limit(0), codec.default_model(), doc_id="ids").count() == 0
 
 
-def test_long_texts_are_cut_between_words(library):
+def test_words_are_forgotten_when_there_are_too_many(library, monkeypatch):
+    monkeypatch.setattr(codec, "WORDS_KEPT", 50)
     with open(codec.default_model(), "rb") as f:
         own = codec.Codec(f.read())
-    text = "some words  with double  spaces \n and lines " * 40
-    parts = own.segments(text, 100)
-    assert len(parts) > 10 and " ".join(parts) == text
-    assert [i for ids in own.tokenizer.encode_batch(parts, add_special_tokens=False) for i in ids.ids] == library.encode(text)
+    for k in range(0, 300, 60):
+        texts = [" ".join(f"word{i} \n  and{i}" for i in range(k, k + 60)) * 40, "", "word1  "]
+        assert own.encode(texts) == [library.encode(t) for t in texts]
+        assert len(own.known) < 400
+
+
+def test_check_of_the_round_trip(library):
+    with open(codec.default_model(), "rb") as f:
+        own = codec.Codec(f.read())
+    texts = [*ODD, "\ufffd", "wrong"]
+    ids = own.encode(texts[:-1]) + own.encode(["wrongly"])
+    found = own.gives_back(pa.array(ids, pa.list_(pa.int32())), pa.array(texts, pa.large_string())).to_pylist()
+    assert found == [a == b for a, b in zip(own.decode(ids), texts, strict=True)] and found.count(False) == 2
 
 
 def test_unigram_model_with_byte_fallback():

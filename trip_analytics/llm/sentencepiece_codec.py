@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
@@ -23,11 +26,13 @@ from trip_analytics.llm.words import text_chunks
 
 #: The character that stands for a space inside pieces.
 MARKER = "▁"
-#: Characters encoded at once for a text; longer texts are cut between words.
-SEGMENT_CHARACTERS = 1 << 17
+#: A word of a normalised text with the markers before it.
+WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
+#: Words whose ids a worker keeps; beyond that it starts anew.
+WORDS_KEPT = 1 << 19
 MODEL_NAME = "piece_bpe_32k.model"
 
-NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
+NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
 
 
@@ -125,8 +130,7 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
         steps.append(normalizers.Prepend(MARKER))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
     if splits_at_spaces(model):
-        word = Regex(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(word, "isolated")
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(WORD.pattern), "isolated")
     after = [decoders.Strip(" ", 1, 0)] if model.dummy_prefix else []
     tokenizer.decoder = decoders.Sequence(
         [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse(), *after]
@@ -138,36 +142,54 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
 
 
 class Codec:
-    """Encodes and decodes batches of texts with one SentencePiece model."""
+    """Encodes and decodes batches of texts with one SentencePiece model.
+
+    Where no piece reaches past a word, each different word is encoded once and its ids
+    are kept for later texts.
+    """
 
     def __init__(self, data: bytes, threads: int = 1):
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         model = parse_model(data)
         self.tokenizer = build_tokenizer(model)
-        self.can_cut = model.dummy_prefix and splits_at_spaces(model)
-
-    def segments(self, text: str, limit: int = SEGMENT_CHARACTERS) -> list[str]:
-        """Cut a long text at single spaces; the prefix of the next part stands for the space."""
-        parts, at = [], 0
-        while self.can_cut and len(text) - at > limit:
-            cut = text.rfind(" ", at + 1, at + limit)
-            while cut > at and (text[cut - 1].isspace() or text[cut + 1].isspace()):
-                cut = text.rfind(" ", at + 1, cut)
-            if cut <= at:
-                break
-            parts.append(text[at:cut])
-            at = cut + 1
-        return [*parts, text[at:]]
+        plain = model.dummy_prefix and not model.charsmap and not model.squeeze_spaces
+        self.normalize = _marked if plain else self.tokenizer.normalizer.normalize_str
+        self.words = WORD.findall if splits_at_spaces(model) else lambda text: [text] if text else []
+        self.encoder = build_tokenizer(model)  # of words that are normalised and split already
+        self.encoder.normalizer, self.encoder.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.Sequence([])
+        self.known: dict[str, list[int]] = {}
+        self.prefix = b" " if model.dummy_prefix else b""
+        self.pieces = pa.array([_piece_bytes(*p) for p in model.pieces], pa.binary())
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        parts = [self.segments(t) for t in texts]
-        found = iter(self.tokenizer.encode_batch_fast([p for ps in parts for p in ps], add_special_tokens=False))
-        return [[i for _ in ps for i in next(found).ids] for ps in parts]
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        words = [self.words(self.normalize(t)) for t in texts]
+        new = [w for w in dict.fromkeys(chain.from_iterable(words)) if w not in self.known]
+        found = self.encoder.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, (f.ids for f in found), strict=True))
+        return [list(chain.from_iterable(map(self.known.__getitem__, own))) for own in words]
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
+    def gives_back(self, ids: pa.ListArray, texts: pa.Array) -> pa.Array:
+        """Whether each list of ids decodes to its text, by comparing the pieces' bytes."""
+        pieces = pa.ListArray.from_arrays(ids.offsets, self.pieces.take(ids.values))
+        texts = texts.cast(pa.large_binary())
+        whole = pc.binary_join_element_wise(pa.scalar(self.prefix, pa.large_binary()), texts, pa.scalar(b"", pa.large_binary()))
+        return pc.equal(pc.binary_join(pieces, b"").cast(pa.large_binary()), pc.if_else(pc.equal(texts, b""), texts, whole))
+
+
+def _marked(text: str) -> str:
+    """What the normaliser makes of a text if it only marks spaces; quicker than calling it."""
+    return MARKER + text.replace(" ", MARKER) if text else text
+
+
+def _piece_bytes(piece: str, score: float, kind: int) -> bytes:
+    return bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(MARKER, " ").encode()
+
 
 @functools.lru_cache(maxsize=2)
 def _codec(data: bytes, threads: int = 1) -> Codec:
@@ -194,18 +216,16 @@ def encode_documents(
         codec = _codec(data, threads)
         for batch in batches:
             for first, piece in text_chunks(batch.column(1)):
-                texts = piece.to_pylist()
-                ids = codec.encode(texts)
-                same = [a == b for a, b in zip(codec.decode(ids), texts, strict=True)]
+                ids = codec.encode(piece.to_pylist())
                 sizes = np.array([len(i) for i in ids])
-                flat = pa.array(np.fromiter((i for one in ids for i in one), np.int32, int(sizes.sum())))
-                ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+                flat = pa.array(np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum())))
+                found = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), flat)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(first, len(texts)),
-                        pa.ListArray.from_arrays(ends, flat),
+                        batch.column(0).slice(first, len(piece)),
+                        found,
                         pa.array(sizes, pa.int64()),
-                        pa.array(same),
+                        codec.gives_back(found, piece),
                     ],
                     ["doc_id", "ids", "n_tokens", "round_trip"],
                 )
