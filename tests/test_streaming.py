@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from trip_analytics.operators.normalize import curate_trips
 from trip_analytics.plans.demand import trips_by_date
+from trip_analytics.sources.trips import read_table
 from trip_analytics.streaming import jobs as streams
+from trip_analytics.streaming import quiet
+from tests.helpers import assert_same_rows
 from tests.test_edge_trips import RAW_SCHEMA
 
 
@@ -123,3 +126,16 @@ def test_table_detail_of_a_streaming_sink_counts_data_files_only(spark, tmp_path
     row = table_detail(spark, table).first()
     assert os.path.isdir(os.path.join(table, "_spark_metadata"))
     assert row.num_files == len(data_files) and row.partition_columns == []
+
+
+def test_quiet_zones_with_late_trips(spark, small_dir, duck_small, tmp_path):
+    raw = read_table(spark, small_dir, "trip_records")
+    source, result = f"{tmp_path}/feed", f"{tmp_path}/quiet"
+    reports = []
+    for month in (6, 1, 12):  # months land out of order, so later ones correct earlier reports
+        part = raw.where((F.col("puMonth") <= month) & (F.col("puMonth") > {6: 1, 1: 0, 12: 6}[month]))
+        part.coalesce(2).write.mode("append").parquet(source)
+        quiet.start_quiet_zones(spark, source, raw.schema, result, f"{tmp_path}/checkpoint").awaitTermination()
+        reports.append(set(map(tuple, quiet.read_quiet_zones(spark, result).collect())))
+    assert reports[0] - reports[2]
+    assert_same_rows(quiet.read_quiet_zones(spark, result), duck_small, quiet.QUIET_ZONES_SQL)

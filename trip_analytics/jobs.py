@@ -32,6 +32,8 @@ from trip_analytics.operators.normalize import (
 )
 from trip_analytics.operators.ranking import preview
 from trip_analytics.plans import (
+    borders,
+    breaks,
     demand,
     deviations,
     duration,
@@ -44,9 +46,12 @@ from trip_analytics.plans import (
     reconcile,
     revenue,
     routes,
+    sketches,
+    travel,
+    vehicles,
     zones,
 )
-from trip_analytics.sources import tables
+from trip_analytics.sources import clustering, tables
 from trip_analytics.sources.files import file_count_for
 from trip_analytics.sources.files import table_detail as stored_table_detail
 from trip_analytics.sources.geojson import zone_features
@@ -305,6 +310,27 @@ def peak_active_trips(spark: SparkSession, root: str, table: str | None = None)
     return fleet.peak_active_trips(curated(spark, root, table))
 
 
+def least_taxis_per_day(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return fleet.least_taxis_per_day(curated(spark, root, table))
+
+
+def demand_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Steady periods of each zone's demand and prices, from the landed monthly files under ``root``."""
+    return breaks.demand_breaks(ingest_monthly_files(spark, root))
+
+
+def zone_importance(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return travel.zone_importance(curated(spark, root, table), zone_lookup(spark, root))
+
+
+def zone_communities(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return travel.zone_communities(curated(spark, root, table))
+
+
+def zone_profiles(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return travel.zone_profiles(curated(spark, root, table))
+
+
 def zone_pair_duration_outliers(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     return deviations.zone_pair_duration_outliers(curated(spark, root, table))
 
@@ -377,6 +403,29 @@ def route_counts_all(spark: SparkSession, root: str, table: str | None = None) -
     return routes.route_counts_all(curated(spark, root, table), zone_lookup(spark, root))
 
 
+def zone_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    return borders.zone_neighbours(read_table(spark, root, "zone_shapes"))
+
+
+def zone_source_match(spark: SparkSession, root: str) -> DataFrame:
+    return borders.zone_source_match(read_table(spark, root, "zone_shapes"), read_table(spark, root, "zone_geojson"))
+
+
+# Older trips that name the vehicle
+
+
+def locate_trips(spark: SparkSession, root: str) -> DataFrame:
+    return vehicles.locate_trips(read_table(spark, root, "vehicle_trips"), read_table(spark, root, "zone_shapes"))
+
+
+def driver_shift_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return vehicles.driver_shift_estimates(read_table(spark, root, "vehicle_trips"))
+
+
+def next_fare_wait(spark: SparkSession, root: str) -> DataFrame:
+    return vehicles.next_fare_wait(read_table(spark, root, "vehicle_trips"), read_table(spark, root, "zone_shapes"))
+
+
 # Jobs that store tables
 
 
@@ -427,6 +476,22 @@ def compact_trips(spark: SparkSession, root: str, files: int = 8, small_files: i
     return tables.compact(spark, src, new_location(spark, "curated-compacted"), files=files)
 
 
+def two_key_clustering(spark: SparkSession, root: str, path: str | None = None, files: int = clustering.FILES) -> DataFrame:
+    """Store the curated table by zone and time at ``path``, by default a fresh shared location; what each file spans."""
+    path = path or new_location(spark, "curated-by-zone-and-time")
+    clustering.write_by_zone_and_time(ingest_trips(spark, root), path, files)
+    return clustering.file_ranges(spark, path)
+
+
+def stored_daily_sketches(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store a summary of each day's trips, those of the last month again as when late trips have come in,
+    and give monthly figures from the stored summaries alone."""
+    path = path or new_location(spark, "daily-summaries")
+    sketches.store_summaries(curated(spark, root), path, load=0)
+    sketches.store_summaries(curated_between(spark, root, "2019-12-01", DEFAULT_END), path, load=1)
+    return sketches.monthly_figures(sketches.read_summaries(spark, path))
+
+
 def table_detail(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """One row about the stored curated table; without ``table`` it is built first."""
     if table is None:
@@ -514,6 +579,10 @@ TRIP_REPORTS = (
     dropoff_zone_classes,
     borough_flows,
     peak_active_trips,
+    least_taxis_per_day,
+    zone_importance,
+    zone_communities,
+    zone_profiles,
     zone_pair_duration_outliers,
     route_detours,
     fare_estimates,

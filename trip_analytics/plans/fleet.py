@@ -1,4 +1,4 @@
-"""Trips under way at the same moment."""
+"""How many taxis the trips of a day need."""
 
 from __future__ import annotations
 
@@ -42,7 +42,57 @@ def peak_active_trips(trips: DataFrame, longest: int = DAY_SECONDS) -> DataFrame
     )
 
 
+def least_taxis_per_day(trips: DataFrame, longest: int = DAY_SECONDS) -> DataFrame:
+    """``date, trips, least_taxis``: the fewest taxis that could have driven the trips picked up on
+    each date, if a taxi takes its next passenger where it dropped the last one.
+
+    A zone needs as many taxis of its own as its pickups ever exceed the dropoffs there so
+    far; any pairing of dropoffs with later pickups gives the same number.  So running balances per zone
+    tell it without pairing trips.  Trips without a zone, of no or negative duration and longer
+    than ``longest`` seconds are left out.
+    """
+    ends = ("pickup", "dropoff")
+    kept = trips.where((trip_duration() > 0) & (trip_duration() <= longest)).where(
+        " AND ".join(f"{end}_location_id IS NOT NULL" for end in ends)
+    )
+    moves = [
+        F.struct(F.col(f"{end}_location_id").alias("zone"), F.col(f"{end}_datetime").alias("at"), F.lit(by).alias("change"))
+        for end, by in zip(ends, (1, -1), strict=True)
+    ]
+    net = (
+        kept.select(F.to_date("pickup_datetime").alias("date"), F.inline(F.array(*moves)))
+        .groupBy("date", "zone", "at")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("trips"))
+    )
+    so_far = Window.partitionBy("date", "zone").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    zones = (
+        net.withColumn("missing", F.sum("change").over(so_far))
+        .groupBy("date", "zone")
+        .agg(F.sum("trips").alias("trips"), F.greatest(F.lit(0), F.max("missing")).alias("taxis"))
+    )
+    return zones.groupBy("date").agg(F.sum("trips").alias("trips"), F.sum("taxis").alias("least_taxis"))
+
+
 # Reference SQL (DuckDB, over the ``trip_records`` view).
+LEAST_TAXIS_PER_DAY_SQL = CURATED_TRIPS_SQL + """
+, k AS (
+  SELECT CAST(pickup_datetime AS DATE) AS date, * FROM trips
+  WHERE epoch(dropoff_datetime) - epoch(pickup_datetime) > 0 AND epoch(dropoff_datetime) - epoch(pickup_datetime) <= 86400
+    AND pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL
+)
+, e AS (
+  SELECT date, pickup_location_id AS zone, pickup_datetime AS moment, 1 AS change FROM k
+  UNION ALL SELECT date, dropoff_location_id, dropoff_datetime, -1 FROM k
+)
+, b AS (
+  SELECT date, zone, change, sum(change) OVER (PARTITION BY date, zone ORDER BY moment) AS missing FROM e
+)
+, z AS (
+  SELECT date, zone, count(*) FILTER (change > 0) AS trips, greatest(0, max(missing)) AS taxis FROM b GROUP BY 1, 2
+)
+SELECT date, CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(taxis) AS BIGINT) AS least_taxis FROM z GROUP BY 1
+"""
+
 PEAK_ACTIVE_TRIPS_SQL = CURATED_TRIPS_SQL + """
 , k AS (
   SELECT pickup_datetime AS p, dropoff_datetime AS d FROM trips

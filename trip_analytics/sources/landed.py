@@ -10,13 +10,11 @@ schemas, not the number of files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from trip_analytics.operators.normalize import CANONICAL_SCHEMA, LANDED_COLUMNS, curate_trips, normalize_trips
 from trip_analytics.sources.files import file_inventory
@@ -24,9 +22,8 @@ from trip_analytics.sources.files import file_inventory
 # File name of a monthly landed file; the month is the publication month.
 MONTH_FILE_PATTERN = r"yellow_tripdata_(\d{4})-(\d{2})"
 
-
-# Bytes from a file's end that hold its footer.
-FOOTER_BYTES = 8 << 20
+# Footers that are read at the same time.
+FOOTERS_AT_ONCE = 16
 
 
 def _month_key(year: int, month: int) -> int:
@@ -51,27 +48,11 @@ def landed_files(spark: SparkSession, root: str, first: str, last: str) -> DataF
     return inv.where(F.col("path").endswith(".parquet") & in_month_range(F.col("path"), first, last))
 
 
-def file_schemas(files: DataFrame) -> DataFrame:
-    """``path, place, column, type``: each column of Parquet files as stored.
-
-    ``files`` is a listing of Spark's ``binaryFile`` source with ``path``,
-    ``length`` and ``content``.  Each file's footer is read on the executor that
-    holds it; only the end of the file leaves the scan.
-    """
-    start = F.greatest(F.col("length") - FOOTER_BYTES, F.lit(0)) + 1
-    tails = files.select("path", F.col("content").substr(start.cast("int"), F.lit(FOOTER_BYTES)).alias("tail"))
-
-    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, tail in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                schema = pq.read_schema(pa.BufferReader(tail.as_buffer()))
-                types = [from_arrow_type(t, prefer_timestamp_ntz=True).simpleString() for t in schema.types]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([path] * len(types)), pa.array(range(len(types)), pa.int32()), pa.array(schema.names), pa.array(types)],
-                    ["path", "place", "column", "type"],
-                )
-
-    return tails.mapInArrow(columns, "path string, place int, column string, type string")
+def file_schemas(spark: SparkSession, paths: list[str]) -> dict[str, StructType]:
+    """Each Parquet file's columns as stored.  Spark reads only the footers, whatever the size of
+    the files; several are read at a time."""
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return dict(zip(paths, pool.map(lambda path: spark.read.parquet(path).schema, paths), strict=True))
 
 
 def read_landed_paths(
@@ -85,11 +66,11 @@ def read_landed_paths(
     physical schema, each group is read and normalised on its own, and the
     groups are unioned.  With ``start`` and ``end`` only pickups in
     ``[start, end)`` are kept, pushed to each group's scan."""
-    columns = file_schemas(spark.read.format("binaryFile").load(paths))
-    layout = F.array_sort(F.collect_list(F.struct("place", "column", "type"))).alias("layout")
-    groups = columns.groupBy("path").agg(layout).groupBy("layout").agg(F.collect_list("path").alias("paths"))
+    groups: dict[str, list[str]] = {}
+    for path, schema in file_schemas(spark, sorted(paths)).items():
+        groups.setdefault(schema.simpleString(), []).append(path)
     out = None
-    for group in sorted(sorted(r["paths"]) for r in groups.select("paths").collect()):
+    for group in groups.values():
         raw = spark.read.parquet(*group)
         part = normalize_trips(raw, names) if start is None or end is None else curate_trips(raw, start, end, names)
         out = part if out is None else out.unionByName(part)
@@ -108,7 +89,7 @@ def read_months(
     """Canonical trips from the landed files of ``first`` .. ``last``
     (inclusive, ``YYYY-MM``), each schema group normalised before the union.
 
-    Only the file paths (one per landed data file) come to the driver, to
+    Only the paths and column types of the landed data files come to the driver, to
     plan one scan per distinct schema.
     """
     paths = [r["path"] for r in landed_files(spark, root, first, last).orderBy("path").collect()]
@@ -122,16 +103,20 @@ def month_file_schemas(spark: SparkSession, root: str, names: dict[str, str] = L
     needs_cast``: how each landed monthly file under ``root`` stores its columns,
     and which canonical column each one fills (NULL if none).  A file delivered
     with several types has a row for each."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(root)
-    month_file = F.regexp_extract("path", rf"{MONTH_FILE_PATTERN}[^/]*", 0).alias("source_file")
-    stored = file_schemas(files).select(month_file, "column", F.upper("type").alias("stored_type"))
+    month_file = F.regexp_extract("path", rf"{MONTH_FILE_PATTERN}[^/]*", 0)
+    files = file_inventory(spark, root, recursive=True).where(F.col("path").endswith(".parquet") & (month_file != ""))
+    names_of = {r["path"]: r["source_file"] for r in files.select("path", month_file.alias("source_file")).collect()}
+    columns = {
+        (names_of[path], field.name, field.dataType.simpleString().upper())
+        for path, schema in file_schemas(spark, list(names_of)).items()
+        for field in schema
+    }
+    stored = spark.createDataFrame(sorted(columns), "source_file string, column string, stored_type string")
     targets = {source.lower(): name for name, source in names.items()}
     used = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
     types = F.create_map(*[F.lit(x) for f in CANONICAL_SCHEMA for x in (f.name, f.dataType.simpleString().upper())])
     return (
-        stored.where("source_file <> ''")
-        .distinct()
-        .withColumn("target_column", F.try_element_at(used, F.lower("column")))
+        stored.withColumn("target_column", F.try_element_at(used, F.lower("column")))
         .withColumn("target_type", F.try_element_at(types, F.col("target_column")))
         .withColumn("needs_cast", F.col("stored_type") != F.col("target_type"))
     )
