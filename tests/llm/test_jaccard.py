@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from trip_analytics.llm import jaccard
 
 
@@ -88,3 +90,13 @@ def test_recall_on_stored_documents(spark, small_dir):
 def test_empty_table(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string").limit(0)
     assert jaccard.similar_documents(docs).count() == 0
+
+
+def test_one_of_each_group_keeps_columns_of_any_name(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(2, text, 1, "a"), (1, text + " more", 2, "b"), (3, "other words here", 3, None), (4, None, 4, "d"), (5, " ", 5, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, text_key string").withColumn("no_id", F.lit(True))
+    docs = docs.withColumn("document", F.lit(0)).withColumn("_text", F.lit("x")).withColumn("root", F.lit(1))
+    kept = jaccard.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r)[:4] for r in kept.collect()) == rows[1:]

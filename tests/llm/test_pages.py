@@ -58,6 +58,33 @@ def test_long_advertisement_beside_a_short_article():
     assert pages.main_text(f'<div class="ad">{PARAGRAPHS}</div><article><h1>River rises, again.</h1></article>') == "River rises, again."
 
 
+@pytest.mark.parametrize("icon", ['<svg class="i" width="9"/>', "<svg><path d='M0'/></svg>", '<svg viewBox="0 0 9 9" />'])
+def test_icons_before_the_article(icon):
+    assert pages.main_text(f"<body>{icon}<article><h1>{icon}River rises</h1>{PARAGRAPHS}</article></body>") == TEXT
+
+
+def test_content_beside_an_article_element():
+    page = f"<body><nav>{MENU}</nav><article><h1>River rises</h1>{PARAGRAPHS}</article><div><p>{BODY[0]}</p><p>{BODY[1]}</p></div></body>"
+    assert pages.main_text(page) == f"{TEXT} {BODY[0]} {BODY[1]}"
+
+
+OTHERS = ["reader-comments", "user-comments", "postComments", "comment-body", "discussion", "cookie-message", "ad-slot"]
+
+
+@pytest.mark.parametrize("name", OTHERS)
+def test_parts_named_as_no_article(name):
+    """Comments and notices as long as a paragraph, beside the article and inside it."""
+    other = f'<div class="{name}"><p>I was there, and it was much worse than that, believe me.</p></div>'
+    assert pages.main_text(f"<body><div class='text'><h1>River rises</h1>{PARAGRAPHS}</div>{other}</body>") == TEXT
+    assert pages.main_text(f"<body><article><h1>River rises</h1>{PARAGRAPHS}{other}</article></body>") == TEXT
+
+
+def test_comments_as_articles_and_text_not_shown():
+    comment = "<article class='comment'><p>I was there, and it was much worse than that, believe me.</p></article>"
+    draft = "<div style='color:red; display: none'><p>This was an earlier draft, which nobody should read.</p></div>"
+    assert pages.main_text(f"<main><h1>River rises</h1>{PARAGRAPHS}{draft}{comment * 2}</main>") == TEXT
+
+
 ENTRY = "Gauge of the upper town, read at noon"
 PARTS = {
     "two sections": f"<div>{PARAGRAPHS * 2}</div><div>{PARAGRAPHS}</div>",

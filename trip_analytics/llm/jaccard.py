@@ -254,17 +254,17 @@ def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     found = similar_documents(docs, doc_id, text).where("root IS NOT NULL")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    stay = found.groupBy("root").agg(F.min(order).alias("_stay")).select("_stay")
+    stay = found.groupBy("root").agg(F.min(order).alias("stay")).select("stay.*")
     has_words = F.coalesce(F.col(text).rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
-    id_key, text_key = F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)), F.xxhash64(text)
-    worded = docs.where(has_words).withColumns({"_no_id": F.col(doc_id).isNull(), "_id": id_key, "_text": text_key})
-    chosen = stay.select(
-        F.col("_stay.no_id").alias("_no_id"),
-        F.coalesce("_stay.doc_id", F.lit(-1)).alias("_id"),
-        F.col("_stay.text_key").alias("_text"),
+    id_key = F.col(doc_id).cast("long")
+    # the document stays in one column, so that its own names can't clash with the keys
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    worded = docs.where(has_words).select(
+        F.col(doc_id).isNull().alias("no_id"), F.coalesce(id_key, F.lit(-1)).alias("doc_id"), F.xxhash64(text).alias("text_key"), whole
     )
-    keys = ["_no_id", "_id", "_text"]
-    once = worded.join(chosen, keys, "left_semi").dropDuplicates(keys).drop(*keys)
+    keys = ["no_id", "doc_id", "text_key"]
+    chosen = stay.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
+    once = worded.join(chosen, keys, "left_semi").dropDuplicates(keys).select("document.*")
     return once.unionByName(docs.where(~has_words))
 
 

@@ -26,8 +26,6 @@ from trip_analytics.llm.words import text_chunks
 THRESHOLD = 0.5
 #: Weights of a block and its neighbours in the smoothed ratios.
 KERNEL = (0.15, 0.2, 0.3, 0.2, 0.15)
-#: Share of a page's content that must be in article and main elements for them to decide.
-HELD = 0.6
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,30 +39,30 @@ NO_ARTICLE = frozenset("head nav footer aside menu button select dialog noscript
 #: Start tags that end an open element of these names, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = frozenset("article main section div table td ul ol dl body html blockquote".split())
-#: Words that name a part outside the article, as a whole class or id or joined to each other and to ``PLACE_WORDS``.
+#: Words that name a part outside the article, at either end of a class or id such as ``reader-comments`` or
+#: ``ad-slot``.  They are a hint only: a part with most of the page's content stays.
 NO_ARTICLE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice "
     "alert popup modal newsletter subscribe subscription share sharing social related recommended sidebar widget nav "
-    "navbar navigation menu breadcrumb breadcrumbs pagination pager footer masthead comment comments disqus respond reply "
-    "replies login signup search toolbar copyright".split()
-)
-PLACE_WORDS = frozenset(
-    "top bottom left right main site page global primary secondary box bar list item items area block container wrapper "
-    "wrap inner outer section links buttons form".split()
+    "navbar navigation menu breadcrumb breadcrumbs pagination pager footer masthead comment comments discussion disqus "
+    "respond reply replies login signup search toolbar copyright".split()
 )
+#: Words that turn such a name into one of the page's layout, as in ``no-sidebar``.
+LAYOUT_WORDS = frozenset("no not without with has have hide show layout".split())
 #: Of these names, those that an article's section may have as its id because its heading says so.
 HEADING_WORDS = frozenset(
-    "advertising promotion consent notice alert subscription sharing navigation menu search copyright".split()
+    "advertising promotion consent notice alert subscription sharing navigation menu search copyright discussion".split()
 )
 NO_ARTICLE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|textarea|svg|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*+(?<=/)>|<(script|style|template|textarea|svg|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>|<[a-z/!?][^>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
 #: Any attribute with its value, so that no name is found within another name or a value.
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++)))?")
+NOT_SHOWN = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
 
 
@@ -94,9 +92,9 @@ class Block:
 
 @functools.lru_cache(maxsize=1 << 14)
 def _outside_article(name: str) -> bool:
-    """Whether a whole class or id names a part outside the article: ``site-footer`` does, ``no-sidebar`` does not."""
-    words = set(re.findall(r"[^\W\d_]+", name.lower()))
-    return bool(words & NO_ARTICLE_NAMES) and words <= NO_ARTICLE_NAMES | PLACE_WORDS
+    """Whether a class or id names a part outside the article: ``site-footer`` does, ``no-sidebar`` does not."""
+    words = re.findall(r"[^\W\d_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
+    return bool(words) and bool({words[0], words[-1]} & NO_ARTICLE_NAMES) and not LAYOUT_WORDS.intersection(words)
 
 
 def _open(name: str, attributes: str, parent: Element) -> Element:
@@ -113,8 +111,10 @@ def _open(name: str, attributes: str, parent: Element) -> Element:
         or (name == "header" and not _inside(parent, ("article", "main")))
         or role in NO_ARTICLE_ROLES
         or "hidden" in found
+        or NOT_SHOWN.search(found.get("style", "")) is not None
     )
-    doubtful = name == "form" or role == "form" or (named and name not in ("article", "main", "body", "html"))
+    whole = name in ("main", "body", "html") or (name == "article" and not _inside(parent, ("article", "main")))
+    doubtful = name == "form" or role == "form" or (named and not whole)
     label = name + "".join(f".{n}" for n in sorted(names))
     return Element(name, parent, f"{parent.path}/{label}", parent.article and not other, doubtful)
 
@@ -212,8 +212,8 @@ def _content(blocks: list[Block], texts: list[str], scores: list[float]) -> list
 
 
 def _named(element: Element) -> Element | None:
-    """The article or main element that an element is or stands in."""
-    return next((e for e in _within(element) if e.name in ("article", "main")), None)
+    """The outermost article or main element that an element is or stands in."""
+    return next((e for e in reversed(list(_within(element))) if e.name in ("article", "main")), None)
 
 
 def _excluded(blocks: list[Block], texts: list[str], scores: list[float]) -> set[int]:
@@ -238,13 +238,12 @@ def _excluded(blocks: list[Block], texts: list[str], scores: list[float]) -> set
     return {e for e in doubtful if held[e] <= half or (with_named and e not in with_named)}
 
 
-def _article_elements(blocks: list[Block], texts: list[str], scores: list[float]) -> set[int]:
-    """The article and main elements with content if most of it is there, or else the smallest element that holds all."""
-    content = _content(blocks, texts, scores)
-    named = {i: _named(blocks[i].element) for i in content}
-    inside = sum(len(texts[i]) for i in content if named[i])
-    if content and inside >= HELD * sum(len(texts[i]) for i in content):
-        return {id(e) for e in named.values() if e}
+def _article(blocks: list[Block], content: list[int]) -> set[int]:
+    """The elements that belong to the article as a whole, from its ``content``: the article and main elements
+    with some of it, or else the smallest element that holds all."""
+    named = {id(e) for i in content if (e := _named(blocks[i].element))}
+    if named:
+        return named
     shared: list[Element] = []
     for n, i in enumerate(content):
         above = list(_within(blocks[i].element))[::-1]
@@ -253,16 +252,19 @@ def _article_elements(blocks: list[Block], texts: list[str], scores: list[float]
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page: its blocks in order, joined by one space."""
+    """The article of a page: its blocks in order, joined by one space.
+
+    Content beside an article element stays too, if its own tag path scores enough."""
     blocks = [b for b in blocks_of(page or "") if b.parts]
     texts = [_text(b) for b in blocks]
     blocks, texts = [b for b, t in zip(blocks, texts, strict=True) if t], [t for t in texts if t]
     scores = block_scores(blocks, texts)
     excluded = _excluded(blocks, texts, scores)
     part = [b.element.article and not any(id(e) in excluded for e in _within(b.element)) for b in blocks]
-    article = _article_elements(blocks, texts, [s if p else 0.0 for s, p in zip(scores, part, strict=True)])
+    content = _content(blocks, texts, [s if p else 0.0 for s, p in zip(scores, part, strict=True)])
+    article, chosen = _article(blocks, content), set(content)
     return " ".join(
-        t for b, t, p in zip(blocks, texts, part, strict=True) if p and any(id(e) in article for e in _within(b.element))
+        texts[i] for i, b in enumerate(blocks) if part[i] and (i in chosen or any(id(e) in article for e in _within(b.element)))
     )
 
 
