@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trip_analytics.functions.time import duration_seconds, to_whole_second
 from trip_analytics.operators.areas import with_zones, zone_cells, zone_polygons
 from trip_analytics.plans.fleet import DAY_SECONDS
+from trip_analytics.storage import materialize_small
 
 #: A vehicle without a passenger for so many seconds has ended its shift.
 SHIFT_BREAK_SECONDS = 7200
@@ -19,7 +20,7 @@ SHIFT_BREAK_SECONDS = 7200
 def locate_trips(trips: DataFrame, shapes_raw: DataFrame, ends: tuple[str, ...] = ("pickup", "dropoff")) -> DataFrame:
     """All rows and columns of ``trips``, with ``pickup_location_id`` and ``dropoff_location_id``: the
     zone that holds each end, the lowest id if several do and NULL if none does."""
-    cells = zone_cells(zone_polygons(shapes_raw))
+    cells = materialize_small(zone_cells(zone_polygons(shapes_raw)))
     for end in ends:
         trips = with_zones(trips, cells, f"{end}_longitude", f"{end}_latitude", f"{end}_location_id").withColumn(
             f"{end}_location_id", F.array_min(f"{end}_location_id").cast("double")
