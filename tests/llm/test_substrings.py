@@ -56,12 +56,25 @@ def test_equals_brute_force(spark, size, seed):
     assert sorted(map(tuple, got.collect()), key=str) == brute_force(rows, size)
 
 
+def test_buckets_follow_the_text(spark, monkeypatch):
+    few, many = (substrings.buckets_and_partitions(n << 30, 200) for n in (1, 1000))
+    assert few == (400, 200)
+    assert many[0] * substrings.BUCKET_BYTES >= 1000 << 30
+    assert many[0] <= many[1] * substrings.BUCKETS_AT_MOST
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 60)
+    monkeypatch.setattr(substrings, "BUCKETS_AT_MOST", 4)
+    rows = made_up_rows(3)
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)
+    got = substrings.remove_repeated_passages(docs, window_words=8, digest=True)
+    assert sorted(map(tuple, got.collect()), key=str) == brute_force(rows, 8)
+
+
 def test_hot_passages_travel_by_window(spark, monkeypatch):
     monkeypatch.setattr(substrings, "HOT_SHARE", 0.0)
     rows = [(i, f"w{i} v{i} " + " ".join(f"p{k}" for k in range(30)) + f" u{i}" * (i % 4)) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
     keyed = substrings._keys(docs, "doc_id", "text")
-    assert len(substrings.hot_minimisers(keyed, 20))
+    assert len(substrings.hot_minimisers(keyed, 20, keyed.count()))
     got = substrings.remove_repeated_passages(docs, digest=True)
     assert sorted(map(tuple, got.collect()), key=str) == brute_force(rows, 20)
 

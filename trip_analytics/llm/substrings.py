@@ -16,6 +16,7 @@ of their own.  The sample decides only where a window is compared.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,11 @@ from trip_analytics.llm.words import Words, gram_hashes, gram_rows, mix, text_ch
 WINDOW_WORDS = 20
 #: Words of the groups whose hashes compete to be a window's minimiser.
 GROUP_WORDS = 3
-#: Buckets for each shuffle partition of the session.
-BUCKETS_PER_PARTITION = 2
+#: A bucket is compared in memory, so their number follows the bytes of text.  There are
+#: at least so many for each shuffle partition of the session, to keep all of them busy.
+BUCKET_BYTES, BUCKETS_PER_PARTITION = 8 << 20, 2
+#: Buckets that one task compares, one after another, where the session has too few partitions.
+BUCKETS_AT_MOST = 16
 #: Text that is packed at once.
 PACK_BYTES = 12 << 20
 #: Texts sampled to find hot minimisers, and the share of them that makes one hot.
@@ -223,9 +227,14 @@ def _keys(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     )
 
 
-def hot_minimisers(keyed: DataFrame, size: int) -> np.ndarray:
-    """Minimisers in more than ``HOT_SHARE`` of a bounded sample of the texts."""
-    total = keyed.count()
+def buckets_and_partitions(text_bytes: int, session_partitions: int) -> tuple[int, int]:
+    """How many buckets the windows of so much text are dealt to, and how many partitions hold them."""
+    buckets = max(BUCKETS_PER_PARTITION * session_partitions, math.ceil(text_bytes / BUCKET_BYTES))
+    return buckets, max(session_partitions, math.ceil(buckets / BUCKETS_AT_MOST))
+
+
+def hot_minimisers(keyed: DataFrame, size: int, total: int) -> np.ndarray:
+    """Minimisers in more than ``HOT_SHARE`` of a bounded sample of the ``total`` texts."""
     sample = keyed.select("text").sample(min(1.0, SAMPLE_TEXTS / max(1, total)), seed=7)
 
     def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,8 +257,10 @@ def hot_minimisers(keyed: DataFrame, size: int) -> np.ndarray:
 def repeated_ranges(keyed: DataFrame, size: int) -> DataFrame:
     """Word ranges (first, last exclusive) of each text that an earlier window repeats."""
     spark = keyed.sparkSession
-    buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_minimisers(keyed, size)
+    total, text_bytes = keyed.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    session_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets, partitions = buckets_and_partitions(text_bytes, session_partitions)
+    hot = hot_minimisers(keyed, size, total)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,6 +275,8 @@ def repeated_ranges(keyed: DataFrame, size: int) -> DataFrame:
         return pa.concat_tables([done, pa.Table.from_batches([_ranges_batch(_repeated_in_bucket(blobs, size))])])
 
     packed = keyed.select("doc_key", "text_key", "text").mapInArrow(pack, PACKED_SCHEMA)
+    if partitions > session_partitions:
+        packed = packed.repartition(partitions, "bucket")
     return packed.groupBy("bucket").applyInArrow(compare, RANGE_SCHEMA)
 
 
