@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from trip_analytics.llm import links, vectors
 
@@ -66,6 +67,29 @@ def test_large_buckets_are_cut_into_cells(spark, monkeypatch):
     assert sorted(((r["vec_id"], r["n_links"], r["component_id"]) for r in got), key=str) == brute_force(rows)
 
 
+def test_large_tables_have_more_projections(spark, monkeypatch):
+    assert [vectors.scheme_for(n)[0] for n in (0, 50_000, 1_000_000, 10**8)] == [128, 128, 512, 4096]
+    monkeypatch.setattr(vectors, "CHANCE_MEETINGS", 1e-4)
+    assert vectors.scheme_for(300)[0] > 128
+    rows = made_up_vectors()
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vectors.near_duplicate_vectors(table).collect()
+    assert sorted(((r["vec_id"], r["n_links"], r["component_id"]) for r in got), key=str) == brute_force(rows)
+
+
+@pytest.mark.parametrize(("directions", "extremes"), vectors.SCHEMES)
+def test_close_vectors_share_a_bucket(directions, extremes):
+    rng = np.random.default_rng(8)
+    one, other = rng.normal(size=(2, 1500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.95 * one + np.sqrt(1 - 0.95**2) * other
+    a, b = (vectors.extreme_ends(v, directions, extremes) for v in (one, near))
+    shared = (a[:, :, None] == b[:, None, :]).sum((1, 2))
+    assert (shared >= vectors.SHARED).mean() >= 0.98
+
+
 def test_recall_on_stored_embeddings(spark, medium_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{medium_dir}/embeddings.parquet").select("vec_id", "embedding").collect()]
     got = vectors.embedding_groups(spark, medium_dir).collect()

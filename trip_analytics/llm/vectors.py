@@ -11,7 +11,7 @@ their exact cosine.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -22,17 +22,21 @@ from pyspark.sql import functions as F
 from trip_analytics.llm.links import Judge, Prepare, links_in_buckets, shared_buckets, stored, with_groups
 
 LEAST_COSINE = 0.95
-#: Projections whose extremes choose the buckets.
-DIRECTIONS = 128
-#: Most extreme projections kept for a vector, and how many of them name a bucket.
-#: Two vectors at cosine 0.95 share three of seven in 99 % of cases.
-EXTREMES, SHARED = 7, 3
+#: So many of a vector's most extreme projections name a bucket.
+SHARED = 3
+#: Numbers of projections, and how many of the most extreme ones are kept of each vector.
+#: In each row, two vectors at cosine 0.95 share ``SHARED`` of them in 99 % of cases.
+SCHEMES = ((128, 7), (256, 8), (512, 9), (1024, 9), (2048, 10), (4096, 10), (8192, 11))
+#: Unrelated vectors that a vector may be compared with on average.
+CHANCE_MEETINGS = 40
+#: Projections that are held at once.
+PROJECTIONS_AT_ONCE = 1 << 22
 #: Projections in which collisions are counted.
 COUNTED = 16
 #: Share of pairs at the least cosine that may miss the count.
 MISSED = 0.001
 
-NODE_SCHEMA = "node long, weight long, first_id long, vector array<double>, marks array<long>, buckets array<long>"
+NODE_SCHEMA = "node long, weight long, first_id long, vector array<double>, ends array<short>, buckets array<long>"
 
 
 def _projections(dimensions: int, count: int, seed: int) -> np.ndarray:
@@ -51,25 +55,35 @@ def window_and_count(cosine: float) -> tuple[float, int]:
         least += 1
 
 
-def _marked(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bit marks of each vector's extreme projections, and the buckets they name.
+def scheme_for(vectors: int) -> tuple[int, int]:
+    """The fewest projections, and extremes kept, with which so many vectors seldom meet by chance."""
+    for directions, extremes in SCHEMES:
+        if vectors * math.comb(extremes, SHARED) ** 2 <= CHANCE_MEETINGS * math.comb(2 * directions, SHARED):
+            break
+    return directions, extremes
 
-    A projection has two ends, so 2 x ``DIRECTIONS`` bits.  A bucket is the sorted
-    numbers of ``SHARED`` ends, as one number together with the dimensions.
-    """
-    far = vectors @ _projections(vectors.shape[1], DIRECTIONS, 1)
-    ends = np.argpartition(-np.abs(far), EXTREMES, axis=1)[:, :EXTREMES]
-    ends = np.sort(ends + DIRECTIONS * (np.take_along_axis(far, ends, 1) < 0), axis=1)
-    marks = np.zeros((len(vectors), 2 * DIRECTIONS // 64), np.uint64)
-    for k in range(EXTREMES):
-        marks[np.arange(len(vectors)), ends[:, k] // 64] |= np.uint64(1) << (ends[:, k] % 64).astype(np.uint64)
+
+def extreme_ends(vectors: np.ndarray, directions: int, extremes: int) -> np.ndarray:
+    """Sorted numbers of the ends at which each vector lies farthest out; a projection has two ends."""
+    lines = _projections(vectors.shape[1], directions, 1)
+    found = [np.empty((0, extremes), np.int64)]
+    rows = max(1, PROJECTIONS_AT_ONCE // directions)
+    for first in range(0, len(vectors), rows):
+        far = vectors[first : first + rows] @ lines
+        ends = np.argpartition(-np.abs(far), extremes, axis=1)[:, :extremes]
+        found.append(np.sort(ends + directions * (np.take_along_axis(far, ends, 1) < 0), axis=1))
+    return np.concatenate(found)
+
+
+def _buckets(ends: np.ndarray, directions: int, dimensions: int) -> np.ndarray:
+    """The buckets of each vector: any ``SHARED`` of its ends, as one number together with the dimensions."""
     buckets = []
-    for chosen in combinations(range(EXTREMES), SHARED):
-        number = np.full(len(vectors), vectors.shape[1], np.int64)
+    for chosen in combinations(range(ends.shape[1]), SHARED):
+        number = np.full(len(ends), dimensions, np.int64)
         for k in chosen:
-            number = number * (2 * DIRECTIONS) + ends[:, k]
+            number = number * (2 * directions) + ends[:, k]
         buckets.append(number)
-    return marks.view(np.int64), np.stack(buckets, 1)
+    return np.stack(buckets, 1)
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -82,32 +96,34 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).flatten().to_numpy().reshape(len(column), -1)
 
 
-def _prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scale vectors to length one and add their marks and buckets."""
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        sizes = table["vector"].combine_chunks().value_lengths().to_numpy()
-        for size in np.unique(sizes):
-            part = table.filter(pa.array(sizes == size))
-            raw = _matrix(part["vector"])
-            raw = raw / np.abs(raw).max(1, keepdims=True)
-            unit = raw / np.linalg.norm(raw, axis=1, keepdims=True)
-            marks, buckets = _marked(unit)
-            kept = [part[c].combine_chunks() for c in ("node", "weight", "first_id")]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, _lists(unit), _lists(marks), _lists(buckets)],
-                ["node", "weight", "first_id", "vector", "marks", "buckets"],
-            )
-
-
-def _comparison(least_cosine: float) -> Prepare:
+def _preparing(directions: int, extremes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scales vectors to length one and adds their extreme ends and buckets."""
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            sizes = table["vector"].combine_chunks().value_lengths().to_numpy()
+            for size in np.unique(sizes):
+                part = table.filter(pa.array(sizes == size))
+                raw = _matrix(part["vector"])
+                raw = raw / np.abs(raw).max(1, keepdims=True)
+                unit = raw / np.linalg.norm(raw, axis=1, keepdims=True)
+                ends = extreme_ends(unit, directions, extremes)
+                kept = [part[c].combine_chunks() for c in ("node", "weight", "first_id")]
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, _lists(unit), _lists(ends.astype(np.int16)), _lists(_buckets(ends, directions, int(size)))],
+                    ["node", "weight", "first_id", "vector", "ends", "buckets"],
+                )
+
+    return prepare
+
+
+def _comparison(least_cosine: float, directions: int) -> Prepare:
     half, enough = window_and_count(least_cosine)
 
     def prepare(records: pa.Table) -> Judge:
-        marks = _matrix(records["marks"]).view(np.uint64)
-        last = records["bucket"].to_numpy() % (2 * DIRECTIONS)
-        upto = np.clip(last[:, None] + 1 - 64 * np.arange(marks.shape[1]), 0, 64).astype(np.uint64)
-        upto = np.where(upto == 64, ~np.uint64(0), (np.uint64(1) << (upto % np.uint64(64))) - np.uint64(1))
+        ends = _matrix(records["ends"])
+        last = records["bucket"].to_numpy() % (2 * directions)
         # the vectors of one bucket have equal lengths, those of a table need not
         lists = records["vector"].combine_chunks()
         sizes = lists.value_lengths().to_numpy()
@@ -119,14 +135,16 @@ def _comparison(least_cosine: float) -> Prepare:
             lines[size] = vectors[size] @ _projections(size, COUNTED, 2)
 
         def judge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            # a pair belongs to the bucket of the lowest ends that it shares
-            shared = np.bitwise_count(marks[left] & marks[right] & upto[left]).sum(1)
             linked = np.zeros(len(left), bool)
             for size, own in vectors.items():
-                pairs = np.flatnonzero((shared == SHARED) & (sizes[left] == size))
+                pairs = np.flatnonzero(sizes[left] == size)
+                one, two = place[left[pairs]], place[right[pairs]]
+                pairs = pairs[(np.abs(lines[size][one] - lines[size][two]) <= half).sum(1) >= enough]
+                # a pair belongs to the bucket of the lowest ends that it shares
+                mine, other = ends[left[pairs]], ends[right[pairs]]
+                shared = sum((mine == other[:, k : k + 1]).sum(1) * (other[:, k] <= last[left[pairs]]) for k in range(ends.shape[1]))
+                pairs = pairs[shared == SHARED]
                 one, two = place[left[pairs]], place[right[pairs]]
-                close = (np.abs(lines[size][one] - lines[size][two]) <= half).sum(1) >= enough
-                one, two, pairs = one[close], two[close], pairs[close]
                 linked[pairs] = np.einsum("ij,ij->i", own[one], own[two]) >= least_cosine
             return linked
 
@@ -159,10 +177,11 @@ def near_duplicate_vectors(
         .agg(F.count("*").alias("weight"), F.min("vec_id").alias("first_id"), F.first("vector").alias("vector"))
         .select("node", "weight", "first_id", "vector")
     )
-    nodes = stored(distinct.mapInArrow(_prepare, NODE_SCHEMA), "vectors")
+    directions, extremes = scheme_for(vectors.count())
+    nodes = stored(distinct.mapInArrow(_preparing(directions, extremes), NODE_SCHEMA), "vectors")
     members = shared_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node"))
-    records = nodes.select("node", "weight", "vector", "marks")
-    links = links_in_buckets(members, records, _comparison(least_cosine))
+    records = nodes.select("node", "weight", "vector", "ends")
+    links = links_in_buckets(members, records, _comparison(least_cosine, directions))
     return with_groups(rows.drop("vector"), nodes, links, "vec_id").drop("root")
 
 
