@@ -53,6 +53,13 @@ def test_pairs_help_on_held_out_texts(spark, medium_dir):
     assert total[0] > total[1]
 
 
+def test_word_frequency_decides_after_an_unseen_word(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "new")], "doc_id long, text string")
+    row = lm_scoring.score_texts(docs.where("doc_id = 2"), docs.where("doc_id = 1")).first()
+    # the first word follows a known end of text and forms an unseen pair; the end follows the unseen word
+    assert row["score"] == pytest.approx(row["base_score"] + math.log10(1 - lm_scoring.PAIR_WEIGHT))
+
+
 def test_filter_gives_quantised_counts():
     rng = np.random.default_rng(0)
     pairs = rng.integers(0, 2**63, 60_000, dtype=np.uint64)

@@ -133,7 +133,8 @@ class NgramModel:
         alone = (counts + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1))
         before = np.append(self.word_counts(np.array([END])), counts[:-1])
         after = np.minimum(self.pair_counts(_pairs(tokens)) / np.maximum(before, 1), 1)
-        model = (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * after
+        # nothing is known of what follows an unseen word, so the word's frequency has it all
+        model = np.where(before > 0, (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * after, alone)
         return tuple(np.add.reduceat(v, starts) for v in ((counts > 0).astype(np.int64), np.log10(alone), np.log10(model)))
 
 
