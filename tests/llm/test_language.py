@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from trip_analytics.llm import language
 
@@ -27,6 +29,28 @@ def test_windows_cover_every_byte_once():
         assert windows[first : first + n].tobytes().rstrip(b" ") == text.encode()
 
 
+@pytest.mark.parametrize("unlearned", ["de", "en"])
+def test_gate_rejects_a_language_that_was_never_learned(spark, medium_dir, unlearned):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").where("lang IS NOT NULL AND text RLIKE '[a-zA-Z]'")
+    others = docs.where(f"lang <> '{unlearned}'")
+    kept = language.in_known_languages(docs, others.where("doc_id % 4 <> 0"))
+    strange, known = docs.where(f"lang = '{unlearned}'").count(), others.count()
+    assert strange > 100
+    stayed = dict(kept.groupBy((kept.lang == unlearned).alias("strange")).count().collect())
+    assert stayed.get(True, 0) < 0.05 * strange
+    assert stayed[False] >= 0.995 * known
+
+
+def test_long_texts_are_learned_from_all_parts(spark):
+    text = "".join(chr(0x4E00 + i) for i in range(6000))  # every character tells its place
+    docs = spark.createDataFrame([(text, "x"), ("short", "x"), (None, "x"), ("", "x")], "text string, label string")
+    short, long = sorted((t for t, _ in language.labelled_sample(docs, F.col("text"), F.col("label"))), key=len)
+    assert short == "short"
+    places = [ord(part[0]) - 0x4E00 for part in long.split(" ")]
+    assert [p // 2000 for p in places] == [0, 1, 2]
+    assert all(part in text and len(part) == language.STRETCH_CHARACTERS for part in long.split(" "))
+
+
 def test_odd_texts(spark):
     rows = [(1, "the cat and the hat " * 9, "en", "x"), (2, "der Hund und die Katze " * 9, "de", "x")] * 20
     rows += [(3, None, "en", "x"), (4, "", "de", "x"), (5, "123 --- !?", "en", "x"), (6, "the hat", None, None)]

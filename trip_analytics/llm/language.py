@@ -23,9 +23,10 @@ from trip_analytics.llm.words import TO_LOWER, text_chunks
 WINDOW_BYTES = 256
 FILTER_WIDTHS = (2, 3, 4)
 FILTERS = 8
-#: Labelled texts sampled for each language, and the characters taken from each.
+#: Labelled texts sampled for each language.
 TEXTS_PER_LANGUAGE = 1500
-SAMPLE_CHARACTERS = 600
+#: A longer text is learned from stretches of so many characters, one from each of so many equal parts.
+STRETCH_CHARACTERS, STRETCHES = 250, 3
 EPOCHS = 12
 UNDETERMINED = "und"
 #: Buckets, as a power of two, in which the letter triples of a language are counted.
@@ -36,6 +37,10 @@ USUAL_TRIPLES = 32
 STRANGENESS = 0.6
 #: Share of the held-out labelled texts that may be rejected at most.
 REJECTED = 0.002
+#: Letters that take each other's places in one kind of disguised text.
+EXCHANGED_LETTERS = 8
+#: Least mean probability at which the network rejects a text as strange; texts of a few words often stay below.
+SURELY_STRANGE = 0.9
 
 
 @dataclass
@@ -150,15 +155,25 @@ def predict(net: ByteNetwork | None, texts: pa.Array) -> tuple[list[str], np.nda
     return languages, np.concatenate(scores) if scores else np.empty(0)
 
 
+def stretches(text: Column) -> Column:
+    """The whole text if it is short, otherwise a stretch from anywhere in each of its equal parts."""
+    part = F.floor(F.length(text) / STRETCHES)
+    picked = [
+        text.substr(
+            (part * k + F.pmod(F.xxhash64(text, F.lit(k)), F.greatest(F.lit(1), part - STRETCH_CHARACTERS + 1)) + 1).cast("int"),
+            F.lit(STRETCH_CHARACTERS),
+        )
+        for k in range(STRETCHES)
+    ]
+    return F.when(F.length(text) <= STRETCHES * STRETCH_CHARACTERS, text).otherwise(F.concat_ws(" ", *picked))
+
+
 def labelled_sample(docs: DataFrame, text: Column, label: Column, per_language: int = TEXTS_PER_LANGUAGE) -> list[tuple]:
-    """About ``per_language`` texts of each label, a stretch of ``SAMPLE_CHARACTERS`` from each."""
+    """About ``per_language`` texts of each label, long ones as :func:`stretches` from their whole length."""
     rows = docs.select(text.alias("text"), label.alias("label")).where("label IS NOT NULL AND length(text) > 0")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARACTERS)) + 1
     picked = rows.sampleBy("label", {k: min(1.0, per_language / n) for k, n in counts.items()}, seed=11)
-    return sorted(
-        map(tuple, picked.select(F.col("text").substr(start.cast("int"), F.lit(SAMPLE_CHARACTERS)), "label").collect())
-    )
+    return sorted(map(tuple, picked.select(stretches(F.col("text")), "label").collect()))
 
 
 def learn(labelled: DataFrame, text: str, label: str) -> ByteNetwork | None:
@@ -211,8 +226,7 @@ def _triples(piece: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Familiarity:
     """How usual the letter triples of a text are in the learned language that suits it best.
 
-    The network always prefers some language, also for a text in none of them; this
-    tells such texts apart, whatever the number of languages.
+    It tells texts in no learned language apart, whatever the number of languages.
     """
 
     tables: list[np.ndarray]
@@ -259,23 +273,63 @@ def familiarity(texts: list[str], labels: list[str], seed: int = 5) -> Familiari
     return found
 
 
+def disguised(text: str, kind: int, rng: random.Random) -> str:
+    """The text in no language: letters shuffled within words (0) or over the text (1), or some exchanged throughout (2)."""
+    if kind == 0:
+        return " ".join("".join(rng.sample(word, len(word))) for word in text.split())
+    letters = [c for c in text.lower() if c.isalpha()]
+    if kind == 1:
+        rng.shuffle(letters)
+        return "".join(letters.pop() if c.isalpha() else c for c in text.lower())
+    alphabet = sorted(set(letters))
+    some = rng.sample(alphabet, min(EXCHANGED_LETTERS, len(alphabet)))
+    return text.lower().translate(str.maketrans("".join(some), "".join(some[1:] + some[:1])))
+
+
+@dataclass
+class LanguageGate:
+    """Tells texts in the learned languages from others.
+
+    The network has learned disguised texts as one more class, ``stranger``.  It
+    rejects texts that surely belong there, and letter triples judge those that it lets pass.
+    """
+
+    net: ByteNetwork
+    stranger: str
+    known: Familiarity
+
+    def passes(self, texts: pa.Array) -> np.ndarray:
+        languages, scores = predict(self.net, texts)
+        names = np.array(languages, object)
+        rejected = (names == UNDETERMINED) | ((names == self.stranger) & (scores >= SURELY_STRANGE))
+        return ~rejected & (self.known.scores(texts) >= self.known.least)
+
+
+def language_gate(texts: list[str], labels: list[str], seed: int = 5) -> LanguageGate:
+    """Learn what the labelled texts have in common that their disguised copies lack."""
+    rng = random.Random(seed)
+    strange = [disguised(t, k % 3, rng) for k, t in enumerate(texts)]
+    stranger = max(labels) + "?"  # differs from every label
+    net = train(texts + strange, labels + [stranger] * len(strange), EPOCHS // 2, seed)
+    return LanguageGate(net, stranger, familiarity(texts, labels, seed))
+
+
 def in_known_languages(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
     """The documents whose text is in one of the labelled languages, with all their columns.
 
-    Texts without letters go, and those whose letter sequences are strange to every
-    labelled language.  When nothing is labelled, none is judged and all stay.
+    Null and empty texts and those without letters go, and those that the network
+    or their letter triples show to be in no labelled language.  When nothing is
+    labelled, none is judged and all stay.  Repeated rows share one fate.
     """
     sample = labelled_sample(labelled, F.col(text), F.col(label))
     if not sample:
         return docs
-    known = familiarity(*map(list, zip(*sample, strict=True)))
+    gate = language_gate(*map(list, zip(*sample, strict=True)))
     place = docs.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(place)
-            lettered = [any(map(str.isalpha, t or "")) for t in texts.to_pylist()]
-            yield batch.filter(pa.array((known.scores(texts) >= known.least) & np.array(lettered, bool)))
+            yield batch.filter(pa.array(gate.passes(batch.column(place)), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
