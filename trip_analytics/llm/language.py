@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -292,6 +293,7 @@ class LanguageGate:
 
     The network has learned disguised texts as one more class, ``stranger``.  It
     rejects texts that surely belong there, and letter triples judge those that it lets pass.
+    Texts too short to fill a window are left to the triples.
     """
 
     net: ByteNetwork
@@ -301,7 +303,8 @@ class LanguageGate:
     def passes(self, texts: pa.Array) -> np.ndarray:
         languages, scores = predict(self.net, texts)
         names = np.array(languages, object)
-        rejected = (names == UNDETERMINED) | ((names == self.stranger) & (scores >= SURELY_STRANGE))
+        filled = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) >= WINDOW_BYTES
+        rejected = (names == UNDETERMINED) | ((names == self.stranger) & (scores >= SURELY_STRANGE) & filled)
         return ~rejected & (self.known.scores(texts) >= self.known.least)
 
 
