@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from trip_analytics.operators.normalize import CANONICAL_COLUMNS
-from trip_analytics.sources.files import table_detail
+from trip_analytics.sources.files import TARGET_FILE_BYTES, table_detail
 from trip_analytics.sources.landed import read_months
-from trip_analytics.sources.tables import compact, read_year, read_years, replace_year, write_trips, write_years
+from trip_analytics.sources import tables
+from trip_analytics.sources.tables import cluster_by_time, compact, read_year, read_years, replace_year, write_trips, write_years
 
 
 def _trips(spark, n=200, seed=0):
@@ -61,6 +63,23 @@ def test_compaction_keeps_rows_with_disjoint_time_ranges(spark, tmp_path):
         assert max(a) <= min(b)
 
 
+def test_tasks_sort_more_slices_of_a_larger_table(spark, tmp_path, monkeypatch, capsys):
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    trips = _trips(spark, n=2000)
+    write_trips(trips, src)
+    assert TARGET_FILE_BYTES <= 64 * 1024 * 1024
+    monkeypatch.setattr(tables, "file_count_for", lambda *_: 11)  # as if the table had 11 times the target size
+    assert cluster_by_time(spark.read.parquet(src)).rdd.getNumPartitions() == 11
+    cluster_by_time(spark.read.parquet(src), files=4).explain()
+    assert re.search(r"rangepartitioning\(.*, 12\)", capsys.readouterr().out)
+    out = compact(spark, src, dst, files=4)
+    assert out.columns == trips.columns and sorted(map(tuple, out.collect())) == sorted(map(tuple, trips.collect()))
+    files = sorted((pq.read_table(f).column("pickup_datetime").to_pylist() for f in _data_files(dst)), key=min)
+    assert len(files) == 4 and all(max(a) <= min(b) for a, b in zip(files, files[1:]))
+    for times in files:  # three sorted slices each
+        assert sum(a > b for a, b in zip(times, times[1:])) <= 2
+
+
 def test_yearly_tables_and_idempotent_replace(spark, tmp_path):
     root = str(tmp_path / "years")
     trips = _trips(spark)

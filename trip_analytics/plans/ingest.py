@@ -23,7 +23,7 @@ from trip_analytics.operators.normalize import (
     curate_trips,
 )
 from trip_analytics.operators.quality import rejected_trips
-from trip_analytics.sources.files import file_count_for, table_detail
+from trip_analytics.sources.files import table_detail
 from trip_analytics.sources.landed import read_months
 from trip_analytics.sources.tables import write_clustered, write_trips
 
@@ -72,7 +72,6 @@ def ingest_trips(
     ``TARGET_FILE_BYTES`` per file, so a 100 TB feed is not squeezed into a
     few hundred huge files.  With ``replace`` a rerun replaces the table's
     rows and schema instead of failing on the existing table."""
-    files = files or file_count_for(spark, raw)
     write_clustered(curate_trips(raw, start, end, names), path, files, fmt, replace=replace)
     return _publish(spark, path, fmt)
 
@@ -111,7 +110,7 @@ def ingest_monthly_files(
     schema group, keep pickups in ``[start, end)`` and write the curated
     table at ``path``."""
     trips = read_months(spark, landing_root, first, last, names, start=start, end=end)
-    write_clustered(trips, path, files or file_count_for(spark, trips), fmt, replace=replace)
+    write_clustered(trips, path, files, fmt, replace=replace)
     return _publish(spark, path, fmt)
 
 

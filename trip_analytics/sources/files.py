@@ -39,8 +39,9 @@ def table_detail(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 
 # Target size of one written file: large enough to keep file counts and
-# listing costs low on a big table, small enough for one task to write.
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+# listing costs low on a big table, small enough for one task to sort in memory,
+# where trips take about ten times the room.
+TARGET_FILE_BYTES = 64 * 1024 * 1024
 
 
 def file_count_for(spark: SparkSession, df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int | None:

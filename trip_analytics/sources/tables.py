@@ -12,6 +12,8 @@ there, and that is the caller's decision.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from trip_analytics.sources.files import file_count_for
 
 TIME_COLUMN = "pickup_datetime"
 YEAR_COLUMN = "year"
+FILE_COLUMN = "_file"
 
 
 def _mode(replace: bool) -> str:
@@ -40,18 +43,34 @@ def write_trips(
     writer.save(path)
 
 
-def cluster_by_time(df: DataFrame, files: int | None = None, column: str = TIME_COLUMN) -> DataFrame:
+def cluster_by_time(
+    df: DataFrame, files: int | None = None, column: str = TIME_COLUMN, leading: Sequence[str] = ()
+) -> DataFrame:
     """Range-partition ``df`` on ``column`` and sort each partition by it, so
     each output file holds one contiguous time range.
 
+    The number of partitions follows the size of the files that ``df`` reads,
+    so that a task sorts about ``TARGET_FILE_BYTES`` of them however large the
+    table is.  Where ``files`` allows fewer, each file takes several successive
+    partitions after they are sorted.  ``leading`` columns that never fall as
+    ``column`` rises can head the sort order, so that a write partitioned by
+    them needs no sort of its own.
+
     A hash of the whole row is the second range key: many rows with one
     equal time (a hot key) can then be split over several files, whose
     ranges meet only at that shared value.  The hash is deterministic, so a
     retried task sees the same split.
     """
     salt = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    keyed = df.repartitionByRange(files, F.col(column), salt) if files else df.repartitionByRange(F.col(column), salt)
-    return keyed.sortWithinPartitions(column)
+    needed = file_count_for(df.sparkSession, df)
+    per_file = -(-needed // files) if files and needed else 1
+    parts = files * per_file if files else needed
+    keyed = df.repartitionByRange(*([parts] if parts else []), F.col(column), salt)
+    ordered = keyed.sortWithinPartitions(*leading, column)
+    if per_file == 1:
+        return ordered
+    placed = ordered.withColumn(FILE_COLUMN, F.floor(F.spark_partition_id() / per_file).cast("int"))
+    return placed.repartitionById(files, F.col(FILE_COLUMN)).drop(FILE_COLUMN)
 
 
 def write_clustered(
@@ -74,8 +93,7 @@ def compact(
     the number of files follows the table's size."""
     if src.rstrip("/") == dst.rstrip("/"):
         raise ValueError("compaction must write to a new location")
-    table = spark.read.format(fmt).load(src)
-    write_clustered(table, dst, files or file_count_for(spark, table), fmt, column)
+    write_clustered(spark.read.format(fmt).load(src), dst, files, fmt, column)
     return spark.read.format(fmt).load(dst)
 
 
@@ -98,8 +116,8 @@ def write_years(
     Rows are range-partitioned on time first, so each task writes files for
     one or two years instead of every task writing to every year.
     """
-    clustered = cluster_by_time(trips, files, column)
-    with_year(clustered, column).write.format(fmt).mode(_mode(replace)).partitionBy(YEAR_COLUMN).save(root)
+    clustered = cluster_by_time(with_year(trips, column), files, column, leading=[YEAR_COLUMN])
+    clustered.write.format(fmt).mode(_mode(replace)).partitionBy(YEAR_COLUMN).save(root)
 
 
 def read_years(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
@@ -118,9 +136,9 @@ def replace_year(trips: DataFrame, root: str, year: int, files: int | None = Non
     that year.  Dynamic partition overwrite leaves other years untouched, and
     running it again gives the same table.  Replacing that one folder is the
     purpose of this call."""
-    rows = with_year(cluster_by_time(trips, files, column), column).where(F.col(YEAR_COLUMN) == year)
+    rows = with_year(trips, column).where(F.col(YEAR_COLUMN) == year)
     (
-        rows.write.format(fmt)
+        cluster_by_time(rows, files, column, leading=[YEAR_COLUMN]).write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(YEAR_COLUMN)
